@@ -115,15 +115,6 @@ def distance_to(items: list[Column], centre: np.ndarray, sd: np.ndarray) -> Colu
     return F.sqrt(total)
 
 
-def distance_from(items: list[Column], sd_items: list[Column], centre: np.ndarray) -> Column:
-    """d(literal cluster -> row cluster), scaled by the row's own spread; +inf when it has a 0."""
-    terms = [F.try_divide(_lit(c) - v, s) for v, s, c in zip(items, sd_items, centre)]
-    total = terms[0] * terms[0]
-    for t in terms[1:]:
-        total = total + t * t
-    return F.coalesce(F.sqrt(total), F.lit(INF))
-
-
 def _nearest(cands: list[Column], thr: float) -> Column:
     if not cands:
         return F.lit(None).cast(NEAREST_TYPE)
@@ -154,23 +145,67 @@ def all_distances(x: Column | str, clusters: ClusterSet) -> Column:
     ])
 
 
-def pair_distance(centre: Column, sd: Column, other_centre: np.ndarray, other_sd: np.ndarray) -> Column:
+def candidates(clusters: ClusterSet) -> Column:
+    """The cluster set as one literal array<struct(key, centre, sd, flat)> (for array-form scoring)."""
+    flat = clusters.flat()
+    return F.array(*[
+        F.struct(
+            F.lit(clusters.keys[j]).alias("key"),
+            F.array(*[_lit(v) for v in clusters.centres[j]]).alias("centre"),
+            F.array(*[_lit(v) for v in clusters.sds[j]]).alias("sd"),
+            F.lit(bool(flat[j])).alias("flat"),
+        )
+        for j in range(clusters.size)
+    ])
+
+
+def _sum_sq(terms: Column) -> Column:
+    return F.aggregate(terms, F.lit(0.0), lambda acc, t: acc + t * t)
+
+
+def distance_to_array(x: Column, cand: Column) -> Column:
+    """d(x -> candidate) in array form; +inf for a flat candidate."""
+    z = F.zip_with(F.zip_with(x, cand["centre"], lambda u, v: u - v), cand["sd"], lambda a, s: a / s)
+    return F.when(cand["flat"], F.lit(INF)).otherwise(F.sqrt(_sum_sq(z)))
+
+
+def distance_from_array(c: Column, sd: Column, cand: Column) -> Column:
+    """d(candidate -> row cluster), scaled by the row's spread; +inf when the row's spread has a 0."""
+    z = F.zip_with(F.zip_with(cand["centre"], c, lambda u, v: u - v), sd, lambda a, s: F.try_divide(a, s))
+    return F.coalesce(F.sqrt(_sum_sq(z)), F.lit(INF))
+
+
+def pair_distance_array(c: Column, sd: Column, cand: Column) -> Column:
     """Cluster-cluster distance: the smaller of both scaled directions (+inf never wins over finite)."""
-    d = len(other_centre)
-    c_items, s_items = _items(centre, d), _items(sd, d)
-    return F.least(distance_to(c_items, other_centre, other_sd), distance_from(c_items, s_items, other_centre))
+    return F.least(distance_to_array(c, cand), distance_from_array(c, sd, cand))
 
 
 def nearest_pair(centre: Column, sd: Column, key: Column, clusters: ClusterSet, thr: float,
                  exclude_self: bool) -> Column:
     """struct(distance, cluster_key) of the nearest cluster of the set by pair distance, below thr."""
-    cands = []
-    for j in range(clusters.size):
-        dist = pair_distance(centre, sd, clusters.centres[j], clusters.sds[j])
+    if clusters.size == 0:
+        return F.lit(None).cast(NEAREST_TYPE)
+
+    def score(cand: Column) -> Column:
+        dist = pair_distance_array(centre, sd, cand)
         if exclude_self:
-            dist = F.when(key != F.lit(clusters.keys[j]), dist).otherwise(F.lit(INF))
-        cands.append(F.struct(dist.alias("distance"), F.lit(clusters.keys[j]).alias("cluster_key")))
-    return _nearest(cands, thr)
+            dist = F.when(key == cand["key"], F.lit(INF)).otherwise(dist)
+        return F.struct(dist.alias("distance"), cand["key"].alias("cluster_key"))
+
+    best = F.array_min(F.transform(candidates(clusters), score))
+    return F.when(best["distance"] < F.lit(thr), best)
+
+
+def nearest_cluster_array(x: Column | str, clusters: ClusterSet, thr: float) -> Column:
+    """Array-form twin of ``nearest_cluster``: one literal candidate array, size independent of K."""
+    x = F.col(x) if isinstance(x, str) else x
+    if clusters.size == 0:
+        return F.lit(None).cast(NEAREST_TYPE)
+    best = F.array_min(F.transform(
+        candidates(clusters),
+        lambda c: F.struct(distance_to_array(x, c).alias("distance"), c["key"].alias("cluster_key")),
+    ))
+    return F.when(best["distance"] < F.lit(thr), best)
 
 
 # ---- numpy kernels (same arithmetic), for the Arrow path and driver-side checks ----

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triset import FEATURES
-from triset.functions.distance import MAX_CLUSTERS, ClusterSet, nearest_pair, pair_distance, threshold
+from triset.functions.distance import MAX_CLUSTERS, ClusterSet, candidates, nearest_pair, pair_distance_array, threshold
 from triset.functions.summary import centre, spread
 
 
@@ -46,13 +46,11 @@ def side_pair_distances(clusters: DataFrame, d: int = FEATURES) -> DataFrame:
     sets = {m: s.subset("CS") for m, s in _sets_by_model(side, d).items()}
 
     def build(cs: ClusterSet) -> Column:
-        items = [
-            F.when(F.col("cluster_key") < F.lit(cs.keys[j]),
-                   F.struct(F.lit(cs.keys[j]).alias("key_b"),
-                            pair_distance(F.col("_c"), F.col("_sd"), cs.centres[j], cs.sds[j]).alias("distance")))
-            for j in range(cs.size)
-        ]
-        return F.filter(F.array(*items), lambda v: v.isNotNull()) if items else F.array()
+        if cs.size == 0:
+            return F.array()
+        later = F.filter(candidates(cs), lambda c: c["key"] > F.col("cluster_key"))
+        return F.transform(later, lambda c: F.struct(
+            c["key"].alias("key_b"), pair_distance_array(F.col("_c"), F.col("_sd"), c).alias("distance")))
 
     st = _with_stats(side)
     return (
