@@ -97,7 +97,9 @@ class ClusterSet:
 
 
 def _items(x: Column, d: int) -> list[Column]:
-    return [x.getItem(i) for i in range(d)]
+    # get() is null (not an error) past the end, so a filter reordered below this
+    # projection cannot fail on a short array; such rows are never eligible.
+    return [F.get(x, i) for i in range(d)]
 
 
 def _lit(v: float) -> Column:
@@ -108,10 +110,10 @@ def distance_to(items: list[Column], centre: np.ndarray, sd: np.ndarray) -> Colu
     """d(x -> cluster) for one literal cluster; +inf when the cluster is flat."""
     if (sd == 0.0).any():
         return F.lit(INF)
-    terms = [((v - _lit(c)) / _lit(s)) * ((v - _lit(c)) / _lit(s)) for v, c, s in zip(items, centre, sd)]
-    total = terms[0]
-    for t in terms[1:]:
-        total = total + t
+    zs = [(v - _lit(c)) / _lit(s) for v, c, s in zip(items, centre, sd)]
+    total = zs[0] * zs[0]
+    for z in zs[1:]:
+        total = total + z * z
     return F.sqrt(total)
 
 
@@ -238,17 +240,97 @@ def nearest_numpy(x: np.ndarray, clusters: ClusterSet, thr: float) -> tuple[np.n
     return np.where(ok, keys, -1), np.where(ok, best, np.nan)
 
 
-def nearest_udf(clusters: ClusterSet, thr: float):
-    """Arrow pandas_udf: array<double> -> struct(distance, cluster_key) of the nearest eligible cluster."""
+def nearest_udf(clusters: ClusterSet, thr: float, chunk: int = 4096):
+    """Arrow pandas_udf: array<double> -> struct(distance, cluster_key) of the nearest eligible cluster.
+
+    The closure captures only numpy arrays of the (size-checked) cluster set and uses
+    numpy and pandas alone, so executors need nothing of this package. Rows are
+    scored in slices so the rows x K x d temporary stays bounded.
+    """
+    centres, sds = clusters.centres.copy(), clusters.sds.copy()
+    keys = np.asarray(clusters.keys, dtype=np.int64)
+    flat = (sds == 0.0).any(axis=1) if len(keys) else np.zeros(0, dtype=bool)
+    width = clusters.width
 
     @F.pandas_udf(NEAREST_TYPE)
     def _score(xs: pd.Series) -> pd.DataFrame:
-        x = np.stack(xs.to_numpy()) if len(xs) else np.zeros((0, clusters.width))
-        keys, dist = nearest_numpy(x, clusters, thr)
-        has = keys >= 0
+        n = len(xs)
+        best_d = np.full(n, np.nan)
+        best_k = np.zeros(n, dtype=np.int64)
+        if n and len(keys):
+            x = np.stack(xs.to_numpy()) if n else np.zeros((0, width))
+            for lo in range(0, n, chunk):
+                with np.errstate(divide="ignore", invalid="ignore"):
+                    z = (x[lo:lo + chunk, None, :] - centres[None, :, :]) / sds[None, :, :]
+                    dist = np.sqrt(np.sum(z * z, axis=2))
+                dist[:, flat] = np.inf
+                dist[np.isnan(dist)] = np.inf
+                idx = np.argmin(dist, axis=1)
+                best_d[lo:lo + chunk] = dist[np.arange(len(idx)), idx]
+                best_k[lo:lo + chunk] = keys[idx]
+        has = best_d < thr
         return pd.DataFrame({
-            "distance": np.where(has, dist, np.nan),
-            "cluster_key": pd.array(np.where(has, keys, 0), dtype="Int32").where(has, pd.NA),
+            "distance": np.where(has, best_d, np.nan),
+            "cluster_key": pd.Series(best_k, dtype="Int32").mask(~has),
         })
 
     return _score
+
+
+ROUTE_TYPE = T.StructType([
+    T.StructField("set_kind", T.StringType()),
+    T.StructField("cluster_key", T.IntegerType()),
+    T.StructField("distance", T.DoubleType()),
+])
+
+
+def route_udf(clusters: ClusterSet, thr: float, chunk: int = 4096):
+    """Arrow pandas_udf: array<double> -> struct(set_kind, cluster_key, distance) in one pass.
+
+    'DS' with the nearest eligible main cluster, else 'CS' with the nearest eligible
+    side cluster, else 'RS' with nulls; ties go to the lower key (keys are sorted).
+    Self-contained like ``nearest_udf``.
+    """
+    main, side = clusters.subset("DS"), clusters.subset("CS")
+    parts = []
+    for sub in (main, side):
+        sds = sub.sds.copy()
+        parts.append((sub.centres.copy(), sds, np.asarray(sub.keys, dtype=np.int64),
+                      (sds == 0.0).any(axis=1) if sub.size else np.zeros(0, dtype=bool)))
+    width = clusters.width
+
+    def nearest(x, centres, sds, keys, flat):
+        n = x.shape[0]
+        best_d = np.full(n, np.inf)
+        best_k = np.zeros(n, dtype=np.int64)
+        if n == 0 or len(keys) == 0:
+            return best_d, best_k
+        for lo in range(0, n, chunk):
+            with np.errstate(divide="ignore", invalid="ignore"):
+                z = (x[lo:lo + chunk, None, :] - centres[None, :, :]) / sds[None, :, :]
+                dist = np.sqrt(np.sum(z * z, axis=2))
+            dist[:, flat] = np.inf
+            dist[np.isnan(dist)] = np.inf
+            idx = np.argmin(dist, axis=1)
+            best_d[lo:lo + chunk] = dist[np.arange(len(idx)), idx]
+            best_k[lo:lo + chunk] = keys[idx]
+        return best_d, best_k
+
+    @F.pandas_udf(ROUTE_TYPE)
+    def _route(xs: pd.Series) -> pd.DataFrame:
+        n = len(xs)
+        x = np.stack(xs.to_numpy()) if n else np.zeros((0, width))
+        md, mk = nearest(x, *parts[0])
+        cd, ck = nearest(x, *parts[1])
+        is_m = md < thr
+        is_c = ~is_m & (cd < thr)
+        kind = np.where(is_m, "DS", np.where(is_c, "CS", "RS"))
+        key = np.where(is_m, mk, ck)
+        dist = np.where(is_m, md, np.where(is_c, cd, np.nan))
+        return pd.DataFrame({
+            "set_kind": kind,
+            "cluster_key": pd.Series(key, dtype="Int32").mask(~(is_m | is_c)),
+            "distance": dist,
+        })
+
+    return _route
