@@ -26,24 +26,26 @@ class KMeansOptions:
     init_steps: int = 2
 
 
-def _renumber(labelled: DataFrame, raw: str) -> DataFrame:
+def _renumber(labelled: DataFrame, raw: str, keep: list[str]) -> DataFrame:
     """Replace raw cluster ids by 0..k-1 ordered by each cluster's smallest point_id."""
     firsts = labelled.groupBy(raw).agg(F.min("point_id").alias("_first")).orderBy("_first").collect()
     mapping = F.create_map(*[v for i, r in enumerate(firsts) for v in (F.lit(r[raw]), F.lit(i))])
-    return labelled.select("point_id", mapping[F.col(raw)].cast("int").alias("label"))
+    return labelled.select("point_id", *keep, mapping[F.col(raw)].cast("int").alias("label"))
 
 
 def kmeans_label(points: DataFrame, k: int, seed: int, options: KMeansOptions = KMeansOptions(),
-                 x: str = "x") -> DataFrame:
-    """point_id, label for every point: k-means with the best of several seeded starts.
+                 x: str = "x", keep: list[str] | None = None) -> DataFrame:
+    """point_id (+ keep), label for every point: k-means with the best of several seeded starts.
 
     The input is laid out by point_id and persisted first, so a fit depends only on
-    the points and the seed, not on how the input arrived.
+    the points and the seed, not on how the input arrived. The result is persisted;
+    the caller unpersists it when done.
     """
+    keep = keep or []
     if k < 1:
         raise ValueError("k must be at least 1")
     data = (
-        points.select("point_id", array_to_vector(F.col(x)).alias("features"))
+        points.select("point_id", *keep, array_to_vector(F.col(x)).alias("features"))
         .repartition("point_id")
         .sortWithinPartitions("point_id")
         .persist(StorageLevel.MEMORY_AND_DISK)
@@ -51,7 +53,7 @@ def kmeans_label(points: DataFrame, k: int, seed: int, options: KMeansOptions =
     try:
         n = data.count()
         if n == 0:
-            return points.sparkSession.createDataFrame([], "point_id bigint, label int")
+            return points.select("point_id", *keep, F.lit(0).alias("label")).limit(0)
         k_eff = min(k, n)
         if k_eff > 1:
             best = _best_fit(data, k_eff, seed, options)
@@ -61,9 +63,9 @@ def kmeans_label(points: DataFrame, k: int, seed: int, options: KMeansOptions =
                 if k_eff > 1:
                     best = _best_fit(data, k_eff, seed, options, require_full=False)
         if k_eff <= 1:
-            labelled = data.select("point_id", F.lit(0).alias("label"))
+            labelled = data.select("point_id", *keep, F.lit(0).alias("label"))
         else:
-            labelled = _renumber(best.transform(data).select("point_id", "prediction"), "prediction")
+            labelled = _renumber(best.transform(data).select("point_id", *keep, "prediction"), "prediction", keep)
         return _materialise(labelled)
     finally:
         data.unpersist()
@@ -100,13 +102,16 @@ def screen_k(k: int, screen_factor: int, batch: int) -> int:
 
 
 def screen_outliers(batch: DataFrame, k: int, screen_factor: int, seed: int,
-                    options: KMeansOptions = KMeansOptions(starts=1), n: int | None = None) -> DataFrame:
-    """point_id, held_back: over-cluster the batch; points alone in their cluster are held back."""
+                    options: KMeansOptions = KMeansOptions(starts=1), n: int | None = None,
+                    keep: list[str] | None = None) -> DataFrame:
+    """point_id (+ keep), held_back: over-cluster the batch; points alone in their cluster are held back."""
+    keep = keep or []
     n = batch.count() if n is None else n
-    labels = kmeans_label(batch, screen_k(k, screen_factor, n), seed, options)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("_size"))
-    # one row per screen cluster: small next to the batch
-    return labels.join(F.broadcast(sizes), "label").select("point_id", (F.col("_size") == 1).alias("held_back"))
+    labels = kmeans_label(batch, screen_k(k, screen_factor, n), seed, options, keep=keep)
+    singles = [r["label"] for r in labels.groupBy("label").count().where(F.col("count") == 1).collect()]
+    # the singleton labels are a short literal list (at most the screen's cluster count)
+    held = F.col("label").isin(singles) if singles else F.lit(False)
+    return labels.select("point_id", *keep, held.alias("held_back"))
 
 
 def retained_k(k: int, rs_factor: int, r: int) -> int:
@@ -115,23 +120,25 @@ def retained_k(k: int, rs_factor: int, r: int) -> int:
 
 
 def group_retained(held: DataFrame, k: int, rs_factor: int, seed: int, first_key: int = 0,
-                   options: KMeansOptions = KMeansOptions(starts=3), r: int | None = None) -> DataFrame:
+                   options: KMeansOptions = KMeansOptions(starts=3), r: int | None = None,
+                   keep: list[str] | None = None) -> DataFrame:
     """point_id, set_kind ('CS' or 'RS'), cluster_key for held-back points.
 
     With r >= 2 points, k-means with retained_k clusters; groups of two or more
     become side clusters keyed from ``first_key`` in order of their smallest
     point_id; the others stay held back.
     """
+    keep = keep or []
     r = held.count() if r is None else r
     if r < 2:
-        return held.select("point_id", F.lit("RS").alias("set_kind"), F.lit(None).cast("int").alias("cluster_key"))
-    labels = kmeans_label(held, retained_k(k, rs_factor, r), seed, options)
+        return held.select("point_id", *keep, F.lit("RS").alias("set_kind"), F.lit(None).cast("int").alias("cluster_key"))
+    labels = kmeans_label(held, retained_k(k, rs_factor, r), seed, options, keep=keep)
     groups = labels.groupBy("label").agg(F.count(F.lit(1)).alias("_size"), F.min("point_id").alias("_first"))
     big = groups.where(F.col("_size") >= 2).orderBy("_first").select("label").collect()
     mapping = F.create_map(*[v for i, row in enumerate(big) for v in (F.lit(row["label"]), F.lit(first_key + i))])
     key = mapping[F.col("label")] if big else F.lit(None).cast("int")
     return labels.select(
-        "point_id",
+        "point_id", *keep,
         F.when(key.isNotNull(), F.lit("CS")).otherwise(F.lit("RS")).alias("set_kind"),
         key.cast("int").alias("cluster_key"),
     )
