@@ -134,7 +134,9 @@ def _save_state(spark: SparkSession, folder: str, state: ClusterState, history:
     _write_small(spark, [(meta,)], "meta string", f"{folder}/meta")
 
 
-def _load_latest(spark: SparkSession, work_dir: str) -> tuple[ClusterState, list[str], int] | None:
+def _load_latest(spark: SparkSession, work_dir: str, before: int | None = None
+                 ) -> tuple[ClusterState, list[str], int] | None:
+    """State of the last completed round (below ``before`` when given), or None."""
     rounds_dir = f"{work_dir}/rounds"
     if not _exists(spark, rounds_dir):
         return None
@@ -144,6 +146,8 @@ def _load_latest(spark: SparkSession, work_dir: str) -> tuple[ClusterState, list
         folder = st.getPath().toString()
         if _exists(spark, f"{folder}/meta/_SUCCESS"):
             meta = json.loads(spark.read.parquet(f"{folder}/meta").first()["meta"])
+            if before is not None and meta["round"] >= before:
+                continue
             if best is None or meta["round"] > best[0]["round"]:
                 best = (meta, folder)
     if best is None:
