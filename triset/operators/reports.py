@@ -30,7 +30,7 @@ def round_tally(assignments: DataFrame) -> DataFrame:
         F.count(F.when(F.col("set_kind") == "RS", 1)).alias("rs"),
     )
     first_seen = (
-        assignments.where(F.col("set_kind") == "CS")
+        assignments.where((F.col("set_kind") == "CS") & F.col("cluster_key").isNotNull())
         .groupBy("run_id", "cluster_key").agg(F.min("round").alias("round"))
         .groupBy("run_id", "round").agg(F.count(F.lit(1)).alias("new_cs"))
     )
@@ -109,10 +109,12 @@ def agreement(assignments: DataFrame, run_a: int, run_b: int) -> DataFrame:
         assignments.where(F.col("run_id").isin(run_a, run_b))
         .groupBy("point_id")
         .agg(
-            F.max(F.when(F.col("run_id") == run_a, lab)).alias("label_1"),
-            F.max(F.when(F.col("run_id") == run_b, lab)).alias("label_2"),
+            # a struct keeps a null label apart from "not assigned in this run"
+            F.max(F.when(F.col("run_id") == run_a, F.struct(lab.alias("l")))).alias("a"),
+            F.max(F.when(F.col("run_id") == run_b, F.struct(lab.alias("l")))).alias("b"),
         )
-        .where(F.col("label_1").isNotNull() & F.col("label_2").isNotNull())
+        .where(F.col("a").isNotNull() & F.col("b").isNotNull())
+        .select(F.col("a.l").alias("label_1"), F.col("b.l").alias("label_2"))
     )
     return both.groupBy(F.col("label_1").cast("int").alias("label_1"), F.col("label_2").cast("int").alias("label_2")).agg(
         F.count(F.lit(1)).alias("points")
