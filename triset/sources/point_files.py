@@ -107,7 +107,7 @@ def read_point_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     inside the split (``monotonically_increasing_id`` counts rows of a task in
     read order); a small table with one row per split then gives every split the
     number of lines before it in its file. The scan is persisted so that the ids
-    stay fixed while the offsets are computed.
+    stay fixed while the offsets are computed. Lines end at '\n' or '\r\n'.
     """
     raw = (
         spark.read.text(paths)

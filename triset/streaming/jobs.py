@@ -348,16 +348,22 @@ FROM observations GROUP BY 1, 2"""
 def stream_late_watermark(spark: SparkSession, tables: str, model_id: int = 1, lateness: str = "24 hours",
                           out_dir: str | None = None, source: str | None = None, max_files: int | None = None,
                           d: int = FEATURES) -> DataFrame:
-    """Hourly routing counts by observation time; rows later than the watermark allows are dropped.
-
-    Windows are written (append mode, exactly-once file sink) once the watermark on
-    observed_at passes their end, so the newest hours appear as more data arrives.
-    Exact re-deliveries are dropped inside the watermark.
+    """Hourly routing counts by observation time; deliveries that arrive too late are dropped.
+
+    A delivery is too late when it arrived more than ``lateness`` after it was
+    measured: a per-row rule, so the answer does not depend on micro-batching (a
+    watermark alone only guarantees to keep rows inside the delay). The watermark on
+    observed_at with the same delay closes hourly windows and evicts their state; a
+    window is written (append mode, exactly-once file sink) once the watermark passes
+    its end. Exact re-deliveries are dropped inside the watermark.
     """
     out = out_dir or new_work_dir(spark, "late-watermark")
     _, clusters = _model(spark, tables, model_id, d)
+    delay = F.unix_micros("ingested_at") - F.unix_micros("observed_at")
+    limit_us = F.unix_micros(F.lit("2000-01-01").cast("timestamp") + F.expr(f"INTERVAL {lateness}")) - F.unix_micros(
+        F.lit("2000-01-01").cast("timestamp"))
     stream = observation_stream(spark, tables, source, max_files)
-    usable = stream.where(usable_x("x", d)).select("obs_id", "point_id", "observed_at", "x")
+    usable = stream.where(usable_x("x", d) & (delay <= limit_us)).select("obs_id", "point_id", "observed_at", "x")
     routed = route(usable, clusters, d, keep=["obs_id", "observed_at"])
     counts = (
         routed.withWatermark("observed_at", lateness)
@@ -371,7 +377,8 @@ def stream_late_watermark(spark: SparkSession, tables: str, model_id: int = 1, l
         .option("checkpointLocation", f"{out}/checkpoints/hourly").trigger(availableNow=True).start()
     )
     _run(q)
-    return spark.read.schema("hour timestamp, set_kind string, points bigint").parquet(f"{out}/hourly")
+    rows = spark.read.schema("hour timestamp, set_kind string, points bigint").parquet(f"{out}/hourly")
+    return rows.groupBy("hour", "set_kind").agg(F.sum("points").cast("bigint").alias("points"))
 
 
 def stream_round_batches(spark: SparkSession, tables: str, model_id: int = 1, k: int = 10, rs_factor: int = 7,
