@@ -124,13 +124,17 @@ def _write_small(spark: SparkSession, rows: list, schema: str, path: str) -> Non
 
 
 def _save_state(spark: SparkSession, folder: str, state: ClusterState, history: list[str], rnd: int) -> None:
-    _write_small(spark, [(r["set_kind"], r["cluster_key"], r["n"], r["s"], r["q"]) for r in state.rows()],
-                 SUMMARY_SCHEMA, f"{folder}/clusters")
-    _write_small(spark, [(a[0], a[1], b[0], b[1]) for a, b in sorted(state.aliases.items())],
-                 ALIAS_SCHEMA, f"{folder}/aliases")
-    meta = json.dumps({"round": rnd, "next_cs_key": state.next_cs_key, "rs_points": state.rs_points,
-                       "report": state.report, "history": history})
-    # written last: a round folder with meta is complete
+    """One small record per round: summaries (one row per cluster), aliases, counters, report.
+
+    Floats go through JSON unchanged (shortest round-trip form). The record is written
+    last, so a round folder with it is complete.
+    """
+    meta = json.dumps({
+        "round": rnd, "next_cs_key": state.next_cs_key, "rs_points": state.rs_points,
+        "report": state.report, "history": history,
+        "clusters": state.rows(),
+        "aliases": [[a[0], a[1], b[0], b[1]] for a, b in sorted(state.aliases.items())],
+    })
     _write_small(spark, [(meta,)], "meta string", f"{folder}/meta")
 
 
@@ -155,10 +159,10 @@ def _load_latest(spark: SparkSession, work_dir: str, before: int | None = None
     meta, folder = best
     state = ClusterState(next_cs_key=meta["next_cs_key"], rs_points=meta["rs_points"],
                          report=[tuple(r) for r in meta["report"]])
-    for r in spark.read.parquet(f"{folder}/clusters").collect():
+    for r in meta["clusters"]:
         state.add(r["set_kind"], r["cluster_key"], r["n"], r["s"], r["q"])
-    for r in spark.read.parquet(f"{folder}/aliases").collect():
-        state.aliases[(r["set_kind"], r["cluster_key"])] = (r["to_kind"], r["to_key"])
+    for a in meta["aliases"]:
+        state.aliases[(a[0], a[1])] = (a[2], a[3])
     return state, meta["history"] + [folder], meta["round"]
 
 
@@ -224,7 +228,7 @@ def _regroup(spark, state: ClusterState, rs: DataFrame, settings: RunSettings, r
 def cluster_points(points: DataFrame, settings: RunSettings, work_dir: str, d: int = FEATURES,
                    start: list[dict] | None = None, issued_cs_key: int | None = None,
                    main_options: KMeansOptions = KMeansOptions(starts=4),
-                   screen_options: KMeansOptions = KMeansOptions(starts=1),
+                   screen_options: KMeansOptions = KMeansOptions(starts=1, max_iter=20),
                    retained_options: KMeansOptions = KMeansOptions(starts=2)) -> ClusteringResult:
     """Run (or resume) the batch clustering of ``points`` (point_id, x) with the run's settings.
 

@@ -102,7 +102,7 @@ def screen_k(k: int, screen_factor: int, batch: int) -> int:
 
 
 def screen_outliers(batch: DataFrame, k: int, screen_factor: int, seed: int,
-                    options: KMeansOptions = KMeansOptions(starts=1), n: int | None = None,
+                    options: KMeansOptions = KMeansOptions(starts=1, max_iter=20), n: int | None = None,
                     keep: list[str] | None = None) -> DataFrame:
     """point_id (+ keep), held_back: over-cluster the batch; points alone in their cluster are held back."""
     keep = keep or []
