@@ -57,3 +57,57 @@ def test_negative_rounding_variance_is_zero():
                                 "q": [3.0000001, 3.0]}], d=2)
     assert (cs.sds >= 0).all()
     assert cs.flat()[0]
+
+
+def _model_rows(model_id, rows):
+    return [(model_id, k, key, n, s, q) for k, key, n, s, q in rows]
+
+
+@pytest.fixture()
+def two_models(spark):
+    a = summary([[0, 0], [2, 2], [0, 2], [2, 0]])          # centre (1,1), sd (1,1)
+    near_a = summary([[1, 1], [3, 3], [1, 3], [3, 1]])     # centre (2,2): close to a
+    twin = summary([[1, 1], [3, 3], [1, 3], [3, 1]])       # same as near_a: a tie, lower key wins
+    flat = summary([[2, 2], [2, 3]])                       # zero spread in one dimension
+    far = summary([[40, 40], [42, 42], [40, 42], [42, 40]])
+    rows = _model_rows(1, [("DS", 0, *a), ("CS", 5, *near_a), ("CS", 9, *twin), ("CS", 6, *flat),
+                           ("CS", 7, *far)])
+    rows += _model_rows(2, [("DS", 3, *far), ("CS", 1, *a), ("CS", 2, *far), ("CS", 4, *flat)])
+    return spark.createDataFrame(rows, "model_id int, set_kind string, cluster_key int, n bigint, "
+                                       "s array<double>, q array<double>")
+
+
+def test_pair_methods_agree(two_models):
+    from triset.operators.pairs import close_side_pairs, side_to_main_nearest
+
+    def rows(df):
+        return sorted((r[0], r[1], r[2], round(r[3], 9)) for r in df.collect())
+
+    for job in (close_side_pairs, side_to_main_nearest):
+        by_udf = rows(job(two_models, d=2, method="udf"))
+        by_array = rows(job(two_models, d=2, method="array"))
+        assert by_udf == by_array
+    close = {(m, k1): k2 for m, k1, k2, _ in rows(close_side_pairs(two_models, d=2))}
+    # 5 and 9 are identical: each one's nearest other is the other one
+    assert close[(1, 5)] == 9 and close[(1, 9)] == 5
+    # a flat side cluster still pairs through the other cluster's spread
+    assert close[(1, 6)] == 5
+    # 1 -> flat 4 is +inf, but 4 -> 1 through 1's spread is sqrt(1 + 1.5^2) < 2 sqrt(2)
+    assert close[(2, 1)] == 4
+    assert (1, 7) not in close and (2, 2) not in close
+    # the two models never mix
+    assert all(k2 in {1, 2, 4} for (m, _), k2 in close.items() if m == 2)
+
+
+def test_pair_distance_kernel_directions():
+    from triset.functions.distance import pair_distances_numpy
+    c = np.array([[0.0, 0.0]])
+    sd = np.array([[1.0, 1.0]])
+    centres = np.array([[3.0, 4.0], [3.0, 4.0]])
+    sds = np.array([[5.0, 5.0], [0.0, 1.0]])
+    got = pair_distances_numpy(c, sd, centres, sds)
+    # forward scaled by the target (1.0), backward by the row (5.0): the smaller wins
+    assert math.isclose(got[0, 0], 1.0)
+    # a flat target makes the forward direction +inf; the backward one still counts
+    assert math.isclose(got[0, 1], 5.0)
+    assert pair_distances_numpy(c, np.array([[0.0, 1.0]]), centres[:1], np.array([[0.0, 1.0]]))[0, 0] == np.inf

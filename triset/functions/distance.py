@@ -334,3 +334,64 @@ def route_udf(clusters: ClusterSet, thr: float, chunk: int = 4096):
         })
 
     return _route
+
+
+def pair_distances_numpy(c: np.ndarray, sd: np.ndarray, centres: np.ndarray, sds: np.ndarray) -> np.ndarray:
+    """m x K matrix of cluster-cluster distances: the smaller of both scaled directions.
+
+    Row cluster (c, sd) -> target scaled by the target's spread, and target -> row
+    scaled by the row's spread; a direction through a zero spread is +inf.
+    """
+    with np.errstate(divide="ignore", invalid="ignore"):
+        fwd = np.sqrt(np.sum(((c[:, None, :] - centres[None, :, :]) / sds[None, :, :]) ** 2, axis=2))
+        bwd = np.sqrt(np.sum(((centres[None, :, :] - c[:, None, :]) / sd[:, None, :]) ** 2, axis=2))
+    fwd[:, (sds == 0.0).any(axis=1)] = np.inf
+    bwd[(sd == 0.0).any(axis=1), :] = np.inf
+    out = np.minimum(fwd, bwd)
+    out[np.isnan(out)] = np.inf
+    return out
+
+
+def nearest_pair_udf(targets: dict[int, ClusterSet], thr: float, exclude_self: bool, chunk: int = 1024):
+    """Arrow pandas_udf: (model_id, cluster_key, centre, sd) -> struct(distance, cluster_key).
+
+    For each row cluster, the nearest cluster of its own model's target set by pair
+    distance, below ``thr`` (ties to the lower key), else null; with
+    ``exclude_self`` a cluster never pairs with its own key. ``targets`` maps each
+    model to a size-checked cluster set; the closure holds numpy arrays only.
+    """
+    sets = {
+        int(m): (cs.centres.copy(), cs.sds.copy(), np.asarray(cs.keys, dtype=np.int64))
+        for m, cs in targets.items()
+    }
+
+    @F.pandas_udf(NEAREST_TYPE)
+    def _pair(model: pd.Series, key: pd.Series, c: pd.Series, sd: pd.Series) -> pd.DataFrame:
+        n = len(key)
+        best_d = np.full(n, np.inf)
+        best_k = np.zeros(n, dtype=np.int64)
+        models = model.to_numpy()
+        keys = key.to_numpy().astype(np.int64)
+        for m in np.unique(models):
+            if int(m) not in sets:
+                continue
+            centres, sds, tkeys = sets[int(m)]
+            if len(tkeys) == 0:
+                continue
+            rows = np.flatnonzero(models == m)
+            for lo in range(0, len(rows), chunk):
+                part = rows[lo:lo + chunk]
+                dist = pair_distances_numpy(np.stack(c.iloc[part].to_numpy()), np.stack(sd.iloc[part].to_numpy()),
+                                            centres, sds)
+                if exclude_self:
+                    dist[keys[part][:, None] == tkeys[None, :]] = np.inf
+                idx = np.argmin(dist, axis=1)
+                best_d[part] = dist[np.arange(len(part)), idx]
+                best_k[part] = tkeys[idx]
+        has = best_d < thr
+        return pd.DataFrame({
+            "distance": np.where(has, best_d, np.nan),
+            "cluster_key": pd.Series(best_k, dtype="Int32").mask(~has),
+        })
+
+    return _pair

@@ -182,7 +182,8 @@ def merge_side(spark: SparkSession, state: ClusterState, d: int) -> int:
     cs_keys = [key for (k, key) in state.clusters if k == "CS"]
     if len(cs_keys) < 2:
         return 0
-    close = pairs.close_side_pairs(_state_frame(spark, state), d).select("key1", "key2").collect()
+    close = pairs.close_side_pairs(_state_frame(spark, state), d, sets={0: state.cluster_set(d)}).select(
+        "key1", "key2").collect()
     survivors = pairs.resolve_merges(cs_keys, [(r["key1"], r["key2"]) for r in close])
     merged = 0
     for key in sorted(cs_keys):
@@ -196,7 +197,8 @@ def fold_side(spark: SparkSession, state: ClusterState, d: int) -> int:
     """Last round: add every side cluster near a main cluster into it; returns the number folded."""
     if not any(k == "CS" for k, _ in state.clusters) or not any(k == "DS" for k, _ in state.clusters):
         return 0
-    near = pairs.side_to_main_nearest(_state_frame(spark, state), d).select("side_key", "main_key").collect()
+    near = pairs.side_to_main_nearest(_state_frame(spark, state), d, sets={0: state.cluster_set(d)}).select(
+        "side_key", "main_key").collect()
     for r in near:
         state.retire("CS", r["side_key"], "DS", r["main_key"])
     return len(near)

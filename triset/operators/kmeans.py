@@ -83,7 +83,8 @@ def _best_fit(data: DataFrame, k: int, seed: int, options: KMeansOptions, requir
     for i in range(max(1, options.starts)):
         km = KMeans(k=k, seed=seed + i, maxIter=options.max_iter, tol=options.tol,
                     initSteps=options.init_steps, featuresCol="features", predictionCol="prediction")
-        model = km.fit(data)
+        # a projection of the cached input: ML then keeps its own deserialised vectors for the iterations
+        model = km.fit(data.select("features"))
         summary = model.summary
         cost = summary.trainingCost
         full = sum(1 for c in summary.clusterSizes if c > 0) == k

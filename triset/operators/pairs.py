@@ -14,7 +14,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triset import FEATURES
-from triset.functions.distance import MAX_CLUSTERS, ClusterSet, candidates, nearest_pair, pair_distance_array, threshold
+from triset.functions.distance import (
+    MAX_CLUSTERS,
+    ClusterSet,
+    candidates,
+    nearest_pair,
+    nearest_pair_udf,
+    pair_distance_array,
+    threshold,
+)
+
+DEFAULT_METHOD = "udf"
 from triset.functions.summary import centre, spread
 
 
@@ -59,29 +69,44 @@ def side_pair_distances(clusters: DataFrame, d: int = FEATURES) -> DataFrame:
     )
 
 
-def close_side_pairs(clusters: DataFrame, d: int = FEATURES) -> DataFrame:
-    """model_id, key1, key2, distance: each side cluster's nearest other side cluster below the threshold."""
+def _nearest_by_model(rows: DataFrame, sets: dict[int, ClusterSet], thr: float, exclude_self: bool,
+                      method: str) -> Column:
+    """struct(distance, cluster_key) of each row cluster's nearest target of its own model, below thr."""
+    if method == "udf":
+        return nearest_pair_udf(sets, thr, exclude_self)(F.col("model_id"), F.col("cluster_key"), F.col("_c"), F.col("_sd"))
+    return _per_model(sets, lambda ts: nearest_pair(F.col("_c"), F.col("_sd"), F.col("cluster_key"), ts, thr, exclude_self))
+
+
+def close_side_pairs(clusters: DataFrame, d: int = FEATURES, method: str = DEFAULT_METHOD,
+                     sets: dict[int, ClusterSet] | None = None) -> DataFrame:
+    """model_id, key1, key2, distance: each side cluster's nearest other side cluster below the threshold.
+
+    ``method``: ``udf`` scores Arrow batches of side clusters with numpy against
+    their model's collected side set; ``array`` scores one literal candidate array
+    with higher-order functions. Both give equal answers. ``sets`` may pass the
+    collected cluster sets when the caller already holds them.
+    """
     side = clusters.where(F.col("set_kind") == "CS")
-    sets = {m: s.subset("CS") for m, s in _sets_by_model(side, d).items()}
-    thr = threshold(d)
-    st = _with_stats(side)
-    best = _per_model(sets, lambda cs: nearest_pair(F.col("_c"), F.col("_sd"), F.col("cluster_key"), cs, thr, True))
+    sets = sets if sets is not None else _sets_by_model(side, d)
+    sets = {m: s.subset("CS") for m, s in sets.items()}
+    best = _nearest_by_model(side, sets, threshold(d), True, method)
     return (
-        st.select("model_id", F.col("cluster_key").alias("key1"), best.alias("_b"))
-        .where(F.col("_b").isNotNull())
+        _with_stats(side).select("model_id", F.col("cluster_key").alias("key1"), best.alias("_b"))
+        .where(F.col("_b.cluster_key").isNotNull())
         .select("model_id", "key1", F.col("_b.cluster_key").alias("key2"), F.col("_b.distance").alias("distance"))
     )
 
 
-def side_to_main_nearest(clusters: DataFrame, d: int = FEATURES) -> DataFrame:
+def side_to_main_nearest(clusters: DataFrame, d: int = FEATURES, method: str = DEFAULT_METHOD,
+                         sets: dict[int, ClusterSet] | None = None) -> DataFrame:
     """model_id, side_key, main_key, distance: each side cluster's nearest main cluster below the threshold."""
-    sets = {m: s.subset("DS") for m, s in _sets_by_model(clusters.where(F.col("set_kind") == "DS"), d).items()}
-    thr = threshold(d)
-    st = _with_stats(clusters.where(F.col("set_kind") == "CS"))
-    best = _per_model(sets, lambda ds: nearest_pair(F.col("_c"), F.col("_sd"), F.col("cluster_key"), ds, thr, False))
+    sets = sets if sets is not None else _sets_by_model(clusters.where(F.col("set_kind") == "DS"), d)
+    sets = {m: s.subset("DS") for m, s in sets.items()}
+    side = clusters.where(F.col("set_kind") == "CS")
+    best = _nearest_by_model(side, sets, threshold(d), False, method)
     return (
-        st.select("model_id", F.col("cluster_key").alias("side_key"), best.alias("_b"))
-        .where(F.col("_b").isNotNull())
+        _with_stats(side).select("model_id", F.col("cluster_key").alias("side_key"), best.alias("_b"))
+        .where(F.col("_b.cluster_key").isNotNull())
         .select("model_id", "side_key", F.col("_b.cluster_key").alias("main_key"), F.col("_b.distance").alias("distance"))
     )
 
