@@ -98,10 +98,17 @@ class RoundSplit:
     salt: str
     boundaries: tuple[tuple[str, int], ...]
 
-    def round_column(self, point_id: Column | str = "point_id") -> Column:
-        """round of each point: 1 + the number of boundary keys below its (h, point_id)."""
+    def round_column(self, point_id: Column | str = "point_id", h: Column | str | None = None) -> Column:
+        """round of each point: 1 + the number of boundary keys below its (h, point_id).
+
+        ``h`` may name a column already holding ``round_key(salt, point_id)``, so the
+        hash is computed once per row however many boundaries it is compared with.
+        """
         pid = F.col(point_id) if isinstance(point_id, str) else point_id
-        h = round_key(self.salt, pid)
+        if h is None:
+            h = round_key(self.salt, pid)
+        elif isinstance(h, str):
+            h = F.col(h)
         r = F.lit(1)
         for bh, bid in self.boundaries:
             above = (h > F.lit(bh)) | ((h == F.lit(bh)) & (pid > F.lit(bid)))
@@ -120,18 +127,45 @@ class RoundSplit:
 def plan_rounds(points: DataFrame, rounds: int, batch_frac: float, salt: str,
                 n: int | None = None) -> RoundSplit:
     """Locate the round boundaries of a split (a few small aggregations; no point is shuffled)."""
-    if rounds < 1 or not (0.0 < batch_frac <= 1.0) or salt is None:
-        raise ValueError("invalid round settings")
-    keyed = points.select("point_id", round_key(salt).alias("h")).persist(StorageLevel.MEMORY_AND_DISK)
+    return plan_splits(points, [(rounds, batch_frac, salt)], n)[0]
+
+
+def plan_splits(points: DataFrame, specs: list[tuple[int, float, str]], n: int | None = None) -> list[RoundSplit]:
+    """Boundaries of several splits (rounds, batch_frac, salt) of the same points at once.
+
+    Splits that share a salt rank the points by the same key, so all of their
+    boundary ranks are located by one search.
+    """
+    for rounds, batch_frac, salt in specs:
+        if rounds < 1 or not (0.0 < batch_frac <= 1.0) or salt is None:
+            raise ValueError("invalid round settings")
+    wanted: dict[str, set[int]] = {}
+    sizes = []
+    found: dict[str, dict[int, tuple[str, int]]] = {}
+    base = points.select("point_id").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if n is None:
-            n = keyed.count()
-        size = batch_size(n, batch_frac)
-        ranks = [j * size for j in range(1, rounds) if j * size < n]
-        found = select_ranks(keyed, ranks) if ranks else {}
+            n = base.count()
+        for rounds, batch_frac, salt in specs:
+            size = batch_size(n, batch_frac)
+            sizes.append(size)
+            wanted.setdefault(salt, set()).update(j * size for j in range(1, rounds) if j * size < n)
+        for salt, ranks in wanted.items():
+            if not ranks:
+                found[salt] = {}
+                continue
+            keyed = base.select("point_id", round_key(salt).alias("h")).persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                found[salt] = select_ranks(keyed, sorted(ranks))
+            finally:
+                keyed.unpersist()
     finally:
-        keyed.unpersist()
-    return RoundSplit(n, size, rounds, salt, tuple(found[r] for r in ranks))
+        base.unpersist()
+    out = []
+    for (rounds, batch_frac, salt), size in zip(specs, sizes):
+        ranks = [j * size for j in range(1, rounds) if j * size < n]
+        out.append(RoundSplit(n, size, rounds, salt, tuple(found[salt][r] for r in ranks)))
+    return out
 
 
 def assign_rounds(points: DataFrame, rounds: int = 5, batch_frac: float = 0.2, salt: str = "",

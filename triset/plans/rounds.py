@@ -6,7 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triset.operators.rounds import plan_rounds
+from triset.operators.rounds import plan_rounds, plan_splits, round_key
 from triset.plans.common_sql import USABLE_POINTS_SQL
 from triset.sources import table
 from triset.sources.observations import usable_points
@@ -52,24 +52,35 @@ SELECT point_id, least(rounds, floor((rk - 1) / ceil(batch_frac * n)) + 1)::INT
 
 
 def round_sizes(spark: SparkSession, tables: str) -> DataFrame:
-    """Points in each round 1..rounds of every valid run's split, empty rounds included."""
+    """Points in each round 1..rounds of every valid run's split, empty rounds included.
+
+    The boundaries of all runs are located together (one rank search per distinct
+    salt), then one pass over the points counts every run's rounds at once.
+    """
     runs = valid_runs(table(spark, tables, "run_config"), table(spark, tables, "model_clusters"))
+    if not runs:
+        return spark.createDataFrame([], "run_id int, round int, points bigint")
     pts = points(spark, tables).select("point_id").persist(StorageLevel.MEMORY_AND_DISK)
     n = pts.count()
-    parts = []
-    for s in runs:
-        split = plan_rounds(pts, s.rounds, s.batch_frac, s.salt, n)
-        counts = pts.groupBy(split.round_column().alias("round")).agg(F.count(F.lit(1)).alias("points"))
-        grid = spark.range(1, s.rounds + 1).select(F.col("id").cast("int").alias("round"))
-        parts.append(
-            grid.join(counts, "round", "left").select(
-                F.lit(s.run_id).alias("run_id"), "round", F.coalesce("points", F.lit(0)).cast("bigint").alias("points")
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    splits = plan_splits(pts, [(s.rounds, s.batch_frac, s.salt) for s in runs], n)
+    # one hash column per distinct salt, shared by the runs that use it
+    salts = {salt: f"_h{i}" for i, salt in enumerate(sorted({s.salt for s in runs}))}
+    hashed = pts.select("point_id", *[round_key(salt).alias(col) for salt, col in salts.items()])
+    per_run = F.array(*[
+        F.struct(F.lit(s.run_id).alias("run_id"), split.round_column(h=salts[s.salt]).alias("round"))
+        for s, split in zip(runs, splits)
+    ])
+    counts = (
+        hashed.select(F.explode(per_run).alias("_r"))
+        .groupBy(F.col("_r.run_id").alias("run_id"), F.col("_r.round").alias("round"))
+        .agg(F.count(F.lit(1)).alias("points"))
+    )
+    # the grid has one row per (run, round): a few rows per run_config row
+    grid = spark.createDataFrame([(s.run_id, r) for s in runs for r in range(1, s.rounds + 1)],
+                                 "run_id int, round int")
+    return grid.join(F.broadcast(counts), ["run_id", "round"], "left").select(
+        "run_id", "round", F.coalesce("points", F.lit(0)).cast("bigint").alias("points")
+    )
 
 
 ROUND_SIZES_SQL = f"""WITH {USABLE_POINTS_SQL},
