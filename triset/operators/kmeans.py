@@ -38,8 +38,10 @@ def kmeans_label(points: DataFrame, k: int, seed: int, options: KMeansOptions =
     """point_id (+ keep), label for every point: k-means with the best of several seeded starts.
 
     The input is laid out by point_id and persisted first, so a fit depends only on
-    the points and the seed, not on how the input arrived. The result is persisted;
-    the caller unpersists it when done.
+    the points and the seed, not on how the input arrived. That copy is kept on disk:
+    each fit caches its own vectors for the iterations, so a memory copy of the
+    input would hold the batch twice. The result is persisted; the caller
+    unpersists it when done.
     """
     keep = keep or []
     if k < 1:
@@ -48,7 +50,7 @@ def kmeans_label(points: DataFrame, k: int, seed: int, options: KMeansOptions =
         points.select("point_id", *keep, array_to_vector(F.col(x)).alias("features"))
         .repartition("point_id")
         .sortWithinPartitions("point_id")
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        .persist(StorageLevel.DISK_ONLY)
     )
     try:
         n = data.count()
