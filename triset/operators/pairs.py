@@ -111,6 +111,41 @@ def side_to_main_nearest(clusters: DataFrame, d: int = FEATURES, method: str = D
     )
 
 
+def model_drift(clusters: DataFrame, old_model: int, new_model: int, d: int = FEATURES,
+                method: str = DEFAULT_METHOD) -> DataFrame:
+    """cluster_key, old_key, distance, centre_shift, n, old_n, stale for every main cluster of ``new_model``.
+
+    Each current main cluster of the newer model is paired with the nearest current
+    main cluster of the older one by the cluster-cluster distance the merges use
+    (ties to the lower key); centre_shift is the plain Euclidean distance between
+    their centres. ``stale`` marks a cluster with no older cluster within the
+    threshold: the older model no longer describes it.
+    """
+    main = clusters.where(F.col("set_kind") == "DS")
+    old_sets = _sets_by_model(main.where(F.col("model_id") == old_model), d)
+    old = old_sets.get(old_model, ClusterSet.from_rows([], d))
+    new = main.where(F.col("model_id") == new_model)
+    # the new clusters are scored against the old model's set, so they carry its id
+    rows = _with_stats(new.withColumn("model_id", F.lit(old_model)))
+    best = _nearest_by_model(rows, {old_model: old}, float("inf"), False, method)
+    # one row per old main cluster, already size-checked when it was collected
+    old_rows = F.broadcast(
+        _with_stats(main.where(F.col("model_id") == old_model))
+        .select(F.col("cluster_key").alias("old_key"), F.col("n").alias("old_n"), F.col("_c").alias("_old_c"))
+    )
+    thr = threshold(d)
+    shift = F.sqrt(F.aggregate(F.zip_with("_c", "_old_c", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, v: acc + v))
+    return (
+        rows.select("cluster_key", "n", "_c", best.alias("_b"))
+        .select("cluster_key", "n", "_c", F.col("_b.cluster_key").alias("old_key"), F.col("_b.distance").alias("distance"))
+        .join(old_rows, "old_key", "left")
+        .select(
+            "cluster_key", "old_key", "distance", shift.alias("centre_shift"), "n", "old_n",
+            (F.col("old_key").isNull() | (F.col("distance") >= F.lit(thr))).alias("stale"),
+        )
+    )
+
+
 def resolve_merges(keys: list[int], pairs: list[tuple[int, int]]) -> dict[int, int]:
     """Greedy merge in ascending key1: key2 joins key1 when both still exist; chains are followed.
 

@@ -121,6 +121,40 @@ def agreement(assignments: DataFrame, run_a: int, run_b: int) -> DataFrame:
     )
 
 
+def stability(cross: DataFrame) -> DataFrame:
+    """label_1, points, label_2, overlap, share, jaccard from a cross count of two runs' labels.
+
+    For every main cluster of the first run (label_1 >= 0): its shared points, the
+    main cluster of the second run holding most of them (ties to the lower label;
+    null when none of them is in a main cluster there), that overlap, the share of
+    the cluster it covers and the Jaccard index of the two clusters over shared
+    points. ``cross`` has one row per label pair, so every step here runs on a
+    table of at most (clusters + 1)^2 rows.
+    """
+    rows = cross.groupBy("label_1").agg(F.sum("points").alias("points"))
+    cols = cross.groupBy("label_2").agg(F.sum("points").alias("size_2"))
+    w = Window.partitionBy("label_1").orderBy(F.col("points").desc(), F.col("label_2"))
+    best = (
+        cross.where(F.col("label_2") >= 0)
+        .withColumn("_rn", F.row_number().over(w))
+        .where(F.col("_rn") == 1)
+        .select("label_1", "label_2", F.col("points").alias("overlap"))
+    )
+    return (
+        rows.where(F.col("label_1") >= 0)
+        .join(best, "label_1", "left")
+        .join(cols, "label_2", "left")
+        .select(
+            F.col("label_1").cast("int").alias("label_1"),
+            F.col("points").cast("bigint").alias("points"),
+            F.col("label_2").cast("int").alias("label_2"),
+            F.col("overlap").cast("bigint").alias("overlap"),
+            (F.col("overlap") / F.col("points")).alias("share"),
+            (F.col("overlap") / (F.col("points") + F.col("size_2") - F.col("overlap"))).alias("jaccard"),
+        )
+    )
+
+
 def new_side_keys(assignments: DataFrame, issued_max: int | None) -> DataFrame:
     """old_key, min_point_id, members, new_key: fresh keys in order of each group's smallest point_id."""
     groups = (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from triset import FEATURES
 from triset.operators import evaluation as ev
-from triset.operators.reports import agreement
+from triset.operators.reports import agreement, stability
 from triset.operators.summaries import summarise
 from triset.plans.common_sql import LABELLED_ASSIGNMENTS_SQL, USABLE_POINTS_SQL
 from triset.sources import table
@@ -121,6 +121,33 @@ SELECT x.label AS label_1, y.label AS label_2, count(*) AS points
 FROM a x JOIN a y ON x.point_id = y.point_id AND x.run_id = 1 AND y.run_id = 2 GROUP BY ALL"""
 
 
+def cluster_stability(spark: SparkSession, tables: str, run_a: int = 1, run_b: int = 2) -> DataFrame:
+    """How well each main cluster of one run is reproduced by another run over their shared points.
+
+    Two runs that differ only in seed or split should find the same clusters; a
+    main cluster whose points scatter over several clusters, or into side clusters
+    and held-back points, in the other run is one to treat with care.
+    """
+    return stability(agreement(distinct_assignments(table(spark, tables, "run_assignments")), run_a, run_b))
+
+
+CLUSTER_STABILITY_SQL = """
+WITH a AS (SELECT DISTINCT run_id, point_id, CASE WHEN set_kind = 'DS' THEN cluster_key ELSE -1 END AS label
+           FROM run_assignments),
+x AS (SELECT x.label AS label_1, y.label AS label_2, count(*) AS points
+      FROM a x JOIN a y ON x.point_id = y.point_id AND x.run_id = 1 AND y.run_id = 2 GROUP BY ALL),
+r AS (SELECT label_1, sum(points) AS points FROM x GROUP BY label_1),
+c AS (SELECT label_2, sum(points) AS size_2 FROM x GROUP BY label_2),
+m AS (SELECT label_1, label_2, points AS overlap FROM (
+        SELECT *, row_number() OVER (PARTITION BY label_1 ORDER BY points DESC, label_2) AS rn
+        FROM x WHERE label_2 >= 0) WHERE rn = 1)
+SELECT r.label_1::INT AS label_1, r.points::BIGINT AS points, m.label_2::INT AS label_2,
+       m.overlap::BIGINT AS overlap, m.overlap::DOUBLE / r.points AS share,
+       m.overlap::DOUBLE / (r.points + c.size_2 - m.overlap) AS jaccard
+FROM r LEFT JOIN m ON m.label_1 = r.label_1 LEFT JOIN c ON c.label_2 = m.label_2
+WHERE r.label_1 >= 0"""
+
+
 def summarise_assignments(spark: SparkSession, tables: str, d: int = FEATURES) -> DataFrame:
     """Each stored cluster's n, per-dimension sum and sum of squares from its usable member points."""
     asg = (

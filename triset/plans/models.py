@@ -126,6 +126,40 @@ SELECT model_id, key_a AS side_key, key_b AS main_key, distance FROM (
 WHERE rn = 1"""
 
 
+def model_drift(spark: SparkSession, tables: str, old_model: int = 1, new_model: int = 2,
+                d: int = FEATURES) -> DataFrame:
+    """How far each main cluster of a newer saved model lies from the nearest main cluster of an older one.
+
+    Used to decide whether a saved state is still fit to resume from: a cluster
+    with no older cluster within the threshold is marked stale.
+    """
+    return pairs.model_drift(current_clusters(spark, tables), old_model, new_model, d)
+
+
+MODEL_DRIFT_SQL = "WITH " + CURRENT_MODEL_SQL + """,
+nw AS (SELECT * FROM mc WHERE model_id = 2 AND set_kind = 'DS'),
+od AS (SELECT * FROM mc WHERE model_id = 1 AND set_kind = 'DS'),
+dir AS (
+  SELECT a.cluster_key AS key_new, b.cluster_key AS key_old, b.n AS old_n,
+    least(
+      CASE WHEN len(list_filter(b.sd, lambda v: v = 0)) > 0 THEN 'inf'::DOUBLE
+           ELSE sqrt(list_sum(list_transform(range(1, 11),
+                lambda i: ((a.centre[i] - b.centre[i]) / b.sd[i]) * ((a.centre[i] - b.centre[i]) / b.sd[i])))) END,
+      CASE WHEN len(list_filter(a.sd, lambda v: v = 0)) > 0 THEN 'inf'::DOUBLE
+           ELSE sqrt(list_sum(list_transform(range(1, 11),
+                lambda i: ((b.centre[i] - a.centre[i]) / a.sd[i]) * ((b.centre[i] - a.centre[i]) / a.sd[i])))) END
+    ) AS distance,
+    sqrt(list_sum(list_transform(range(1, 11), lambda i: (a.centre[i] - b.centre[i]) * (a.centre[i] - b.centre[i]))))
+      AS centre_shift
+  FROM nw a, od b),
+best AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY key_new ORDER BY distance, key_old) AS rn
+  FROM dir WHERE distance < 'inf'::DOUBLE) WHERE rn = 1)
+SELECT nw.cluster_key, best.key_old AS old_key, best.distance, best.centre_shift, nw.n, best.old_n,
+       best.key_old IS NULL OR best.distance >= 2 * sqrt(10) AS stale
+FROM nw LEFT JOIN best ON best.key_new = nw.cluster_key"""
+
+
 def resolve_side_merges(spark: SparkSession, tables: str, d: int = FEATURES) -> DataFrame:
     """Survivor of every current side cluster after greedy merges in key order."""
     return pairs.resolve_side_merges(current_clusters(spark, tables), d)
