@@ -166,10 +166,17 @@ def _load_latest(spark: SparkSession, work_dir: str, before: int | None = None
     return state, meta["history"] + [folder], meta["round"]
 
 
-def _add_summaries(state: ClusterState, df: DataFrame, d: int) -> None:
-    """Collect a small per-cluster aggregate (set_kind, cluster_key, n, s, q) into the state."""
+def _add_summaries(state: ClusterState, df: DataFrame, d: int) -> int:
+    """Collect a small per-cluster aggregate (set_kind, cluster_key, n, s, q) into the state.
+
+    Returns the number of points it adds (the sum of n), so callers can keep the
+    held-back count without counting points again.
+    """
+    added = 0
     for r in df.limit(MAX_CLUSTERS + 1).collect():
         state.add(r["set_kind"], r["cluster_key"], r["n"], r["s"], r["q"])
+        added += int(r["n"])
+    return added
 
 
 def _state_frame(spark: SparkSession, state: ClusterState) -> DataFrame:
@@ -204,10 +211,9 @@ def fold_side(spark: SparkSession, state: ClusterState, d: int) -> int:
     return len(near)
 
 
-def _regroup(spark, state: ClusterState, rs: DataFrame, settings: RunSettings, rnd: int, d: int,
+def _regroup(spark, state: ClusterState, rs: DataFrame, r_count: int, settings: RunSettings, rnd: int, d: int,
              options: KMeansOptions, folder: str) -> DataFrame:
-    """Re-cluster the held-back points; new side clusters get fresh keys. Returns the new RS table."""
-    r_count = rs.count()
+    """Re-cluster the ``r_count`` held-back points; new side clusters get fresh keys. Returns the new RS table."""
     if r_count >= 2:
         grouped = group_retained(rs, settings.k, settings.rs_factor, settings.seed + rnd, state.next_cs_key,
                                  options, r=r_count, keep=["x"])
@@ -216,15 +222,15 @@ def _regroup(spark, state: ClusterState, rs: DataFrame, settings: RunSettings, r
         )
         new = summarise(grouped.where(F.col("set_kind") == "CS"), ["set_kind", "cluster_key"], d)
         before = len(state.clusters)
-        _add_summaries(state, new, d)
+        grouped_points = _add_summaries(state, new, d)
         state.next_cs_key += len(state.clusters) - before
         grouped.where(F.col("set_kind") == "RS").select("point_id", "x").write.parquet(f"{folder}/rs")
         grouped.unpersist()
+        state.rs_points = r_count - grouped_points
     else:
         rs.select("point_id", "x").write.parquet(f"{folder}/rs")
-    out = spark.read.parquet(f"{folder}/rs")
-    state.rs_points = out.count()
-    return out
+        state.rs_points = r_count
+    return spark.read.parquet(f"{folder}/rs")
 
 
 def cluster_points(points: DataFrame, settings: RunSettings, work_dir: str, d: int = FEATURES,
@@ -293,19 +299,22 @@ def cluster_points(points: DataFrame, settings: RunSettings, work_dir: str, d: i
                 state, summarise(labels.withColumn("set_kind", F.lit("DS")).withColumnRenamed("label", "cluster_key"),
                                  ["set_kind", "cluster_key"], d), d)
             new_rs = screened.where(F.col("held_back")).select("point_id", "x")
-            rs_all = new_rs
+            rs_all, r_count = new_rs, n_batch - n_kept
             screened.unpersist()
             labels.unpersist()
         else:
             frozen = state.cluster_set(d)
             route(batch, frozen, d, keep=["x"]).write.parquet(f"{folder}/routed")
             routed = spark.read.parquet(f"{folder}/routed")
-            _add_summaries(state, summarise(routed.where(F.col("set_kind") != "RS"), ["set_kind", "cluster_key"], d), d)
+            placed = _add_summaries(
+                state, summarise(routed.where(F.col("set_kind") != "RS"), ["set_kind", "cluster_key"], d), d)
             routed.where(F.col("set_kind") != "RS").select("point_id", "set_kind", "cluster_key").write.parquet(
                 f"{folder}/placed"
             )
             rs_all = rs.unionByName(routed.where(F.col("set_kind") == "RS").select("point_id", "x"))
-        rs = _regroup(spark, state, rs_all, settings, rnd, d, retained_options, folder)
+            # every point of the round is placed or held back: the round's size is known exactly
+            r_count = state.rs_points + split.round_counts()[rnd - 1] - placed
+        rs = _regroup(spark, state, rs_all, r_count, settings, rnd, d, retained_options, folder)
         if rnd >= 2:
             merge_side(spark, state, d)
         if rnd == settings.rounds:

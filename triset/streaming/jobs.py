@@ -420,7 +420,7 @@ def stream_round_batches(spark: SparkSession, tables: str, model_id: int = 1, k:
         routed.where(F.col("set_kind") != "RS").select("point_id", "set_kind", "cluster_key").write.parquet(
             f"{folder}/placed")
         rs_all = rs.unionByName(routed.where(F.col("set_kind") == "RS").select("point_id", "x"))
-        bc._regroup(spark, state, rs_all, settings, rnd, d, bc.KMeansOptions(starts=2), folder)
+        bc._regroup(spark, state, rs_all, rs_all.count(), settings, rnd, d, bc.KMeansOptions(starts=2), folder)
         bc.merge_side(spark, state, d)
         state.tally(rnd)
         bc._save_state(spark, folder, state, history, rnd)
