@@ -291,7 +291,7 @@ def cluster_points(points: DataFrame, settings: RunSettings, work_dir: str, d: i
             n_kept = kept.count()
             if n_kept < settings.k:
                 raise ValueError(f"only {n_kept} points left after the outlier screen; need at least k={settings.k}")
-            labels = kmeans_label(kept, settings.k, settings.seed, main_options, keep=["x"])
+            labels = kmeans_label(kept, settings.k, settings.seed, main_options, keep=["x"], n=n_kept)
             labels.select("point_id", F.lit("DS").alias("set_kind"), F.col("label").alias("cluster_key")).write.parquet(
                 f"{folder}/placed"
             )

@@ -9,6 +9,7 @@ cluster's smallest point_id so that they do not depend on the start.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -24,6 +25,10 @@ class KMeansOptions:
     max_iter: int = 50
     tol: float = 1e-6
     init_steps: int = 2
+    # points per partition of the fitted input (about 100 MB of 10-dimensional vectors):
+    # every iteration runs two stages over these partitions, so their number follows
+    # the batch size rather than a fixed shuffle setting
+    rows_per_partition: int = 1_000_000
 
 
 def _renumber(labelled: DataFrame, raw: str, keep: list[str]) -> DataFrame:
@@ -34,7 +39,7 @@ def _renumber(labelled: DataFrame, raw: str, keep: list[str]) -> DataFrame:
 
 
 def kmeans_label(points: DataFrame, k: int, seed: int, options: KMeansOptions = KMeansOptions(),
-                 x: str = "x", keep: list[str] | None = None) -> DataFrame:
+                 x: str = "x", keep: list[str] | None = None, n: int | None = None) -> DataFrame:
     """point_id (+ keep), label for every point: k-means with the best of several seeded starts.
 
     The input is laid out by point_id and persisted first, so a fit depends only on
@@ -46,16 +51,16 @@ def kmeans_label(points: DataFrame, k: int, seed: int, options: KMeansOptions =
     keep = keep or []
     if k < 1:
         raise ValueError("k must be at least 1")
+    n = points.count() if n is None else n
+    if n == 0:
+        return points.select("point_id", *keep, F.lit(0).alias("label")).limit(0)
     data = (
         points.select("point_id", *keep, array_to_vector(F.col(x)).alias("features"))
-        .repartition("point_id")
+        .repartition(max(1, math.ceil(n / options.rows_per_partition)), "point_id")
         .sortWithinPartitions("point_id")
         .persist(StorageLevel.DISK_ONLY)
     )
     try:
-        n = data.count()
-        if n == 0:
-            return points.select("point_id", *keep, F.lit(0).alias("label")).limit(0)
         k_eff = min(k, n)
         if k_eff > 1:
             best = _best_fit(data, k_eff, seed, options)
@@ -110,7 +115,7 @@ def screen_outliers(batch: DataFrame, k: int, screen_factor: int, seed: int,
     """point_id (+ keep), held_back: over-cluster the batch; points alone in their cluster are held back."""
     keep = keep or []
     n = batch.count() if n is None else n
-    labels = kmeans_label(batch, screen_k(k, screen_factor, n), seed, options, keep=keep)
+    labels = kmeans_label(batch, screen_k(k, screen_factor, n), seed, options, keep=keep, n=n)
     singles = [r["label"] for r in labels.groupBy("label").count().where(F.col("count") == 1).collect()]
     # the singleton labels are a short literal list (at most the screen's cluster count)
     held = F.col("label").isin(singles) if singles else F.lit(False)
@@ -135,7 +140,7 @@ def group_retained(held: DataFrame, k: int, rs_factor: int, seed: int, first_key
     r = held.count() if r is None else r
     if r < 2:
         return held.select("point_id", *keep, F.lit("RS").alias("set_kind"), F.lit(None).cast("int").alias("cluster_key"))
-    labels = kmeans_label(held, retained_k(k, rs_factor, r), seed, options, keep=keep)
+    labels = kmeans_label(held, retained_k(k, rs_factor, r), seed, options, keep=keep, n=r)
     groups = labels.groupBy("label").agg(F.count(F.lit(1)).alias("_size"), F.min("point_id").alias("_first"))
     big = groups.where(F.col("_size") >= 2).orderBy("_first").select("label").collect()
     mapping = F.create_map(*[v for i, row in enumerate(big) for v in (F.lit(row["label"]), F.lit(first_key + i))])
