@@ -14,7 +14,7 @@ from triset.operators.rounds import plan_rounds
 from triset.operators.summaries import summarise
 from triset.session import new_work_dir
 from triset.sources import table
-from triset.sources.models import current_model_rows, validate_model_state
+from triset.sources.models import collect_summaries, current_model_rows, validate_model_state
 from triset.sources.observations import usable_points
 from triset.sources.point_files import typed_points
 from triset.sources.runs import RunSettings, run_settings
@@ -119,7 +119,7 @@ def resume_clustering_from_model(spark: SparkSession, tables: str, run_id: int =
     if flagged:
         raise ValueError(f"model {settings.model_id} has a main cluster breaking rule {flagged[0]['rule']}")
     cur = current_model_rows(models)
-    start = [r.asDict() for r in cur.select("set_kind", "cluster_key", "n", "s", "q").collect()]
+    start = collect_summaries(cur)
     stats = models.agg(
         F.max("version").alias("v"), F.max(F.when(F.col("set_kind") == "CS", F.col("cluster_key"))).alias("cs")
     ).first()

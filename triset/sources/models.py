@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from triset import FEATURES
-from triset.functions.distance import ClusterSet
+from triset.functions.distance import MAX_CLUSTERS, ClusterSet
 from triset.functions.summary import centre, flat_dims, spread, variance
 
 MODEL_KEY = ["model_id", "set_kind", "cluster_key"]
@@ -63,7 +63,18 @@ def model_clusters(models: DataFrame, model_id: int, d: int = FEATURES) -> Clust
     return ClusterSet.collect(cur, d)
 
 
+def collect_summaries(summaries: DataFrame, columns: tuple[str, ...] = ("set_kind", "cluster_key", "n", "s", "q"),
+                      max_rows: int = MAX_CLUSTERS) -> list[dict]:
+    """A cluster summary table (one row per cluster) as plain dicts, refused above ``max_rows`` rows.
+
+    At most ``max_rows + 1`` rows ever reach the driver, however large the table is.
+    """
+    rows = summaries.select(*columns).limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"more than {max_rows} cluster rows; refusing to collect them")
+    return [r.asDict() for r in rows]
+
+
 def model_summary_rows(models: DataFrame, model_id: int) -> list[dict]:
     """Current (set_kind, cluster_key, n, s, q) rows of one model as plain dicts."""
-    cur = current_model_rows(models.where(F.col("model_id") == model_id))
-    return [r.asDict() for r in cur.select("set_kind", "cluster_key", "n", "s", "q").collect()]
+    return collect_summaries(current_model_rows(models.where(F.col("model_id") == model_id)))

@@ -27,7 +27,7 @@ from triset.operators.summaries import summarise
 from triset.plans.common_sql import MODEL1_DISTANCES_SQL, USABLE_POINTS_SQL
 from triset.session import new_work_dir
 from triset.sources import table
-from triset.sources.models import current_model_rows
+from triset.sources.models import collect_summaries, current_model_rows
 from triset.sources.observations import current_rows
 from triset.sources.runs import RunSettings
 from triset.streaming.batch_log import BatchLog, is_dir
@@ -218,7 +218,7 @@ def stream_absorb_summaries(spark: SparkSession, tables: str, model_id: int = 1,
     out = out_dir or new_work_dir(spark, "absorb-stream")
     saved, clusters = _model(spark, tables, model_id, d)
     base_version = int(saved.agg(F.max("version")).first()[0])
-    saved_rows = [r.asDict() for r in saved.collect()]
+    saved_rows = collect_summaries(saved, tuple(saved.columns))
     log = BatchLog(spark, f"{out}/model_log", SUMMARY_LOG_SCHEMA)
     stream = observation_stream(spark, tables, source, max_files)
     usable = stream.where(usable_x("x", d)).select("point_id", "obs_id", "ingested_at", "x")
@@ -243,7 +243,8 @@ def stream_absorb_summaries(spark: SparkSession, tables: str, model_id: int = 1,
         ).collect()
         chosen = log.attempts(before=batch_id)
         if chosen:
-            start = [r.asDict() for r in spark.read.parquet(chosen[-1][1]).collect()]
+            previous = spark.read.parquet(chosen[-1][1])
+            start = collect_summaries(previous, tuple(previous.columns))
         else:
             start = saved_rows
         state = {(r["set_kind"], r["cluster_key"]): [r["n"], np.array(r["s"]), np.array(r["q"])] for r in start}
@@ -393,7 +394,7 @@ def stream_round_batches(spark: SparkSession, tables: str, model_id: int = 1, k:
     """
     out = out_dir or new_work_dir(spark, "round-stream")
     saved, _ = _model(spark, tables, model_id, d)
-    start = [r.asDict() for r in saved.collect()]
+    start = collect_summaries(saved, tuple(saved.columns))
     issued = table(spark, tables, "model_clusters").where(
         (F.col("model_id") == model_id) & (F.col("set_kind") == "CS")
     ).agg(F.max("cluster_key")).first()[0]
