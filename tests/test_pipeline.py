@@ -108,3 +108,23 @@ def test_kmeans_guards(spark):
     assert got == {0: 0, 1: 1, 2: 2}
     one = spark.createDataFrame([(9, [1.0, 1.0])], "point_id bigint, x array<double>")
     assert [tuple(r) for r in kmeans_label(one, 4, 1).collect()] == [(9, 0)]
+
+
+def test_held_back_history_agrees_with_report(run):
+    from triset.operators.batch_clustering import held_back_history
+    _, res, _ = run
+    hist = [r.asDict() for r in held_back_history(res).collect()]
+    assert len({h["point_id"] for h in hist}) == len(hist)
+    for h in hist:
+        last = h["first_held"] + h["rounds_held"] - 1
+        # held back in consecutive rounds until grouped into a side cluster, if ever
+        assert h["grouped_round"] is None or h["grouped_round"] == last
+        assert h["cluster"] is not None
+    for r in res.report.collect():
+        rnd = r["round"]
+        entered = sum(1 for h in hist if h["first_held"] <= rnd < h["first_held"] + h["rounds_held"])
+        grouped = sum(1 for h in hist if h["grouped_round"] == rnd)
+        assert r["rs_points"] == entered - grouped
+    # every outlier of the fixture was held back at some point
+    outliers = {r["point_id"] for r in run[0].where("true_cluster = -1").collect()}
+    assert outliers <= {h["point_id"] for h in hist}

@@ -24,6 +24,7 @@ completed round.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from dataclasses import dataclass, field
 
@@ -106,6 +107,8 @@ class ClusteringResult:
     summaries: DataFrame
     work_dir: str
     split: RoundSplit
+    # (round, folder) of every completed round, in order
+    rounds: tuple[tuple[int, str], ...] = ()
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -351,4 +354,43 @@ def _finish(spark: SparkSession, state: ClusterState, history: list[str], rs: Da
     summaries = spark.createDataFrame(
         [(r["set_kind"], r["cluster_key"], r["n"], r["s"], r["q"]) for r in state.rows()], SUMMARY_SCHEMA
     )
-    return ClusteringResult(spark.read.parquet(labels_path), report, summaries, work_dir, split)
+    rounds = tuple((int(_ROUND_FOLDER.search(f).group(1)), f) for f in history)
+    return ClusteringResult(spark.read.parquet(labels_path), report, summaries, work_dir, split, rounds)
+
+
+_ROUND_FOLDER = re.compile(r"/r(\d+)-[0-9a-f]+/?$")
+
+
+def held_back_history(result: ClusteringResult) -> DataFrame:
+    """point_id, first_held, rounds_held, grouped_round, cluster for every point the run held back.
+
+    A point is held back in a round when it enters that round's re-clustering: it is
+    then either still held back after the round (``rs``) or grouped into a new side
+    cluster (``placed_cs``). ``grouped_round`` is the round it joined a side cluster
+    (null if it never did) and ``cluster`` its final label, so a held-back point that
+    ends in a main cluster was folded there with its side cluster. Built from the
+    tables each round wrote, with one aggregation by point_id.
+    """
+    spark = result.labels.sparkSession
+    parts = []
+    for rnd, folder in result.rounds:
+        for sub, grouped in (("rs", False), ("placed_cs", True)):
+            if _exists(spark, f"{folder}/{sub}/_SUCCESS"):
+                parts.append(spark.read.parquet(f"{folder}/{sub}").select(
+                    "point_id", F.lit(rnd).alias("round"), F.lit(grouped).alias("grouped")))
+    if not parts:
+        return spark.createDataFrame([], "point_id bigint, first_held int, rounds_held int, grouped_round int, "
+                                         "cluster int")
+    held = parts[0]
+    for p in parts[1:]:
+        held = held.unionByName(p)
+    per_point = held.groupBy("point_id").agg(
+        F.min("round").alias("first_held"),
+        F.count(F.lit(1)).alias("rounds_held"),
+        F.min(F.when(F.col("grouped"), F.col("round"))).alias("grouped_round"),
+    )
+    return per_point.join(result.labels, "point_id", "left").select(
+        "point_id", F.col("first_held").cast("int").alias("first_held"),
+        F.col("rounds_held").cast("int").alias("rounds_held"),
+        F.col("grouped_round").cast("int").alias("grouped_round"), "cluster",
+    )

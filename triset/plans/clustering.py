@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from triset import FEATURES
 from triset.operators.batch_clustering import ClusteringResult, cluster_points
+from triset.operators.batch_clustering import held_back_history as _held_back_history
 from triset.operators.kmeans import KMeansOptions, group_retained, kmeans_label as _kmeans_label
 from triset.operators.kmeans import screen_outliers as _screen
 from triset.operators.reports import round_lines, write_labels, write_lines
@@ -92,6 +93,16 @@ def cluster_round_report(spark: SparkSession, tables: str, run_id: int = 1) -> D
     return run_clustering(spark, tables, run_id).report
 
 
+def held_back_history(spark: SparkSession, tables: str, run_id: int = 1) -> DataFrame:
+    """For every point a run held back: the first round it was held back, how many rounds it
+    stayed there, the round it joined a side cluster (if ever) and its final label.
+
+    Audits the outlier decisions of a run: which points were set aside early, which
+    later found a side cluster, and which of those ended in a main cluster.
+    """
+    return _held_back_history(run_clustering(spark, tables, run_id))
+
+
 def cluster_point_file(spark: SparkSession, tables: str, file_name: str | None = None, k: int = 10,
                        seed: int = 7, d: int = FEATURES) -> DataFrame:
     """Cluster the typed points of one raw point file (the first by name unless given)."""
