@@ -10,17 +10,24 @@ from triset.operators import evaluation as ev
 from triset.operators.reports import agreement, stability
 from triset.operators.summaries import summarise
 from triset.plans.common_sql import LABELLED_ASSIGNMENTS_SQL, USABLE_POINTS_SQL
+from triset.session import checkpoint_root
 from triset.sources import table
 from triset.sources.observations import current_labels, usable_points
 from triset.sources.runs import distinct_assignments
 
 
 def overlap(spark: SparkSession, tables: str) -> DataFrame:
-    """run_id, true_cluster, set_kind, cluster_key, points (the small table every score derives from)."""
+    """run_id, true_cluster, set_kind, cluster_key, points (the small table every score derives from).
+
+    Computed once and checkpointed to the session's checkpoint folder: sizes, matches
+    and the outlier row each read it, and without the cut each branch could plan (and
+    run) the join of all assignments with all labels again.
+    """
+    checkpoint_root(spark)
     pop = ev.labelled_assignments(
         table(spark, tables, "run_assignments"), current_labels(table(spark, tables, "observations"))
     )
-    return ev.overlap_counts(pop)
+    return ev.overlap_counts(pop).checkpoint()
 
 
 def truth_predicted_overlap(spark: SparkSession, tables: str) -> DataFrame:
