@@ -266,23 +266,40 @@ FROM observations WHERE epoch_us(ingested_at) - epoch_us(observed_at) > 86400000
 
 
 def source_quality(spark: SparkSession, tables: str, d: int = FEATURES) -> DataFrame:
-    """Per feed: deliveries, re-deliveries, corrections, unusable features, missing labels, late rows."""
-    obs = observations(spark, tables).select(
-        "obs_id", "point_id", "true_cluster", "x", "observed_at", "ingested_at", feed_name("source").alias("source")
+    """Per feed: deliveries, re-deliveries, corrections, unusable features, missing labels, late rows.
+
+    One scan. The feature check, missing label and delay become flags on each row
+    before any shuffle, so the feature arrays never move; copies of a delivery
+    (rows equal in obs_id) collapse by obs_id with map-side partial counts, then one
+    row per delivery is checked against its point's first arrival and summed per feed.
+    """
+    rows = observations(spark, tables).select(
+        "obs_id", "point_id", "ingested_at", feed_name("source").alias("source"),
+        (~usable_x("x", d)).alias("_unusable"),
+        F.col("true_cluster").isNull().alias("_unlabelled"),
+        (delay_hours("observed_at", "ingested_at") > 24.0).alias("_late"),
+    )
+    per_obs = rows.groupBy("obs_id").agg(
+        F.count(F.lit(1)).alias("_copies"),
+        F.min("point_id").alias("point_id"),
+        F.min("ingested_at").alias("ingested_at"),
+        F.min("source").alias("source"),
+        F.max("_unusable").alias("_unusable"),
+        F.max("_unlabelled").alias("_unlabelled"),
+        F.max("_late").alias("_late"),
     )
-    deliveries = obs.groupBy("source").agg(F.count(F.lit(1)).alias("deliveries"))
-    first_seen = obs.groupBy("point_id").agg(F.min("ingested_at").alias("_first"))
-    distinct = obs.dropDuplicates(["obs_id"]).join(first_seen, "point_id")
-    flags = distinct.groupBy("source").agg(
+    first_seen = per_obs.groupBy("point_id").agg(F.min("ingested_at").alias("_first"))
+    per_feed = per_obs.join(first_seen, "point_id").groupBy("source").agg(
+        F.sum("_copies").alias("deliveries"),
         F.count(F.lit(1)).alias("obs"),
         F.count(F.when(F.col("ingested_at") > F.col("_first"), 1)).alias("corrections"),
-        F.count(F.when(~usable_x("x", d), 1)).alias("unusable"),
-        F.count(F.when(F.col("true_cluster").isNull(), 1)).alias("unlabelled"),
-        F.count(F.when(delay_hours("observed_at", "ingested_at") > 24.0, 1)).alias("late"),
+        F.count(F.when(F.col("_unusable"), 1)).alias("unusable"),
+        F.count(F.when(F.col("_unlabelled"), 1)).alias("unlabelled"),
+        F.count(F.when(F.col("_late"), 1)).alias("late"),
     )
-    j = deliveries.join(flags, deliveries["source"].eqNullSafe(flags["source"])).drop(flags["source"])
-    return j.select(
-        "source", "deliveries", "obs", (F.col("deliveries") - F.col("obs")).alias("redelivered"),
+    return per_feed.select(
+        "source", F.col("deliveries").cast("bigint").alias("deliveries"), "obs",
+        (F.col("deliveries") - F.col("obs")).cast("bigint").alias("redelivered"),
         "corrections", "unusable", "unlabelled", "late",
     )
 
