@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 def labelled_assignments(assignments: DataFrame, labels: DataFrame) -> DataFrame:
     """Assignments (repeats collapsed) of points whose current label is not null, with that label.
 
-    Both sides are hash-partitioned on point_id once: the de-duplication of the
-    assignments and the current-row window of the labels then meet in the join
-    without another exchange.
+    Repeats collapse in a plain distinct, whose map-side partial de-duplication runs
+    before any shuffle: a point repeated in a large share of the rows never sends
+    all its copies to one task. The de-duplicated rows then meet the labels in a
+    join on point_id.
     """
-    a = assignments.select("run_id", "point_id", "set_kind", "cluster_key").repartition("point_id").distinct()
+    a = assignments.select("run_id", "point_id", "set_kind", "cluster_key").distinct()
     lab = labels.where(F.col("true_cluster").isNotNull()).select("point_id", "true_cluster")
     return a.join(lab, "point_id")
 

@@ -156,12 +156,14 @@ WHERE r.label_1 >= 0"""
 
 
 def summarise_assignments(spark: SparkSession, tables: str, d: int = FEATURES) -> DataFrame:
-    """Each stored cluster's n, per-dimension sum and sum of squares from its usable member points."""
+    """Each stored cluster's n, per-dimension sum and sum of squares from its usable member points.
+
+    Repeated assignment rows collapse map-side (plain distinct) before any shuffle.
+    """
     asg = (
         table(spark, tables, "run_assignments")
         .where(F.col("set_kind").isin("DS", "CS"))
         .select("run_id", "point_id", "set_kind", "cluster_key")
-        .repartition("point_id")
         .distinct()
     )
     pts = usable_points(table(spark, tables, "observations"), d).select("point_id", "x")
