@@ -336,20 +336,29 @@ def route_udf(clusters: ClusterSet, thr: float, chunk: int = 4096):
     return _route
 
 
-def pair_distances_numpy(c: np.ndarray, sd: np.ndarray, centres: np.ndarray, sds: np.ndarray) -> np.ndarray:
-    """m x K matrix of cluster-cluster distances: the smaller of both scaled directions.
+def _pair_kernel():
+    """The cluster-cluster distance kernel, built inside a function so that it is
+    pickled by value into the Arrow UDF: executors need nothing of this package."""
+
+    def pair_distances(c: np.ndarray, sd: np.ndarray, centres: np.ndarray, sds: np.ndarray) -> np.ndarray:
+        """m x K matrix of cluster-cluster distances: the smaller of both scaled directions.
+
+        Row cluster (c, sd) -> target scaled by the target's spread, and target -> row
+        scaled by the row's spread; a direction through a zero spread is +inf.
+        """
+        with np.errstate(divide="ignore", invalid="ignore"):
+            fwd = np.sqrt(np.sum(((c[:, None, :] - centres[None, :, :]) / sds[None, :, :]) ** 2, axis=2))
+            bwd = np.sqrt(np.sum(((centres[None, :, :] - c[:, None, :]) / sd[:, None, :]) ** 2, axis=2))
+        fwd[:, (sds == 0.0).any(axis=1)] = np.inf
+        bwd[(sd == 0.0).any(axis=1), :] = np.inf
+        out = np.minimum(fwd, bwd)
+        out[np.isnan(out)] = np.inf
+        return out
 
-    Row cluster (c, sd) -> target scaled by the target's spread, and target -> row
-    scaled by the row's spread; a direction through a zero spread is +inf.
-    """
-    with np.errstate(divide="ignore", invalid="ignore"):
-        fwd = np.sqrt(np.sum(((c[:, None, :] - centres[None, :, :]) / sds[None, :, :]) ** 2, axis=2))
-        bwd = np.sqrt(np.sum(((centres[None, :, :] - c[:, None, :]) / sd[:, None, :]) ** 2, axis=2))
-    fwd[:, (sds == 0.0).any(axis=1)] = np.inf
-    bwd[(sd == 0.0).any(axis=1), :] = np.inf
-    out = np.minimum(fwd, bwd)
-    out[np.isnan(out)] = np.inf
-    return out
+    return pair_distances
+
+
+pair_distances_numpy = _pair_kernel()
 
 
 def nearest_pair_udf(targets: dict[int, ClusterSet], thr: float, exclude_self: bool, chunk: int = 1024):
