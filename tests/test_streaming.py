@@ -92,3 +92,14 @@ def test_round_batches_report(spark, split_source, scratch):
     rows = sorted(rep.collect())
     assert [r["round"] for r in rows] == [1, 2, 3]
     assert all(rows[i]["ds_points"] <= rows[i + 1]["ds_points"] for i in range(len(rows) - 1))
+    # every point is placed once, whatever later files correct: the saved model's points plus the
+    # distinct points with a usable delivery in the stream
+    con = duck(tables)
+    saved = con.execute(
+        "SELECT sum(n) FROM (SELECT *, row_number() OVER (PARTITION BY model_id, set_kind, cluster_key "
+        "ORDER BY version DESC) AS rn FROM model_clusters WHERE model_id = 1) WHERE rn = 1").fetchall()[0][0]
+    usable = con.execute(
+        f"SELECT count(DISTINCT point_id) FROM read_parquet('{first}/*.parquet') WHERE x IS NOT NULL "
+        "AND len(x) = 10 AND len(list_filter(x, lambda v: v IS NULL OR NOT isfinite(v))) = 0").fetchall()[0][0]
+    last = rows[-1]
+    assert last["ds_points"] + last["cs_points"] + last["rs_points"] == saved + usable

@@ -10,7 +10,7 @@ import pytest
 from pyspark import cloudpickle
 
 from triset.functions.distance import ClusterSet, nearest_pair_udf, nearest_udf, route_udf, threshold
-from triset.streaming.jobs import contribution_changes
+from triset.streaming.jobs import contribution_changes, first_placements
 
 RUN_ELSEWHERE = """
 import sys, pickle
@@ -37,6 +37,7 @@ def _cases():
     pair = nearest_pair_udf({0: cs}, threshold(2), True).func
     yield "pair", pair, (pd.Series([0, 0]), pd.Series([0, 3]), xs, pd.Series([np.array([1.0, 1.0])] * 2))
     yield "state", contribution_changes(), None
+    yield "first", first_placements(), None
 
 
 @pytest.mark.parametrize("name,fn,args", list(_cases()), ids=lambda v: v if isinstance(v, str) else "")

@@ -174,6 +174,35 @@ STATE_TYPE = T.StructType([
 SUMMARY_LOG_SCHEMA = "model_id int, version int, set_kind string, cluster_key int, n bigint, s array<double>, q array<double>"
 
 
+FIRST_SCHEMA = "point_id bigint, x array<double>"
+SEEN_SCHEMA = "seen boolean"
+
+
+def first_placements():
+    """The per-point state function for streaming rounds: a point passes once, with its first
+    usable delivery (the latest of those in that micro-batch); later deliveries are dropped,
+    so a correction never places a point a second time. Built as a closure so it ships to
+    executors by value."""
+
+    def first(key, frames, state):
+        if state.exists:
+            return
+        best = None
+        for pdf in frames:
+            if len(pdf) == 0:
+                continue
+            top = pdf.sort_values(["ingested_us", "obs_id"]).iloc[-1]
+            cand = (int(top["ingested_us"]), int(top["obs_id"]))
+            if best is None or cand > best[0]:
+                best = (cand, [float(v) for v in top["x"]])
+        if best is None:
+            return
+        state.update((True,))
+        yield pd.DataFrame({"point_id": [int(key[0])], "x": [best[1]]})
+
+    return first
+
+
 def contribution_changes():
     """The per-point state function: when a point's current row changes, retract the old
     contribution and add the new one. Built as a closure so it ships to executors by value."""
@@ -387,9 +416,11 @@ def stream_round_batches(spark: SparkSession, tables: str, model_id: int = 1, k:
                          max_files: int | None = None, d: int = FEATURES) -> DataFrame:
     """Streaming clustering: every micro-batch is one round against the state left by the previous one.
 
-    Starting from a saved model, each batch's usable current rows are routed against the
+    Starting from a saved model, each batch's newly arrived points are routed against the
     frozen state, absorbed in one aggregate, held-back points are re-clustered into new
-    side clusters and close side clusters merged. Returns one report row per batch
+    side clusters and close side clusters merged. A point is placed once, with its first
+    usable delivery (a per-point state keeps which points were seen), so corrections
+    arriving later never count a point twice. Returns one report row per batch
     (round = batch number + 1): ds_points, cs_clusters, cs_points, rs_points.
     """
     out = out_dir or new_work_dir(spark, "round-stream")
@@ -400,6 +431,11 @@ def stream_round_batches(spark: SparkSession, tables: str, model_id: int = 1, k:
     ).agg(F.max("cluster_key")).first()[0]
     settings = RunSettings(0, k, 1, 1.0, seed, "", 10, rs_factor, model_id, "stream")
     stream = observation_stream(spark, tables, source, max_files)
+    usable = stream.where(usable_x("x", d)).select(
+        "point_id", "obs_id", F.unix_micros("ingested_at").alias("ingested_us"), "x")
+    firsts = usable.groupBy("point_id").applyInPandasWithState(
+        first_placements(), FIRST_SCHEMA, SEEN_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
 
     def one_round(batch: DataFrame, batch_id: int) -> None:
         rnd = batch_id + 1
@@ -413,9 +449,8 @@ def stream_round_batches(spark: SparkSession, tables: str, model_id: int = 1, k:
             state, history, _ = loaded
             rs = spark.read.parquet(f"{history[-1]}/rs")
         folder = f"{out}/rounds/r{rnd:06d}-{os.urandom(4).hex()}"
-        pts = current_rows(batch.select("obs_id", "point_id", "ingested_at", "x")).where(usable_x("x", d))
         frozen = state.cluster_set(d)
-        route(pts.select("point_id", "x"), frozen, d, keep=["x"]).write.parquet(f"{folder}/routed")
+        route(batch.select("point_id", "x"), frozen, d, keep=["x"]).write.parquet(f"{folder}/routed")
         routed = spark.read.parquet(f"{folder}/routed")
         bc._add_summaries(state, summarise(routed.where(F.col("set_kind") != "RS"), ["set_kind", "cluster_key"], d), d)
         routed.where(F.col("set_kind") != "RS").select("point_id", "set_kind", "cluster_key").write.parquet(
@@ -427,7 +462,7 @@ def stream_round_batches(spark: SparkSession, tables: str, model_id: int = 1, k:
         bc._save_state(spark, folder, state, history, rnd)
 
     q = (
-        stream.writeStream.foreachBatch(one_round)
+        firsts.writeStream.outputMode("append").foreachBatch(one_round)
         .option("checkpointLocation", f"{out}/checkpoints/rounds").trigger(availableNow=True).start()
     )
     _run(q)
