@@ -10,6 +10,7 @@ cluster's smallest point_id so that they do not depend on the start.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -63,12 +64,12 @@ def kmeans_label(points: DataFrame, k: int, seed: int, options: KMeansOptions =
     try:
         k_eff = min(k, n)
         if k_eff > 1:
-            best = _best_fit(data, k_eff, seed, options)
+            best = _best_fit(data, k_eff, seed, options, n=n)
             if best is None:
                 distinct = data.select("features").distinct().limit(k_eff).count()
                 k_eff = distinct
                 if k_eff > 1:
-                    best = _best_fit(data, k_eff, seed, options, require_full=False)
+                    best = _best_fit(data, k_eff, seed, options, require_full=False, n=n)
         if k_eff <= 1:
             labelled = data.select("point_id", *keep, F.lit(0).alias("label"))
         else:
@@ -85,16 +86,35 @@ def _materialise(df: DataFrame) -> DataFrame:
     return out
 
 
-def _best_fit(data: DataFrame, k: int, seed: int, options: KMeansOptions, require_full: bool = True):
+def _fit_start(data: DataFrame, k: int, seed: int, options: KMeansOptions):
+    """One seeded start: (model, within-cluster sum of squares, every cluster non-empty)."""
+    km = KMeans(k=k, seed=seed, maxIter=options.max_iter, tol=options.tol,
+                initSteps=options.init_steps, featuresCol="features", predictionCol="prediction")
+    # a projection of the cached input: ML then keeps its own deserialised vectors for the iterations
+    model = km.fit(data.select("features"))
+    summary = model.summary
+    return model, summary.trainingCost, sum(1 for c in summary.clusterSizes if c > 0) == k
+
+
+def _best_fit(data: DataFrame, k: int, seed: int, options: KMeansOptions, require_full: bool = True,
+              n: int | None = None):
+    """The lowest-cost start among ``options.starts`` seeds (seed, seed + 1, ...).
+
+    A batch that fits in one partition (at most ``rows_per_partition`` points) is small,
+    so its starts run as concurrent Spark jobs from a thread pool, each caching its own
+    copy of the vectors. Larger batches run their starts one after another, each over
+    the whole cluster, so the batch is never cached once per start. The winner is
+    chosen in start order either way, so it does not depend on timing.
+    """
+    starts = max(1, options.starts)
+    seeds = [seed + i for i in range(starts)]
+    if starts > 1 and n is not None and n <= options.rows_per_partition:
+        with ThreadPoolExecutor(max_workers=starts) as pool:
+            fits = list(pool.map(lambda s: _fit_start(data, k, s, options), seeds))
+    else:
+        fits = [_fit_start(data, k, s, options) for s in seeds]
     best, best_cost, fallback, fallback_cost = None, None, None, None
-    for i in range(max(1, options.starts)):
-        km = KMeans(k=k, seed=seed + i, maxIter=options.max_iter, tol=options.tol,
-                    initSteps=options.init_steps, featuresCol="features", predictionCol="prediction")
-        # a projection of the cached input: ML then keeps its own deserialised vectors for the iterations
-        model = km.fit(data.select("features"))
-        summary = model.summary
-        cost = summary.trainingCost
-        full = sum(1 for c in summary.clusterSizes if c > 0) == k
+    for model, cost, full in fits:
         if full and (best_cost is None or cost < best_cost):
             best, best_cost = model, cost
         if fallback_cost is None or cost < fallback_cost:
