@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import bisect
 import os
+import re
 import zlib
 from collections import defaultdict
 
@@ -18,37 +19,61 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from triset.llm.batches import Vocabulary, ragged, slices, texts_of
+from triset.llm.batches import coded_words, ragged, slices, texts_of
 from triset.llm.positions import with_start
 from triset.session import checkpoint_root
 
 SEQUENCE_TOKENS = 4096
 #: added after the last token of each document
 END_ID = 1
-#: distinct words whose token ids a task remembers
-REMEMBERED_WORDS = 200_000
-
-
-def token_ids(texts: list[bytes], encode, known: dict[bytes, np.ndarray]) -> list[np.ndarray]:
+#: words whose token ids a task remembers, twice
+REMEMBERED_WORDS = 150_000
+#: letters and digits before other ASCII symbols; the tokenizer always parts them there
+_HEAD = re.compile(r"[^\W_]+(?=[!-/:-@\[-`{-~])")
+
+
+class WordTokens:
+    """Token ids of words, as bytes. Those met lately are remembered, so frequent words are encoded once."""
+
+    def __init__(self, encode):
+        self.encode, self.recent, self.older = encode, {}, {}
+
+    def of(self, words: list[bytes]) -> list[bytes]:
+        known = self._remembered([w.decode() for w in words])
+        parts = {}
+        for word in (w for w, ids in known.items() if ids is None):
+            head = _HEAD.match(word)
+            parts[word] = (word[: head.end()], word[head.end() :]) if head else (word,)
+        ids = self._remembered([p for part in parts.values() for p in part])
+        fresh = [p for p, cell in ids.items() if cell is None]
+        for start in range(0, len(fresh), 2000):
+            some = fresh[start : start + 2000]
+            ids.update((p, np.array(e.ids, np.uint32).tobytes()) for p, e in zip(some, self.encode(some)))
+        known.update((word, b"".join([ids[p] for p in part])) for word, part in parts.items())
+        if len(self.recent) + len(known) > REMEMBERED_WORDS:
+            self.older, self.recent = self.recent, {}
+        self.recent.update(ids)
+        self.recent.update(known)
+        return list(known.values())
+
+    def _remembered(self, words: list[str]) -> dict[str, bytes | None]:
+        recent, older = self.recent.get, self.older.get
+        return {w: recent(w) or older(w) for w in words}
+
+
+def token_ids(texts: list[bytes], known: WordTokens) -> list[np.ndarray]:
     """The token ids of each text and then END_ID.
 
-    The tokenizer drops white space and never joins what it separates, so each distinct word is
-    encoded once. ``known`` keeps the ids of words between calls.
+    The tokenizer drops white space and never joins what it separates, so each distinct word is encoded by itself.
     """
-    words = Vocabulary()
-    number = words.__getitem__
-    coded = [np.fromiter(map(number, w), np.int64, len(w)) for w in (t.replace(b"\n", b" ").split(b" ") for t in texts)]
-    fresh = [w for w in words if w not in known]
-    if len(known) + len(fresh) > REMEMBERED_WORDS:
-        known.clear()
-        fresh = list(words)
-    known.update(zip(fresh, (np.array(e.ids, np.uint32) for e in encode([w.decode() for w in fresh]))))
-    ids = [known[w] for w in words]
-    lengths = np.array([len(x) for x in ids], np.int64)
-    flat, starts = np.concatenate(ids), np.cumsum(lengths) - lengths
+    codes, counts, words = coded_words(texts)
+    cells = known.of(words)
+    lengths = np.array([len(c) // 4 for c in cells], np.int64)
+    flat, starts = np.frombuffer(b"".join(cells), np.uint32), np.cumsum(lengths) - lengths
     end = np.array([END_ID], np.uint32)
-    return [np.concatenate([flat[ragged(starts[c], lengths[c])], end]) for c in coded]
+    return [np.concatenate([flat[ragged(starts[c], lengths[c])], end]) for c in np.split(codes, np.cumsum(counts)[:-1])]
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, longest: int) -> DataFrame:
@@ -57,13 +82,12 @@ def token_pieces(docs: DataFrame, tokenizer: str, longest: int) -> DataFrame:
     A null text counts as empty. Rows that share a doc_id are packed one by one.
     """
     def cut(batches):
-        from tokenizers import Tokenizer
-
-        encode = lambda words: model.encode_batch(words, add_special_tokens=False)
-        model, known = Tokenizer.from_file(tokenizer), {}
-        for batch in slices(batches, limit=2 << 20):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
+        model = Tokenizer.from_file(tokenizer)
+        known = WordTokens(lambda words: model.encode_batch_fast(words, add_special_tokens=False))
+        for batch in slices(batches):
             rows = [(doc, n, start, len(part), zlib.crc32(part.astype("<u4").tobytes()))
-                    for doc, ids in zip(batch.column("doc_id").to_pylist(), token_ids(texts_of(batch), encode, known))
+                    for doc, ids in zip(batch.column("doc_id").to_pylist(), token_ids(texts_of(batch), known))
                     for n, start in enumerate(range(0, len(ids), longest)) for part in [ids[start : start + longest]]]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))],
                                              ["doc_id", "piece", "start", "length", "ids_crc32"])
@@ -93,7 +117,7 @@ def best_configuration(values: np.ndarray, sizes: np.ndarray, capacity: int) ->
     return used
 
 
-def plan_sequences(histogram: dict[int, int], capacity: int, configurations: int = 250, eagerness: float = 0.003) -> np.ndarray:
+def plan_sequences(histogram: dict[int, int], capacity: int, configurations: int = 120, eagerness: float = 0.003) -> np.ndarray:
     """Places for all pieces: rows of (length, first rank, pieces in a sequence, first sequence, offset).
 
     The pieces of a length, ranked from 0, take the places of their length in order. At most
