@@ -26,7 +26,6 @@ from triset.session import new_work_dir
 #: words with an identity of their own in the model; all others share one class, evenly
 VOCABULARY = (1 << 18) - 1
 _ID_BITS = np.uint64(18)
-SLICE_BYTES = 8 << 20
 #: cells for each mixture weight's estimates, on a logarithmic scale
 _CELLS = 64
 
@@ -61,7 +60,7 @@ def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def count_words(docs: DataFrame, folder: str) -> DataFrame:
     """word (hash) and n over all training texts, stored under ``folder``."""
     def counted(batches):
-        for batch in slices(batches, limit=SLICE_BYTES):
+        for batch in slices(batches):
             codes, counts, words = _tokens(batch)
             n = np.bincount(codes[np.repeat(~held_out(batch.column("doc_id").to_pylist()), counts)], minlength=len(words))
             yield pa.RecordBatch.from_arrays([pa.array(words[n > 0].view(np.int64)), pa.array(n[n > 0])], ["word", "n"])
@@ -109,7 +108,7 @@ def count_pairs(docs: DataFrame, words: Words, folder: str) -> DataFrame:
     buckets = np.uint64(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def packed(batches):
-        for number, batch in enumerate(slices(batches, limit=SLICE_BYTES)):
+        for number, batch in enumerate(slices(batches)):
             name = (TaskContext.get().partitionId() << 32) + number
             codes, counts, hashed = _tokens(batch)
             ids, text = words.ids(hashed)[codes], np.repeat(np.arange(len(counts)), counts)
@@ -180,11 +179,15 @@ def learn_weights(pairs: DataFrame, words: Words, rounds: int = 60) -> np.ndarra
     level = lambda p: np.where(p > 0, np.clip(1 + 1.5 * np.log2(np.maximum(p, 1e-300) / even) + 24, 1, _CELLS - 1), 0).astype(np.int64)
 
     def summed(batches):
+        sums = np.zeros((3, 64 * _CELLS**2))  # of one task; only cells in use are sent
         for batch in batches:
             for cell in batch.column("cell").to_pylist():
                 _, _, bucket, pair, word = _estimates(cell, words, True)
                 known, at = np.unique((bucket * _CELLS + level(pair)) * _CELLS + level(word), return_inverse=True)
-                yield pa.RecordBatch.from_arrays([pa.array(known), *(pa.array(np.bincount(at, x, len(known)).astype(float)) for x in (None, pair, word))], ["at", "n", "pair", "word"])
+                for total, values in zip(sums, (None, pair, word)):
+                    total[known] += np.bincount(at, values, len(known))
+        used = np.flatnonzero(sums[0])
+        yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(x[used]) for x in sums)], ["at", "n", "pair", "word"])
 
     cells = pairs.where("kind = 'pairs'").select("cell").mapInArrow(summed, "at long, n double, pair double, word double").groupBy("at").agg(*(F.sum(c).alias(c) for c in ("n", "pair", "word"))).toArrow()
     at, n, pair, word = (cells[c].to_numpy() for c in ("at", "n", "pair", "word"))
