@@ -14,6 +14,7 @@ import os
 import re
 import zlib
 from collections import defaultdict
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ SEQUENCE_TOKENS = 4096
 #: added after the last token of each document
 END_ID = 1
 #: words whose token ids a task remembers, twice
-REMEMBERED_WORDS = 150_000
+REMEMBERED_WORDS = 500_000
 #: letters and digits before other ASCII symbols; the tokenizer always parts them there
 _HEAD = re.compile(r"[^\W_]+(?=[!-/:-@\[-`{-~])")
 
@@ -63,6 +64,14 @@ class WordTokens:
         return {w: recent(w) or older(w) for w in words}
 
 
+@lru_cache(maxsize=1)
+def word_tokens(tokenizer: str) -> WordTokens:
+    """One for each Python worker, which keeps what it has remembered for its next task."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
+    model = Tokenizer.from_file(tokenizer)
+    return WordTokens(lambda words: model.encode_batch_fast(words, add_special_tokens=False))
+
+
 def token_ids(texts: list[bytes], known: WordTokens) -> list[np.ndarray]:
     """The token ids of each text and then END_ID.
 
@@ -82,9 +91,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, longest: int) -> DataFrame:
     A null text counts as empty. Rows that share a doc_id are packed one by one.
     """
     def cut(batches):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
-        model = Tokenizer.from_file(tokenizer)
-        known = WordTokens(lambda words: model.encode_batch_fast(words, add_special_tokens=False))
+        known = word_tokens(tokenizer)
         for batch in slices(batches):
             rows = [(doc, n, start, len(part), zlib.crc32(part.astype("<u4").tobytes()))
                     for doc, ids in zip(batch.column("doc_id").to_pylist(), token_ids(texts_of(batch), known))
