@@ -15,11 +15,11 @@ def blobs(seed=3):
     return [(i, [float(v) for v in p]) for i, p in enumerate(pts)]
 
 
-@pytest.mark.parametrize("rows_per_partition", [1_000_000, 7])
-def test_each_point_nearest_its_own_mean(spark, rows_per_partition):
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_each_point_nearest_its_own_mean(spark, partitions):
     rows = blobs()
     df = spark.createDataFrame(rows, "point_id bigint, x array<double>")
-    opts = KMeansOptions(starts=3, max_iter=200, tol=1e-9, rows_per_partition=rows_per_partition)
+    opts = KMeansOptions(starts=3, max_iter=200, tol=1e-9, partitions=partitions)
     got = {r["point_id"]: r["label"] for r in kmeans_label(df, 5, 11, opts).collect()}
     assert sorted(got) == [i for i, _ in rows]
     x = np.array([p for _, p in rows])

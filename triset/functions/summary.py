@@ -2,7 +2,7 @@
 
 Centre and spread are derived, never stored: centre = s / n and
 sd = sqrt(max(q / n - centre^2, 0)) (population spread; a slightly negative
-variance from rounding counts as 0).
+variance from rounding counts as 0). With n = 0 both hold nulls.
 """
 
 from __future__ import annotations
@@ -17,19 +17,19 @@ def _c(c: Column | str) -> Column:
 
 def centre(s: Column | str = "s", n: Column | str = "n") -> Column:
     n = _c(n)
-    return F.transform(_c(s), lambda v: v / n)
+    return F.transform(_c(s), lambda v: F.try_divide(v, n))
 
 
 def variance(s: Column | str = "s", q: Column | str = "q", n: Column | str = "n") -> Column:
     """Raw per-dimension variance q/n - (s/n)^2 (may be slightly negative from rounding)."""
     n = _c(n)
-    return F.zip_with(_c(s), _c(q), lambda a, b: b / n - (a / n) * (a / n))
+    return F.zip_with(_c(s), _c(q), lambda a, b: F.try_divide(b, n) - F.try_divide(a, n) * F.try_divide(a, n))
 
 
 def spread(s: Column | str = "s", q: Column | str = "q", n: Column | str = "n") -> Column:
     n = _c(n)
     return F.zip_with(
-        _c(s), _c(q), lambda a, b: F.sqrt(F.greatest(b / n - (a / n) * (a / n), F.lit(0.0)))
+        _c(s), _c(q), lambda a, b: F.when(n != 0, F.sqrt(F.greatest(F.try_divide(b, n) - F.try_divide(a, n) * F.try_divide(a, n), F.lit(0.0))))
     )
 
 

@@ -169,6 +169,15 @@ def _load_latest(spark: SparkSession, work_dir: str, before: int | None = None
     return state, meta["history"] + [folder], meta["round"]
 
 
+def _completed_split(spark: SparkSession, work_dir: str) -> str | None:
+    """The folder of the split record, which is written once the points are complete."""
+    if not _exists(spark, work_dir):
+        return None
+    fs, p = _hadoop_fs(spark, work_dir)
+    folders = sorted(st.getPath().toString() for st in fs.listStatus(p) if st.getPath().getName().startswith("split-"))
+    return next((f for f in folders if _exists(spark, f"{f}/_SUCCESS")), None)
+
+
 def _add_summaries(state: ClusterState, df: DataFrame, d: int) -> int:
     """Collect a small per-cluster aggregate (set_kind, cluster_key, n, s, q) into the state.
 
@@ -176,7 +185,7 @@ def _add_summaries(state: ClusterState, df: DataFrame, d: int) -> int:
     held-back count without counting points again.
     """
     added = 0
-    for r in df.limit(MAX_CLUSTERS + 1).collect():
+    for r in df.collect():  # one row per cluster
         state.add(r["set_kind"], r["cluster_key"], r["n"], r["s"], r["q"])
         added += int(r["n"])
     return added
@@ -228,7 +237,6 @@ def _regroup(spark, state: ClusterState, rs: DataFrame, r_count: int, settings:
         grouped_points = _add_summaries(state, new, d)
         state.next_cs_key += len(state.clusters) - before
         grouped.where(F.col("set_kind") == "RS").select("point_id", "x").write.parquet(f"{folder}/rs")
-        grouped.unpersist()
         state.rs_points = r_count - grouped_points
     else:
         rs.select("point_id", "x").write.parquet(f"{folder}/rs")
@@ -239,7 +247,7 @@ def _regroup(spark, state: ClusterState, rs: DataFrame, r_count: int, settings:
 def cluster_points(points: DataFrame, settings: RunSettings, work_dir: str, d: int = FEATURES,
                    start: list[dict] | None = None, issued_cs_key: int | None = None,
                    main_options: KMeansOptions = KMeansOptions(starts=4),
-                   screen_options: KMeansOptions = KMeansOptions(starts=1, max_iter=20),
+                   screen_options: KMeansOptions = KMeansOptions(starts=1),
                    retained_options: KMeansOptions = KMeansOptions(starts=2)) -> ClusteringResult:
     """Run (or resume) the batch clustering of ``points`` (point_id, x) with the run's settings.
 
@@ -249,18 +257,21 @@ def cluster_points(points: DataFrame, settings: RunSettings, work_dir: str, d: i
     """
     settings.check()
     spark = points.sparkSession
-    pts_dir = f"{work_dir}/points"
-    if not _exists(spark, f"{pts_dir}/_SUCCESS"):
+    split_dir = _completed_split(spark, work_dir)
+    if split_dir is None:
+        # an attempt that stops early leaves its own folders behind, which no later one reads
+        attempt = uuid.uuid4().hex[:8]
+        pts_dir, split_dir = f"{work_dir}/points-{attempt}", f"{work_dir}/split-{attempt}"
         base = points.select("point_id", "x").persist(StorageLevel.MEMORY_AND_DISK)
         split = plan_rounds(base, settings.rounds, settings.batch_frac, settings.salt)
         base.withColumn("round", split.round_column()).write.partitionBy("round").parquet(pts_dir)
-        _write_small(spark, [(json.dumps({"n": split.n, "size": split.size, "boundaries": split.boundaries}),)],
-                     "meta string", f"{work_dir}/split")
+        _write_small(spark, [(json.dumps({"n": split.n, "size": split.size, "boundaries": split.boundaries, "points": pts_dir}),)],
+                     "meta string", split_dir)
         base.unpersist()
-    meta = json.loads(spark.read.parquet(f"{work_dir}/split").first()["meta"])
+    meta = json.loads(spark.read.parquet(split_dir).first()["meta"])
     split = RoundSplit(meta["n"], meta["size"], settings.rounds, settings.salt,
                        tuple(tuple(b) for b in meta["boundaries"]))
-    table = spark.read.parquet(pts_dir)
+    table = spark.read.parquet(meta["points"])
 
     loaded = _load_latest(spark, work_dir)
     first_round = 2 if start is not None else 1
@@ -303,8 +314,6 @@ def cluster_points(points: DataFrame, settings: RunSettings, work_dir: str, d: i
                                  ["set_kind", "cluster_key"], d), d)
             new_rs = screened.where(F.col("held_back")).select("point_id", "x")
             rs_all, r_count = new_rs, n_batch - n_kept
-            screened.unpersist()
-            labels.unpersist()
         else:
             frozen = state.cluster_set(d)
             route(batch, frozen, d, keep=["x"]).write.parquet(f"{folder}/routed")

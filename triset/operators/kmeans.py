@@ -9,7 +9,7 @@ cluster's smallest point_id so that they do not depend on the start.
 
 from __future__ import annotations
 
-import math
+import warnings
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -19,17 +19,20 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from triset.session import checkpoint_root
+
 
 @dataclass(frozen=True)
 class KMeansOptions:
     starts: int = 5
-    max_iter: int = 50
+    # fits stop on the tolerance; reaching this many iterations is reported
+    max_iter: int = 1000
     tol: float = 1e-6
     init_steps: int = 2
-    # points per partition of the fitted input (about 100 MB of 10-dimensional vectors):
-    # every iteration runs two stages over these partitions, so their number follows
-    # the batch size rather than a fixed shuffle setting
-    rows_per_partition: int = 1_000_000
+    # partitions of the fitted input; by default as many as the session's shuffle partitions
+    partitions: int | None = None
+    # starts that run at the same time, each with its own cached vectors
+    parallel_starts: int = 4
 
 
 def _renumber(labelled: DataFrame, raw: str, keep: list[str]) -> DataFrame:
@@ -46,8 +49,7 @@ def kmeans_label(points: DataFrame, k: int, seed: int, options: KMeansOptions =
     The input is laid out by point_id and persisted first, so a fit depends only on
     the points and the seed, not on how the input arrived. That copy is kept on disk:
     each fit caches its own vectors for the iterations, so a memory copy of the
-    input would hold the batch twice. The result is persisted; the caller
-    unpersists it when done.
+    input would hold the batch twice. The labels are computed once, into the checkpoint folder.
     """
     keep = keep or []
     if k < 1:
@@ -57,35 +59,34 @@ def kmeans_label(points: DataFrame, k: int, seed: int, options: KMeansOptions =
         return points.select("point_id", *keep, F.lit(0).alias("label")).limit(0)
     data = (
         points.select("point_id", *keep, array_to_vector(F.col(x)).alias("features"))
-        .repartition(max(1, math.ceil(n / options.rows_per_partition)), "point_id")
+        .repartition(options.partitions or int(points.sparkSession.conf.get("spark.sql.shuffle.partitions")), "point_id")
         .sortWithinPartitions("point_id")
         .persist(StorageLevel.DISK_ONLY)
     )
     try:
         k_eff = min(k, n)
         if k_eff > 1:
-            best = _best_fit(data, k_eff, seed, options, n=n)
-            if best is None:
+            best, full = _best_fit(data, k_eff, seed, options)
+            if not full:
                 distinct = data.select("features").distinct().limit(k_eff).count()
-                k_eff = distinct
-                if k_eff > 1:
-                    best = _best_fit(data, k_eff, seed, options, require_full=False, n=n)
+                if distinct < k_eff:
+                    k_eff = distinct
+                    seed -= options.starts  # the same seeds serve the smaller k
+                for _ in range(3):
+                    if full or k_eff <= 1:
+                        break
+                    seed += options.starts
+                    best, full = _best_fit(data, k_eff, seed, options)
         if k_eff <= 1:
             labelled = data.select("point_id", *keep, F.lit(0).alias("label"))
         else:
             labelled = _renumber(best.transform(data).select("point_id", *keep, "prediction"), "prediction", keep)
-        return _materialise(labelled)
+        checkpoint_root(points.sparkSession)
+        return labelled.checkpoint()
     finally:
         data.unpersist()
 
 
-def _materialise(df: DataFrame) -> DataFrame:
-    """Compute the labels once and keep them (the fitted input is released afterwards)."""
-    out = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out.count()
-    return out
-
-
 def _fit_start(data: DataFrame, k: int, seed: int, options: KMeansOptions):
     """One seeded start: (model, within-cluster sum of squares, every cluster non-empty)."""
     km = KMeans(k=k, seed=seed, maxIter=options.max_iter, tol=options.tol,
@@ -93,35 +94,21 @@ def _fit_start(data: DataFrame, k: int, seed: int, options: KMeansOptions):
     # a projection of the cached input: ML then keeps its own deserialised vectors for the iterations
     model = km.fit(data.select("features"))
     summary = model.summary
+    if summary.numIter >= options.max_iter:
+        warnings.warn(f"k-means with k={k} and seed {seed} stopped at {options.max_iter} iterations before it converged")
     return model, summary.trainingCost, sum(1 for c in summary.clusterSizes if c > 0) == k
 
 
-def _best_fit(data: DataFrame, k: int, seed: int, options: KMeansOptions, require_full: bool = True,
-              n: int | None = None):
-    """The lowest-cost start among ``options.starts`` seeds (seed, seed + 1, ...).
+def _best_fit(data: DataFrame, k: int, seed: int, options: KMeansOptions):
+    """The lowest-cost start among ``options.starts`` seeds (seed, seed + 1, ...), and whether it uses every cluster.
 
-    A batch that fits in one partition (at most ``rows_per_partition`` points) is small,
-    so its starts run as concurrent Spark jobs from a thread pool, each caching its own
-    copy of the vectors. Larger batches run their starts one after another, each over
-    the whole cluster, so the batch is never cached once per start. The winner is
-    chosen in start order either way, so it does not depend on timing.
+    Starts that use every cluster come first. The winner is chosen in start order, so it
+    doesn't depend on which of the concurrent fits ends first.
     """
-    starts = max(1, options.starts)
-    seeds = [seed + i for i in range(starts)]
-    if starts > 1 and n is not None and n <= options.rows_per_partition:
-        with ThreadPoolExecutor(max_workers=starts) as pool:
-            fits = list(pool.map(lambda s: _fit_start(data, k, s, options), seeds))
-    else:
-        fits = [_fit_start(data, k, s, options) for s in seeds]
-    best, best_cost, fallback, fallback_cost = None, None, None, None
-    for model, cost, full in fits:
-        if full and (best_cost is None or cost < best_cost):
-            best, best_cost = model, cost
-        if fallback_cost is None or cost < fallback_cost:
-            fallback, fallback_cost = model, cost
-    if best is None and not require_full:
-        return fallback
-    return best
+    with ThreadPoolExecutor(max_workers=options.parallel_starts) as pool:
+        fits = list(pool.map(lambda s: _fit_start(data, k, s, options), range(seed, seed + max(1, options.starts))))
+    model, _, full = min(fits, key=lambda fit: (not fit[2], fit[1]))
+    return model, full
 
 
 def screen_k(k: int, screen_factor: int, batch: int) -> int:
@@ -130,7 +117,7 @@ def screen_k(k: int, screen_factor: int, batch: int) -> int:
 
 
 def screen_outliers(batch: DataFrame, k: int, screen_factor: int, seed: int,
-                    options: KMeansOptions = KMeansOptions(starts=1, max_iter=20), n: int | None = None,
+                    options: KMeansOptions = KMeansOptions(starts=1), n: int | None = None,
                     keep: list[str] | None = None) -> DataFrame:
     """point_id (+ keep), held_back: over-cluster the batch; points alone in their cluster are held back."""
     keep = keep or []

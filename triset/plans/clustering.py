@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,20 +15,19 @@ from triset.operators.kmeans import screen_outliers as _screen
 from triset.operators.reports import round_lines, write_labels, write_lines
 from triset.operators.rounds import plan_rounds
 from triset.operators.summaries import summarise
-from triset.session import new_work_dir
+from triset.session import checkpoint_root, new_work_dir
 from triset.sources import table
 from triset.sources.models import collect_summaries, current_model_rows, validate_model_state
 from triset.sources.observations import usable_points
 from triset.sources.point_files import typed_points
 from triset.sources.runs import RunSettings, run_settings
 
-_RUNS: dict[tuple, ClusteringResult] = {}
-
 
 def _first_round(spark: SparkSession, tables: str, run_id: int = 1, d: int = FEATURES):
     settings = run_settings(table(spark, tables, "run_config"), run_id)
     settings.check()
-    pts = usable_points(table(spark, tables, "observations"), d).select("point_id", "x").persist()
+    checkpoint_root(spark)
+    pts = usable_points(table(spark, tables, "observations"), d).select("point_id", "x").checkpoint()
     split = plan_rounds(pts, settings.rounds, settings.batch_frac, settings.salt)
     batch = pts.where(split.round_column() == 1)
     return settings, batch, split.round_counts()[0]
@@ -64,28 +65,30 @@ def compress_retained(spark: SparkSession, tables: str, run_id: int = 1) -> Data
 
 
 def write_outputs(result: ClusteringResult) -> None:
-    """The run's files: result file by point_id, round report text, final summaries."""
-    write_labels(result.labels, f"{result.work_dir}/output/labels")
-    write_lines(round_lines(result.report), f"{result.work_dir}/output/rounds")
-    result.summaries.write.parquet(f"{result.work_dir}/output/summaries")
-
-
-def run_clustering(spark: SparkSession, tables: str, run_id: int = 1, d: int = FEATURES) -> ClusteringResult:
-    """Cluster all usable observation points with one run's settings (memoised per session and input)."""
-    key = (spark.sparkContext.applicationId, tables, run_id)
-    if key not in _RUNS:
-        settings = run_settings(table(spark, tables, "run_config"), run_id)
-        settings.check()
-        pts = usable_points(table(spark, tables, "observations"), d).select("point_id", "x")
-        result = cluster_points(pts, settings, new_work_dir(spark, f"cluster-run{run_id}"), d)
-        write_outputs(result)
-        _RUNS[key] = result
-    return _RUNS[key]
-
-
-def cluster_observations(spark: SparkSession, tables: str, run_id: int = 1) -> DataFrame:
-    """point_id, cluster of every usable point after a full run: main key 0..k-1, or -1."""
-    return run_clustering(spark, tables, run_id).labels
+    """The run's files, in a new folder ``output-...``: result file by point_id, round report text, final summaries."""
+    folder = f"{result.work_dir}/output-{uuid.uuid4().hex[:8]}"
+    write_labels(result.labels, f"{folder}/labels")
+    write_lines(round_lines(result.report), f"{folder}/rounds")
+    result.summaries.write.parquet(f"{folder}/summaries")
+
+
+def run_clustering(spark: SparkSession, tables: str, run_id: int = 1, d: int = FEATURES,
+                   work_dir: str | None = None) -> ClusteringResult:
+    """Cluster all usable observation points with one run's settings, in ``work_dir`` or a new folder."""
+    settings = run_settings(table(spark, tables, "run_config"), run_id)
+    settings.check()
+    pts = usable_points(table(spark, tables, "observations"), d).select("point_id", "x")
+    result = cluster_points(pts, settings, work_dir or new_work_dir(spark, f"cluster-run{run_id}"), d)
+    write_outputs(result)
+    return result
+
+
+def cluster_observations(spark: SparkSession, tables: str, run_id: int = 1, work_dir: str | None = None) -> DataFrame:
+    """point_id, cluster of every usable point after a full run: main key 0..k-1, or -1.
+
+    With the ``work_dir`` of a run that was stopped, it goes on after its last completed round.
+    """
+    return run_clustering(spark, tables, run_id, work_dir=work_dir).labels
 
 
 def cluster_round_report(spark: SparkSession, tables: str, run_id: int = 1) -> DataFrame:

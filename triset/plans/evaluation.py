@@ -16,23 +16,26 @@ from triset.sources.observations import current_labels, usable_points
 from triset.sources.runs import distinct_assignments
 
 
-def overlap(spark: SparkSession, tables: str) -> DataFrame:
+def overlap(spark: SparkSession, tables: str, run_id: int | None = None) -> DataFrame:
     """run_id, true_cluster, set_kind, cluster_key, points (the small table every score derives from).
 
     Computed once and checkpointed to the session's checkpoint folder: sizes, matches
     and the outlier row each read it, and without the cut each branch could plan (and
-    run) the join of all assignments with all labels again.
+    run) the join of all assignments with all labels again. A run without labelled points
+    has a single row, of 0 points and no class. With ``run_id`` only that run is read.
     """
     checkpoint_root(spark)
-    pop = ev.labelled_assignments(
-        table(spark, tables, "run_assignments"), current_labels(table(spark, tables, "observations"))
-    )
-    return ev.overlap_counts(pop).checkpoint()
+    assignments = table(spark, tables, "run_assignments")
+    if run_id is not None:
+        assignments = assignments.where(F.col("run_id") == run_id)
+    counts = ev.overlap_counts(ev.labelled_assignments(assignments, current_labels(table(spark, tables, "observations")))).checkpoint()
+    unlabelled = assignments.select("run_id").distinct().join(counts, "run_id", "left_anti")
+    return counts.unionByName(unlabelled.withColumn("points", F.lit(0).cast("bigint")), allowMissingColumns=True)
 
 
 def truth_predicted_overlap(spark: SparkSession, tables: str) -> DataFrame:
     """Known class by predicted cluster: shared points per run."""
-    return overlap(spark, tables).select(
+    return overlap(spark, tables).where("points > 0").select(
         "run_id", "true_cluster", "set_kind", "cluster_key", F.col("points").cast("bigint").alias("points")
     )
 
@@ -98,7 +101,7 @@ SELECT run_id, true_size, pred_size, tp, fp, fn, tn, accuracy, precision, recall
 
 def evaluate_run(spark: SparkSession, tables: str, run_id: int = 1) -> DataFrame:
     """Metric rows of one run: each matched class with counts and scores, plus the outlier row."""
-    rows = ev.metric_rows(overlap(spark, tables).where(F.col("run_id") == run_id))
+    rows = ev.metric_rows(overlap(spark, tables, run_id))
     return rows.drop("run_id")
 
 

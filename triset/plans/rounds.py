@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triset.operators.rounds import plan_rounds, plan_splits, round_key
 from triset.plans.common_sql import USABLE_POINTS_SQL
+from triset.session import checkpoint_root
 from triset.sources import table
 from triset.sources.observations import usable_points
 from triset.sources.runs import run_settings, valid_runs
@@ -39,7 +39,8 @@ def assign_rounds(spark: SparkSession, tables: str, run_id: int = 1) -> DataFram
     """point_id, round of every usable point in the run's exact-size random split."""
     settings = run_settings(table(spark, tables, "run_config"), run_id)
     settings.check()
-    pts = points(spark, tables).select("point_id").persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_root(spark)
+    pts = points(spark, tables).select("point_id").checkpoint()
     split = plan_rounds(pts, settings.rounds, settings.batch_frac, settings.salt)
     return pts.select("point_id", split.round_column().alias("round"))
 
@@ -60,7 +61,8 @@ def round_sizes(spark: SparkSession, tables: str) -> DataFrame:
     runs = valid_runs(table(spark, tables, "run_config"), table(spark, tables, "model_clusters"))
     if not runs:
         return spark.createDataFrame([], "run_id int, round int, points bigint")
-    pts = points(spark, tables).select("point_id").persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_root(spark)
+    pts = points(spark, tables).select("point_id").checkpoint()
     n = pts.count()
     splits = plan_splits(pts, [(s.rounds, s.batch_frac, s.salt) for s in runs], n)
     # one hash column per distinct salt, shared by the runs that use it

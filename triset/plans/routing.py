@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +12,7 @@ from triset.operators.rounds import plan_rounds
 from triset.operators.summaries import absorb, summarise
 from triset.plans.common_sql import CURRENT_MODEL_SQL, MODEL1_DISTANCES_SQL, RUN1_ROUNDS_SQL
 from triset.plans.ingest import LINE_FIELDS_SQL
+from triset.session import checkpoint_root
 from triset.sources import table
 from triset.sources.models import current_model_rows, model_clusters
 from triset.sources.observations import usable_points
@@ -109,10 +109,11 @@ def approx_distance_quantiles(spark: SparkSession, tables: str, model_id: int =
 
 
 def _run_round(spark: SparkSession, tables: str, run_id: int, d: int = FEATURES):
-    """Usable points (persisted) and the run's split."""
+    """Usable points (stored once) and the run's split."""
     settings = run_settings(table(spark, tables, "run_config"), run_id)
     settings.check()
-    pts = _points(spark, tables, d).persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_root(spark)
+    pts = _points(spark, tables, d).checkpoint()
     split = plan_rounds(pts, settings.rounds, settings.batch_frac, settings.salt)
     return pts, split
 

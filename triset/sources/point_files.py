@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from triset import FEATURES
+from triset.session import checkpoint_root
 
 # Plain decimal integers and decimal numbers (ASCII sign, digits, optional point, optional exponent).
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
@@ -23,7 +24,7 @@ _INF = float("inf")
 
 def _fields(line: F.Column) -> F.Column:
     body = F.regexp_replace(line, "\r$", "")
-    return F.transform(F.split(body, ",", -1), lambda f: F.trim(f))
+    return F.transform(F.split(body, ",", -1), lambda f: F.regexp_replace(f, r"^\s+|\s+$", ""))
 
 
 def classify_lines(lines: DataFrame, d: int = FEATURES) -> DataFrame:
@@ -35,7 +36,7 @@ def classify_lines(lines: DataFrame, d: int = FEATURES) -> DataFrame:
     f = _fields(F.col("line"))
     nf = F.size(f)
     first = F.get(f, 0)
-    skip = (F.trim(body) == F.lit("")) | F.trim(body).startswith("#") | (first == F.lit("id"))
+    skip = body.rlike(r"^\s*$") | body.startswith("#") | (first == F.lit("id"))
     values = F.slice(f, 3, d)
     xs = F.transform(values, lambda v: v.try_cast("double"))
     good_values = F.forall(
@@ -106,9 +107,10 @@ def read_point_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     Files are split across tasks by byte range. Each split's lines are numbered
     inside the split (``monotonically_increasing_id`` counts rows of a task in
     read order); a small table with one row per split then gives every split the
-    number of lines before it in its file. The scan is persisted so that the ids
+    number of lines before it in its file. The scan is checkpointed so that the ids
     stay fixed while the offsets are computed. Lines end at '\n' or '\r\n'.
     """
+    checkpoint_root(spark)
     raw = (
         spark.read.text(paths)
         .select(
@@ -117,7 +119,7 @@ def read_point_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
             F.col("_metadata.file_block_start").alias("_block"),
             F.monotonically_increasing_id().alias("_row"),
         )
-        .persist()
+        .checkpoint()
     )
     blocks = raw.groupBy("file_name", "_block").agg(
         F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_lines")
