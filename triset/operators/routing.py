@@ -6,10 +6,9 @@ no shuffle, and the result cannot depend on row order.
 
 Scoring methods: ``udf`` (default) scores Arrow batches with numpy; ``expr``
 inlines the clusters as unrolled column expressions; ``array`` scores one literal
-candidate array with higher-order functions. All three give equal answers. On
-574k points x 14 clusters x 10 dimensions (local[8], warm) they took 0.87 s,
-4.95 s and 6.37 s: the unrolled expression grows into a generated method too
-large for the JIT, so the vectorised batch form is the default.
+candidate array with higher-order functions. All three give equal answers. The
+unrolled expression grows into a generated method too large for the JIT, so the
+vectorised batch form is the default.
 """
 
 from __future__ import annotations
