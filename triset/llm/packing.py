@@ -22,46 +22,64 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from triset.llm.batches import coded_words, ragged, slices, texts_of
+from triset.llm.batches import ragged, slices, texts_of
 from triset.llm.positions import with_start
 from triset.session import checkpoint_root
 
 SEQUENCE_TOKENS = 4096
 #: added after the last token of each document
 END_ID = 1
-#: words whose token ids a task remembers, twice
-REMEMBERED_WORDS = 200_000
+#: a worker forgets the words it has met once there are more than this
+REMEMBERED_WORDS = 400_000
 #: letters and digits before other ASCII symbols; the tokenizer always parts them there
 _HEAD = re.compile(r"[^\W_]+(?=[!-/:-@\[-`{-~])")
 
 
-class WordTokens:
-    """Token ids of words, as bytes. Those met lately are remembered, so frequent words are encoded once."""
+class WordTokens(dict):
+    """Numbers words, and holds the token ids of each numbered word. Words met before are not encoded again.
+
+    ``encode`` takes a list of words and returns their encodings.
+    """
 
     def __init__(self, encode):
-        self.encode, self.recent, self.older = encode, {}, {}
-
-    def of(self, words: list[bytes]) -> list[bytes]:
-        known = self._remembered([w.decode() for w in words])
-        parts = {}
-        for word in (w for w, ids in known.items() if ids is None):
-            head = _HEAD.match(word)
-            parts[word] = (word[: head.end()], word[head.end() :]) if head else (word,)
-        ids = self._remembered([p for part in parts.values() for p in part])
-        fresh = [p for p, cell in ids.items() if cell is None]
-        for start in range(0, len(fresh), 2000):
-            some = fresh[start : start + 2000]
-            ids.update((p, np.array(e.ids, np.uint32).tobytes()) for p, e in zip(some, self.encode(some)))
-        known.update((word, b"".join([ids[p] for p in part])) for word, part in parts.items())
-        if len(self.recent) + len(known) > REMEMBERED_WORDS:
-            self.older, self.recent = self.recent, {}
-        self.recent.update(ids)
-        self.recent.update(known)
-        return list(known.values())
-
-    def _remembered(self, words: list[str]) -> dict[str, bytes | None]:
-        recent, older = self.recent.get, self.older.get
-        return {w: recent(w) or older(w) for w in words}
+        self.encode = encode
+        self.forget()
+
+    def forget(self) -> None:
+        self.clear()
+        self.fresh: list[bytes] = []  # numbered, but not encoded yet
+        self.ids = np.empty(0, np.uint32)
+        self.starts = self.lengths = np.empty(0, np.int64)
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        self.fresh.append(word)
+        return number
+
+    def learn(self) -> None:
+        """Encode the fresh words. A word that the tokenizer parts in any case takes its ids from its two parts."""
+        plain, numbers, parted, parts = [], [], [], []
+        for number, word in enumerate(self.fresh, len(self.starts)):  # parts may add to the list
+            text = word.decode()
+            if head := _HEAD.match(text):
+                parted.append(number)
+                parts += [self[head.group().encode()], self[text[head.end() :].encode()]]
+            else:
+                plain.append(text)
+                numbers.append(number)
+        found = [np.array(e.ids, np.uint32) for at in range(0, len(plain), 2000) for e in self.encode(plain[at : at + 2000])]
+        self._store(numbers, np.array([len(f) for f in found], np.int64), found)
+        if parts:
+            lengths = self.lengths[parts]
+            self._store(parted, lengths.reshape(-1, 2).sum(1), [self.ids[ragged(self.starts[parts], lengths)]])
+        self.fresh = []
+
+    def _store(self, numbers: list[int], lengths: np.ndarray, ids: list[np.ndarray]) -> None:
+        more = len(self) - len(self.starts)
+        self.starts, self.lengths = (np.concatenate([a, np.zeros(more, np.int64)]) for a in (self.starts, self.lengths))
+        self.starts[numbers] = len(self.ids) + np.cumsum(lengths) - lengths
+        self.lengths[numbers] = lengths
+        self.ids = np.concatenate([self.ids, *ids])
 
 
 @lru_cache(maxsize=1)
@@ -77,12 +95,13 @@ def token_ids(texts: list[bytes], known: WordTokens) -> list[np.ndarray]:
 
     The tokenizer drops white space and never joins what it separates, so each distinct word is encoded by itself.
     """
-    codes, counts, words = coded_words(texts)
-    cells = known.of(words)
-    lengths = np.array([len(c) // 4 for c in cells], np.int64)
-    flat, starts = np.frombuffer(b"".join(cells), np.uint32), np.cumsum(lengths) - lengths
+    if len(known) > REMEMBERED_WORDS:
+        known.forget()
+    number = known.__getitem__
+    codes = [np.fromiter(map(number, words), np.int64, len(words)) for words in map(bytes.split, texts)]
+    known.learn()
     end = np.array([END_ID], np.uint32)
-    return [np.concatenate([flat[ragged(starts[c], lengths[c])], end]) for c in np.split(codes, np.cumsum(counts)[:-1])]
+    return [np.concatenate([known.ids[ragged(known.starts[c], known.lengths[c])], end]) for c in codes]
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, longest: int) -> DataFrame:
