@@ -58,25 +58,44 @@ class WordTokens(dict):
 
     def learn(self) -> None:
         """Encode the fresh words. A word that the tokenizer parts in any case takes its ids from its two parts."""
-        plain, numbers, parted, parts = [], [], [], []
+        words, parted, parts = [], [], []
         for number, word in enumerate(self.fresh, len(self.starts)):  # parts may add to the list
             text = word.decode()
             if head := _HEAD.match(text):
                 parted.append(number)
                 parts += [self[head.group().encode()], self[text[head.end() :].encode()]]
             else:
-                plain.append(text)
-                numbers.append(number)
-        found = [np.array(e.ids, np.uint32) for at in range(0, len(plain), 2000) for e in self.encode(plain[at : at + 2000])]
-        self._store(numbers, np.array([len(f) for f in found], np.int64), found)
+                words.append((not text.isalpha(), number, text))
+        words.sort()  # letters alone first
+        numbers, plain = [n for _, n, _ in words], [t for _, _, t in words]
+        more = np.zeros(len(self) - len(self.starts), np.int64)
+        self.starts, self.lengths = np.concatenate([self.starts, more]), np.concatenate([self.lengths, more])
+        for at in range(0, len(plain), 20_000):
+            self._store(numbers[at : at + 20_000], *self._encoded(plain[at : at + 20_000]))
         if parts:
             lengths = self.lengths[parts]
             self._store(parted, lengths.reshape(-1, 2).sum(1), [self.ids[ragged(self.starts[parts], lengths)]])
         self.fresh = []
 
+    def _encoded(self, words: list[str]) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The number of ids of each word, and all ids.
+
+        Words of letters alone go to the tokenizer some dozens at a time, which takes half as long as one by one.
+        """
+        groups = [words[at : at + 50] for at in range(0, len(words), 50)]
+        counts, ids = [], []
+        for group, found in zip(groups, self.encode([" ".join(g) for g in groups])):
+            lengths = np.bincount(found.word_ids) if found.ids else []
+            if len(lengths) == len(group) and all(map(str.isalpha, group)):
+                ids.append(np.array(found.ids, np.uint32))
+            else:
+                single = [np.array(e.ids, np.uint32) for e in self.encode(group)]
+                lengths = [len(s) for s in single]
+                ids += single
+            counts += list(lengths)
+        return np.array(counts, np.int64), ids
+
     def _store(self, numbers: list[int], lengths: np.ndarray, ids: list[np.ndarray]) -> None:
-        more = len(self) - len(self.starts)
-        self.starts, self.lengths = (np.concatenate([a, np.zeros(more, np.int64)]) for a in (self.starts, self.lengths))
         self.starts[numbers] = len(self.ids) + np.cumsum(lengths) - lengths
         self.lengths[numbers] = lengths
         self.ids = np.concatenate([self.ids, *ids])
@@ -87,7 +106,7 @@ def word_tokens(tokenizer: str) -> WordTokens:
     """One for each Python worker, which keeps what it has remembered for its next task."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
     model = Tokenizer.from_file(tokenizer)
-    return WordTokens(lambda words: model.encode_batch_fast(words, add_special_tokens=False))
+    return WordTokens(lambda words: model.encode_batch(words, add_special_tokens=False))
 
 
 def token_ids(texts: list[bytes], known: WordTokens) -> list[np.ndarray]:
