@@ -186,6 +186,15 @@ def write_labels(labels: DataFrame, path: str) -> None:
     labels_text(labels).orderBy("_part", "point_id").select("value").write.mode("errorifexists").text(path)
 
 
+def write_runs(lines: DataFrame, order: str, path: str) -> None:
+    """Write ``value`` as text, a folder ``run_id=N`` for each run, in the order of ``order`` (nulls first).
+
+    All runs are written by one job; the part files of a folder follow each other.
+    """
+    (lines.repartitionByRange("run_id", order).sortWithinPartitions("run_id", order)
+     .select("run_id", "value").write.partitionBy("run_id").text(path))
+
+
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write small text reports (one file) in line order."""
     lines.orderBy("line_no").select(F.col("text").alias("value")).coalesce(1).write.mode("errorifexists").text(path)

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triset import FEATURES
 from triset.operators import evaluation as ev
 from triset.operators.reports import agreement, stability
+from triset.operators.routing import route
 from triset.operators.summaries import summarise
+from triset.plans.clustering import cluster_observations
 from triset.plans.common_sql import LABELLED_ASSIGNMENTS_SQL, USABLE_POINTS_SQL
 from triset.session import checkpoint_root
 from triset.sources import table
+from triset.sources.models import model_clusters
 from triset.sources.observations import current_labels, usable_points
 from triset.sources.runs import distinct_assignments
 
@@ -28,7 +33,11 @@ def overlap(spark: SparkSession, tables: str, run_id: int | None = None) -> Data
     assignments = table(spark, tables, "run_assignments")
     if run_id is not None:
         assignments = assignments.where(F.col("run_id") == run_id)
-    counts = ev.overlap_counts(ev.labelled_assignments(assignments, current_labels(table(spark, tables, "observations")))).checkpoint()
+    return _overlap(assignments, current_labels(table(spark, tables, "observations")))
+
+
+def _overlap(assignments: DataFrame, labels: DataFrame) -> DataFrame:
+    counts = ev.overlap_counts(ev.labelled_assignments(assignments, labels)).checkpoint()
     unlabelled = assignments.select("run_id").distinct().join(counts, "run_id", "left_anti")
     return counts.unionByName(unlabelled.withColumn("points", F.lit(0).cast("bigint")), allowMissingColumns=True)
 
@@ -108,6 +117,40 @@ def evaluate_run(spark: SparkSession, tables: str, run_id: int = 1) -> DataFrame
 EVALUATE_RUN_SQL = f"WITH {SCORES_SQL}\nSELECT * EXCLUDE (run_id) FROM metrics WHERE run_id = 1"
 
 
+def cluster_and_score(spark: SparkSession, tables: str, run_id: int = 1, work_dir: str | None = None) -> DataFrame:
+    """Cluster all points anew with a run's settings and score that result: the columns of ``evaluate_run``.
+
+    The labels that were scored are among the files of the clustering run.
+    """
+    labels = cluster_observations(spark, tables, run_id, work_dir)
+    in_main = F.col("cluster") >= 0
+    fresh = labels.select(F.lit(run_id).alias("run_id"), "point_id", F.when(in_main, "DS").otherwise("RS").alias("set_kind"),
+                          F.when(in_main, F.col("cluster")).alias("cluster_key"))
+    return ev.metric_rows(_overlap(fresh, current_labels(table(spark, tables, "observations")))).drop("run_id")
+
+
+def score_saved_models(spark: SparkSession, tables: str, d: int = FEATURES) -> DataFrame:
+    """Every saved model's scores when it routes the labelled points: one row per model_id.
+
+    points, main_points (in main clusters), classes_matched, and the plain means of precision, recall,
+    f1 and accuracy over the metric rows. Shows which state to route new data with.
+    """
+    checkpoint_root(spark)
+    points = usable_points(table(spark, tables, "observations"), d).where(F.col("true_cluster").isNotNull()).checkpoint()
+    models = table(spark, tables, "model_clusters")
+    ids = [r.model_id for r in models.select("model_id").distinct().orderBy("model_id").collect()]
+    routed = [route(points, model_clusters(models, m, d), d, keep=["true_cluster"]).withColumn("run_id", F.lit(m)) for m in ids]
+    counts = ev.overlap_counts(reduce(DataFrame.unionByName, routed)).checkpoint()
+    none = spark.createDataFrame([(m, 0) for m in ids], "run_id int, points long")  # keeps models that no point reaches
+    overlap = counts.unionByName(none, allowMissingColumns=True)
+    totals = overlap.groupBy("run_id").agg(
+        F.sum("points").alias("points"), F.sum(F.when(F.col("set_kind") == "DS", F.col("points")).otherwise(0)).alias("main_points"))
+    means = ev.macro_scores(ev.metric_rows(overlap))
+    return totals.join(means, "run_id").select(
+        F.col("run_id").alias("model_id"), "points", "main_points", (F.col("rows") - 1).alias("classes_matched"),
+        "precision", "recall", "f1", "accuracy")
+
+
 def evaluate_macro_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Plain means of precision, recall, F1 and accuracy over each run's metric rows."""
     return ev.macro_scores(ev.metric_rows(overlap(spark, tables)))

@@ -42,9 +42,14 @@ SELECT point_id, true_cluster, x,
 FROM pts"""
 
 
-def quarantine_observations(spark: SparkSession, tables: str) -> DataFrame:
-    """Distinct deliveries whose features cannot be used, with the first reason."""
-    return _quarantine_obs(observations(spark, tables))
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def quarantine_observations(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct deliveries whose features cannot be used, with the first reason; written as a table to ``out_dir``."""
+    return _stored(_quarantine_obs(observations(spark, tables)), out_dir or new_work_dir(spark, "quarantine-observations"))
 
 
 QUARANTINE_OBSERVATIONS_SQL = """
@@ -93,9 +98,9 @@ valid AS (
 PARSE_POINT_LINES_SQL = f"WITH {LINE_FIELDS_SQL}\nSELECT * FROM valid"
 
 
-def quarantine_point_lines(spark: SparkSession, tables: str) -> DataFrame:
-    """Every rejected raw line with the first reason it fails."""
-    return _quarantine_lines(point_lines(spark, tables))
+def quarantine_point_lines(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """Every rejected raw line with the first reason it fails; written as a table to ``out_dir``."""
+    return _stored(_quarantine_lines(point_lines(spark, tables)), out_dir or new_work_dir(spark, "quarantine-lines"))
 
 
 QUARANTINE_POINT_LINES_SQL = f"WITH {LINE_FIELDS_SQL}\nSELECT file_name, line_no, line, reason FROM c WHERE NOT skip AND reason IS NOT NULL"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triset.operators import reports as rp
+from triset.session import checkpoint_root, new_work_dir
 from triset.sources import table
 from triset.sources.runs import distinct_assignments
 
@@ -14,22 +15,24 @@ def _assignments(spark: SparkSession, tables: str) -> DataFrame:
     return distinct_assignments(table(spark, tables, "run_assignments"))
 
 
-def final_labels(spark: SparkSession, tables: str) -> DataFrame:
-    """Final label per point of each run: main cluster key or -1."""
-    return rp.final_labels(_assignments(spark, tables))
+def final_labels(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """Final label per point of each run: main cluster key or -1.
+
+    Also written as text to ``out_dir`` (a new work folder unless given), one result for each run: a
+    header, then 'point_id,cluster' lines by point_id.
+    """
+    checkpoint_root(spark)
+    labels = rp.final_labels(_assignments(spark, tables)).checkpoint()
+    header = labels.select("run_id").distinct().withColumn("value", F.lit(rp.HEADER_LABELS))
+    lines = labels.select("run_id", "point_id", F.concat_ws(",", "point_id", "cluster").alias("value"))
+    rp.write_runs(lines.unionByName(header, allowMissingColumns=True), "point_id", out_dir or new_work_dir(spark, "final-labels"))
+    return labels
 
 
 FINAL_LABELS_SQL = """
 SELECT DISTINCT run_id, point_id, CASE WHEN set_kind = 'DS' THEN cluster_key ELSE -1 END AS cluster FROM run_assignments"""
 
 
-def write_final_labels(spark: SparkSession, tables: str, out_dir: str) -> None:
-    """Write one result file per run: header, then 'point_id,cluster' lines by point_id."""
-    labels = final_labels(spark, tables)
-    for r in labels.select("run_id").distinct().collect():
-        rp.write_labels(labels.where(F.col("run_id") == r["run_id"]), f"{out_dir}/run_id={r['run_id']}")
-
-
 def outlier_set(spark: SparkSession, tables: str) -> DataFrame:
     """Points each run reports as outliers: held back or in side clusters."""
     return rp.outlier_set(_assignments(spark, tables))
@@ -75,9 +78,15 @@ SELECT g.run_id, g.round,
 FROM g LEFT JOIN a ON a.run_id = g.run_id AND a.round <= g.round GROUP BY g.run_id, g.round"""
 
 
-def format_round_lines(spark: SparkSession, tables: str) -> DataFrame:
-    """The round report as text lines per run: header, then 'Round r: ds,cs_clusters,cs_points,rs'."""
-    return rp.round_lines(round_tally(spark, tables), ["run_id"])
+def format_round_lines(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """The round report as text lines per run: header, then 'Round r: ds,cs_clusters,cs_points,rs'.
+
+    Also written as text to ``out_dir`` (a new work folder unless given), one report for each run.
+    """
+    checkpoint_root(spark)
+    lines = rp.round_lines(round_tally(spark, tables), ["run_id"]).checkpoint()
+    rp.write_runs(lines.withColumnRenamed("text", "value"), "line_no", out_dir or new_work_dir(spark, "round-lines"))
+    return lines
 
 
 FORMAT_ROUND_LINES_SQL = f"""
@@ -88,13 +97,6 @@ SELECT run_id, round AS line_no, printf('Round %d: %d,%d,%d,%d', round, ds_point
 FROM t"""
 
 
-def write_round_lines(spark: SparkSession, tables: str, out_dir: str) -> None:
-    """Write one round-report text file per run."""
-    lines = format_round_lines(spark, tables)
-    for r in lines.select("run_id").distinct().collect():
-        rp.write_lines(lines.where(F.col("run_id") == r["run_id"]), f"{out_dir}/run_id={r['run_id']}")
-
-
 def retained_cluster_count(spark: SparkSession, tables: str) -> DataFrame:
     """Held-back points placed by each round and how many groups re-cluster them."""
     return rp.retained_cluster_count(_assignments(spark, tables), table(spark, tables, "run_config"))

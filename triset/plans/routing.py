@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triset import FEATURES
-from triset.functions.distance import ClusterSet
+from triset.functions.distance import MAX_CLUSTERS, ClusterSet, nearest_udf, threshold
 from triset.operators import routing
 from triset.operators.rounds import plan_rounds
 from triset.operators.summaries import absorb, summarise
-from triset.plans.common_sql import CURRENT_MODEL_SQL, MODEL1_DISTANCES_SQL, RUN1_ROUNDS_SQL
+from triset.plans.common_sql import CURRENT_MODEL_SQL, MODEL1_DISTANCES_SQL, RUN1_ROUNDS_SQL, USABLE_POINTS_SQL
 from triset.plans.ingest import LINE_FIELDS_SQL
 from triset.session import checkpoint_root
 from triset.sources import table
@@ -65,6 +66,72 @@ def route_points(spark: SparkSession, tables: str, model_id: int = 1, d: int = F
 ROUTE_POINTS_SQL = f"WITH {MODEL1_DISTANCES_SQL}\nSELECT * FROM routed"
 
 
+def explain_outliers(spark: SparkSession, tables: str, model_id: int = 1, d: int = FEATURES) -> DataFrame:
+    """For each point that no main cluster takes: the main cluster it came closest to, and the feature that kept it out.
+
+    point_id, set_kind ('CS' or 'RS'), nearest_main, distance, feature (from 1), deviation (in spreads,
+    with its sign) and share (of the squared distance). Flat main clusters are passed over.
+    """
+    clusters = _model(spark, tables, model_id, d)
+    main = clusters.subset("DS")
+    shapes = spark.createDataFrame([(k, c.tolist(), s.tolist()) for k, c, s in zip(main.keys, main.centres, main.sds)],
+                                   "nearest_main int, _centre array<double>, _sd array<double>")
+    out = routing.route(_points(spark, tables, d), clusters, d, keep=["x"]).where(F.col("set_kind") != "DS")
+    near = out.select("point_id", "set_kind", "x", nearest_udf(main, float("inf"))(F.col("x")).alias("_b"))
+    # one row per main cluster, size-checked when the model was collected
+    rows = near.select("*", F.col("_b.cluster_key").alias("nearest_main")).join(F.broadcast(shapes), "nearest_main", "left")
+    scaled = rows.withColumn("_z", F.transform("x", lambda v, i: F.try_divide(v - F.get("_centre", i), F.get("_sd", i))))
+    sizes = F.transform("_z", F.abs)
+    worst = scaled.withColumn("feature", F.array_position(sizes, F.array_max(sizes)).cast("int"))
+    deviation, distance = F.get("_z", F.col("feature") - 1), F.col("_b.distance")
+    return worst.select("point_id", "set_kind", "nearest_main", distance.alias("distance"), "feature",
+                        deviation.alias("deviation"), (deviation * deviation / (distance * distance)).alias("share"))
+
+
+EXPLAIN_OUTLIERS_SQL = f"""WITH {MODEL1_DISTANCES_SQL},
+near AS (SELECT point_id, cluster_key, distance FROM dist WHERE set_kind = 'DS' AND distance < 'inf'::DOUBLE
+         QUALIFY row_number() OVER (PARTITION BY point_id ORDER BY distance, cluster_key) = 1),
+z AS (SELECT n.point_id, n.cluster_key, n.distance,
+             list_transform(range(1, 11), lambda i: (p.x[i] - c.centre[i]) / c.sd[i]) AS z
+      FROM near n JOIN pts p ON p.point_id = n.point_id
+      JOIN mc c ON c.model_id = 1 AND c.set_kind = 'DS' AND c.cluster_key = n.cluster_key),
+f AS (SELECT *, list_position(list_transform(z, lambda v: abs(v)), list_max(list_transform(z, lambda v: abs(v)))) AS feature FROM z)
+SELECT r.point_id, r.set_kind, f.cluster_key AS nearest_main, f.distance, f.feature, f.z[f.feature] AS deviation,
+       f.z[f.feature] * f.z[f.feature] / (f.distance * f.distance) AS share
+FROM routed r LEFT JOIN f ON f.point_id = r.point_id WHERE r.set_kind <> 'DS'"""
+
+
+def propose_labels(spark: SparkSession, tables: str, d: int = FEATURES) -> DataFrame:
+    """A class for each unlabelled point, and for each labelled point that lies nearer another class.
+
+    Classes are the known labels from 0, with the mean and spread of their points. point_id,
+    true_cluster as stored, proposed (-1 when no class is near enough) and the distance to it.
+    """
+    points = _points(spark, tables, d)
+    each = lambda f: F.array(*[f(F.get("x", F.lit(i))) for i in range(d)])
+    rows = (points.where(F.col("true_cluster") >= 0).groupBy("true_cluster")
+            .agg(F.count(F.lit(1)).alias("n"), each(F.avg).alias("centre"), each(F.stddev_pop).alias("sd"))
+            .orderBy("true_cluster").limit(MAX_CLUSTERS + 1).collect())
+    if len(rows) > MAX_CLUSTERS:
+        raise ValueError(f"more than {MAX_CLUSTERS} classes")
+    classes = ClusterSet(("DS",) * len(rows), tuple(r.true_cluster for r in rows), np.array([r.n for r in rows], float),
+                         np.array([r.centre for r in rows], float).reshape(-1, d), np.array([r.sd for r in rows], float).reshape(-1, d))
+    best = points.select("point_id", "true_cluster", nearest_udf(classes, threshold(d))(F.col("x")).alias("_b"))
+    proposed = best.select("point_id", "true_cluster", F.coalesce("_b.cluster_key", F.lit(-1)).alias("proposed"), "_b.distance")
+    return proposed.where(~F.col("true_cluster").eqNullSafe(F.col("proposed")))
+
+
+PROPOSE_LABELS_SQL = f"""WITH {USABLE_POINTS_SQL},
+e AS (SELECT true_cluster, i, avg(x[i]) AS c, stddev_pop(x[i]) AS sd FROM pts, range(1, 11) t(i) WHERE true_cluster >= 0 GROUP BY ALL),
+k AS (SELECT true_cluster AS label, list(c ORDER BY i) AS c, list(sd ORDER BY i) AS s FROM e GROUP BY 1 HAVING min(sd) > 0),
+near AS (
+  SELECT * FROM (SELECT point_id, label, sqrt(list_sum(list_transform(range(1, 11), lambda i: ((x[i] - c[i]) / s[i]) * ((x[i] - c[i]) / s[i])))) AS distance
+                 FROM pts, k)
+  WHERE distance < 2 * sqrt(10) QUALIFY row_number() OVER (PARTITION BY point_id ORDER BY distance, label) = 1)
+SELECT p.point_id, p.true_cluster, coalesce(n.label, -1) AS proposed, n.distance
+FROM pts p LEFT JOIN near n ON n.point_id = p.point_id WHERE p.true_cluster IS DISTINCT FROM coalesce(n.label, -1)"""
+
+
 def route_point_files(spark: SparkSession, tables: str, model_id: int = 1, d: int = FEATURES) -> DataFrame:
     """Route the typed points of the raw text files against a saved model."""
     pts = typed_points(table(spark, tables, "point_lines"), d)
