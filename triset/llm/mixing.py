@@ -116,7 +116,8 @@ def mix_sources(sizes: DataFrame, *, weights: tuple[float, ...] = (5, 2, 1), mos
     first, last = F.greatest("start", F.col("block") * block), F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block)
     parts = (spans.withColumn("block", F.explode(F.sequence(F.expr(f"start div {block}"), F.expr(f"(start + size - 1) div {block}"))))
              .select("number", "block", "doc_id", (first - F.col("start")).alias("first"), (last - first).alias("words")))
-    return places.join(parts, ["number", "block"]).select("shard", "number", "place", "repeat", "doc_id", "first", "words"), sources
+    # Spark expects few places, as it doesn't foresee what explode adds, and would broadcast them
+    return places.hint("merge").join(parts, ["number", "block"]).select("shard", "number", "place", "repeat", "doc_id", "first", "words"), sources
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
