@@ -37,5 +37,10 @@ def test_repeated_rows_are_further_occurrences(spark):
     assert sorted(r.n_removed for r in without_repeats(docs).collect()) == [0, 39, 40, 40]
 
 
+def test_different_windows_around_a_common_phrase_stay(spark):
+    docs = spark.range(400_000).selectExpr("id AS doc_id", "concat('of these texts start with a small phrase ', id) AS text")
+    assert without_repeats(docs, 9).where("n_removed > 0").count() == 0
+
+
 def test_no_documents(no_documents):
     assert without_repeats(no_documents).collect() == []

@@ -56,7 +56,7 @@ def window_index(texts: list[bytes], window: int) -> tuple[np.ndarray, ...]:
     usable = np.maximum(counts - window + 1, 0)
     at = ragged(starts, usable)
     if not len(at):
-        return (np.empty(0, np.int64),) * 2 + (np.empty(0, np.uint64),) + (np.empty(0, np.int64),) * 2 + (np.empty(0, np.uint32),)
+        return (np.empty(0, np.int64),) * 2 + (np.empty(0, np.uint64),) + (np.empty(0, np.int64),) * 2 + (np.empty(0, np.uint64),)
     text = np.repeat(np.arange(len(texts)), usable)
     short = min(ANCHOR_WORDS, window)
     whole, anchor = run_hashes(words, window)[at], _smallest(run_hashes(words, short), window - short + 1)[at]
@@ -72,10 +72,10 @@ def window_index(texts: list[bytes], window: int) -> tuple[np.ndarray, ...]:
     repeated, sent = _bits(times[inverse] > 1, run), np.logical_or.reduceat(fresh, run)
     length = np.diff(np.append(run, len(at)))
     key = np.where(sent, anchor[run], mixed(anchor[run] + text[run].astype(np.uint64) * np.uint64(1 << 20) + first[run].astype(np.uint64)))
-    return text[run], first[run], key, np.where(sent, length, 0), repeated, whole[np.repeat(sent, length)].astype(np.uint32)
+    return text[run], first[run], key, np.where(sent, length, 0), repeated, whole[np.repeat(sent, length)]
 
 
-def found_elsewhere(anchor: np.ndarray, sizes: np.ndarray, repeated: np.ndarray, windows: np.ndarray) -> np.ndarray:
+def found_elsewhere(sizes: np.ndarray, repeated: np.ndarray, windows: np.ndarray) -> np.ndarray:
     """For rows of the index that hold all copies of their anchors: bits of the windows that occur more than once."""
     filled = np.flatnonzero(sizes)
     if not len(filled):
@@ -83,7 +83,7 @@ def found_elsewhere(anchor: np.ndarray, sizes: np.ndarray, repeated: np.ndarray,
     starts = np.cumsum(sizes[filled]) - sizes[filled]
     row = np.repeat(filled, sizes[filled])
     known = (repeated[row] >> (np.arange(len(windows)) - np.repeat(starts, sizes[filled]))) & 1
-    _, inverse, times = np.unique(mixed(anchor[row] + mixed(windows.astype(np.uint64))), return_inverse=True, return_counts=True)
+    _, inverse, times = np.unique(windows, return_inverse=True, return_counts=True)
     out = repeated.copy()
     out[filled] = _bits((times + np.bincount(inverse, known))[inverse] > 1, starts)
     return out
@@ -122,8 +122,8 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     def matched(batches):
         for table in groups(batches):
             cells = table.column("windows").combine_chunks().to_pylist()
-            bits = found_elsewhere(table.column("anchor").to_numpy().view(np.uint64), np.array([len(c) // 4 for c in cells], np.int64),
-                                   table.column("bits").to_numpy().astype(np.int64), np.frombuffer(b"".join(cells), np.uint32))
+            bits = found_elsewhere(np.array([len(c) // 8 for c in cells], np.int64), table.column("bits").to_numpy().astype(np.int64),
+                                   np.frombuffer(b"".join(cells), np.uint64))
             rows = np.flatnonzero(bits)
             out = table.select(["key", "first"]).take(pa.array(rows)).append_column("bits", pa.array(bits[rows], pa.int32()))
             yield from out.combine_chunks().to_batches()
