@@ -2,9 +2,10 @@
 
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from triset.llm.passages import without_repeats
+from triset.llm.passages import crowded_anchors, window_index, without_repeats
 
 
 def expected(texts, width):
@@ -42,5 +43,14 @@ def test_different_windows_around_a_common_phrase_stay(spark):
     assert without_repeats(docs, 9).where("n_removed > 0").count() == 0
 
 
+def test_windows_around_a_common_phrase_are_spread(spark):
+    docs = spark.range(128_000).selectExpr("id AS doc_id", "concat('of these texts start with a small phrase ', id div 2) AS text")
+    crowded = crowded_anchors(docs, 9)
+    assert len(crowded) == 1
+    _, _, anchor, sizes, _, _ = window_index([r.text.encode() for r in docs.limit(5000).collect()], 9, crowded)
+    assert np.unique(anchor[sizes > 0], return_counts=True)[1].max() == 1
+    assert without_repeats(docs, 9).where("n_removed = 9").count() == 128_000
+
+
 def test_no_documents(no_documents):
     assert without_repeats(no_documents).collect() == []

@@ -26,6 +26,8 @@ WINDOW_WORDS, ANCHOR_WORDS = 35, 8
 RUN = 31
 #: windows that a task compares at a time
 COMPARED = 1 << 20
+#: share of the documents from which crowded anchors are told, and the rows that one has there at least
+SAMPLE, CROWDED = 1 / 64, 1000
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -44,11 +46,12 @@ def _bits(flags: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.add.reduceat(flags.astype(np.int64) << place, starts) if len(starts) else np.empty(0, np.int64)
 
 
-def window_index(texts: list[bytes], window: int) -> tuple[np.ndarray, ...]:
+def window_index(texts: list[bytes], window: int, crowded: np.ndarray = np.empty(0, np.uint64)) -> tuple[np.ndarray, ...]:
     """Runs of windows that share an anchor: (text, first word, anchor, windows, bits of those repeated here, window hashes).
 
     Windows seen before among these texts aren't sent again: a run of only such windows has no
     hashes, and a number of its own in place of the anchor, so that common passages stay spread out.
+    Windows with a ``crowded`` anchor (sorted) have their own hash in its place, which parts all but equal ones.
     """
     codes, counts, words = coded_words(texts)
     words = hashes(words)[codes]
@@ -60,6 +63,8 @@ def window_index(texts: list[bytes], window: int) -> tuple[np.ndarray, ...]:
     text = np.repeat(np.arange(len(texts)), usable)
     short = min(ANCHOR_WORDS, window)
     whole, anchor = run_hashes(words, window)[at], _smallest(run_hashes(words, short), window - short + 1)[at]
+    if len(crowded):
+        anchor = np.where(crowded[np.minimum(np.searchsorted(crowded, anchor), len(crowded) - 1)] == anchor, whole, anchor)
     first = at - starts[text]
     new = np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])])
     begun = np.flatnonzero(new)
@@ -89,14 +94,29 @@ def found_elsewhere(sizes: np.ndarray, repeated: np.ndarray, windows: np.ndarray
     return out
 
 
+def crowded_anchors(docs: DataFrame, window: int, share: float = SAMPLE, least: int = CROWDED) -> np.ndarray:
+    """Anchors with so many rows in the index that a task shouldn't hold them all, by a sample of ``docs``; sorted."""
+    def counted(batches):
+        for batch in slices(batches):
+            _, _, anchor, sizes, _, _ = window_index(texts_of(batch), window)
+            anchor, rows = np.unique(anchor[sizes > 0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(anchor.view(np.int64)), pa.array(rows)], ["anchor", "rows"])
+
+    sample = docs.select("text").sample(share, seed=1) if share < 1 else docs.select("text")
+    rows = sample.mapInArrow(counted, "anchor long, rows long").groupBy("anchor").agg(F.sum("rows").alias("rows"))
+    return np.sort(rows.where(F.col("rows") >= least).select("anchor").toArrow()["anchor"].to_numpy().view(np.uint64))
+
+
 def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """key (of a document), first, bits: windows of ``window`` words that start in more than one place.
 
     ``docs`` has key and text. Bit i stands for the window that starts at word first + i.
     """
+    crowded = crowded_anchors(docs, window)
+
     def indexed(batches):
         for batch in slices(batches):
-            text, first, anchor, sizes, repeated, windows = window_index(texts_of(batch), window)
+            text, first, anchor, sizes, repeated, windows = window_index(texts_of(batch), window, crowded)
             if len(text):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(anchor.view(np.int64)), batch.column("key").take(pa.array(text)), pa.array(first, pa.int32()), pa.array(repeated, pa.int32()), binary(windows, sizes)],
