@@ -10,13 +10,13 @@ import pytest
 from triset.llm.language_model import score_texts
 
 
-@pytest.mark.parametrize("vocabulary", [1 << 17, 50])
-def test_counts_and_base_scores(documents, odd_texts, vocabulary):
+@pytest.mark.parametrize("counted_bytes", [1 << 25, 500])
+def test_counts_and_base_scores(documents, odd_texts, counted_bytes):
     texts = {7 * i + 3: [w.lower() for w in (t or "").encode().split()] + [b""] for i, t in enumerate(odd_texts)}
     held = {d: zlib.crc32(str(d).encode()) % 5 == 1 for d in texts}
     seen = Counter(w for d, words in texts.items() if not held[d] for w in words)
     total = sum(seen.values())
-    got = {r.doc_id: r for r in score_texts(documents, vocabulary).collect()}
+    got = {r.doc_id: r for r in score_texts(documents, counted_bytes).collect()}
     assert set(got) == set(texts)
     for d, words in texts.items():
         r = got[d]
@@ -37,6 +37,12 @@ def test_learns_word_order(spark):
     assert sum(r.score for r in got) > 0.7 * sum(r.base_score for r in got)
 
 
+def test_rare_words_of_many_keep_their_pairs(spark):
+    docs = spark.range(900_000).selectExpr("id AS doc_id", "concat('a', id div 3, ' b', id div 3) AS text")
+    score, base = score_texts(docs).where("held_out").selectExpr("sum(score)", "sum(base_score)").first()
+    assert score > 0.7 * base
+
+
 def test_chances_sum_to_one(spark):
     # after texts of one word each, an end is all but certain to follow a word
     rows = [(i, f"w{i * i % 37}") for i in range(2000)]

@@ -4,9 +4,9 @@ The probability of a word mixes its maximum-likelihood estimates given the word
 and by size of the vocabulary. The mixture weights depend on how often the word before occurs. They
 are learnt by expectation-maximisation, with each training bigram deleted from the counts in turn.
 
-Texts are read in slices. For each slice the word pairs are sent, packed, to the task that counts
-these pairs, and return with their counts. So every pair of every text is counted and looked up in
-one exchange of a few bytes for each word.
+Texts are read in slices. Each slice sends its distinct words and word pairs, as hashes with their
+counts, to the tasks that add up these counts, and gets the totals back in the same order. So every
+word and pair has its own count, and one that fills the texts is still sent once for each slice.
 """
 
 from __future__ import annotations
@@ -20,12 +20,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triset.llm.batches import coded_words, hashes, mixed, slices, texts_of
+from triset.llm.batches import coded_words, hashes, mixed, run_hashes, slices, texts_of
 from triset.session import new_work_dir
 
-#: words with an identity of their own in the model; all others share one class, evenly
-VOCABULARY = (1 << 18) - 1
-_ID_BITS = np.uint64(18)
+#: bytes of text whose words and pairs a task adds up at a time
+COUNTED_BYTES = 32 << 20
 #: cells for each mixture weight's estimates, on a logarithmic scale
 _CELLS = 64
 
@@ -51,148 +50,124 @@ def held_out(doc_ids: list) -> np.ndarray:
     return np.array([zlib.crc32(("" if d is None else str(d)).encode()) % 5 == 1 for d in doc_ids], bool)
 
 
-def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word number of each token with an end token (0) after each text, tokens in each text, and hashes by number."""
-    codes, counts, words = coded_words([t.lower() for t in texts_of(batch)])
-    return np.insert(codes + 1, np.cumsum(counts), 0), counts + 1, np.concatenate([hashes([b""]), hashes(words)])
+def distinct_grams(codes: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted hashes of the distinct words and pairs of a slice, the place of each word number there, and of each token's pair.
 
+    ``codes`` numbers the tokens, ``words`` holds the hashes by number. Number 0 ends each text, so it also stands before each.
+    """
+    keys, at = np.unique(np.concatenate([words, run_hashes(words[np.insert(codes, 0, 0)], 2)]), return_inverse=True)
+    return keys, at[: len(words)], at[len(words) :]
 
-def count_words(docs: DataFrame, folder: str) -> DataFrame:
-    """word (hash) and n over all training texts, stored under ``folder``."""
-    def counted(batches):
-        for batch in slices(batches):
-            codes, counts, words = _tokens(batch)
-            n = np.bincount(codes[np.repeat(~held_out(batch.column("doc_id").to_pylist()), counts)], minlength=len(words))
-            yield pa.RecordBatch.from_arrays([pa.array(words[n > 0].view(np.int64)), pa.array(n[n > 0])], ["word", "n"])
-
-    docs.mapInArrow(counted, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/words")
-    return docs.sparkSession.read.parquet(f"{folder}/words")
-
-
-class Words:
-    """The vocabulary with its counts, small enough for every task."""
-
-    def __init__(self, table: DataFrame, size: int):
-        by_count = sorted((r.n, r.words) for r in table.groupBy("n").agg(F.count("*").alias("words")).collect())
-        self.total, self.distinct = sum(n * w for n, w in by_count), sum(w for _, w in by_count)
-        least, room = 1 << 62, size
-        for n, words in reversed(by_count):
-            room -= words
-            if room < 0:
-                break
-            least = n
-        known = table.where(F.col("n") >= least).toArrow()
-        words, counts = known["word"].to_numpy().view(np.uint64), known["n"].to_numpy()
-        order = np.argsort(words)
-        self.words = words[order]
-        #: by id; the last is the class of all other words
-        self.counts = np.append(counts[order], self.total - counts.sum())
-        self.others = self.distinct - len(words) + 1  # words in that class, with one place for words never seen
-
-    def ids(self, words: np.ndarray) -> np.ndarray:
-        if not len(self.words):
-            return np.zeros(len(words), np.int64)
-        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        return np.where(self.words[at] == words, at, len(self.words))
-
-    def base(self, counts: np.ndarray) -> np.ndarray:
-        return np.log10((counts + 0.5) / (self.total + 0.5 * (self.distinct + 1)))
-
-
-def count_pairs(docs: DataFrame, words: Words, folder: str) -> DataFrame:
-    """For each slice of texts its pairs of words with their training counts, stored under ``folder``.
-
-    Rows: slice, kind, cell. "texts" holds the documents, "rare" the words outside the vocabulary,
-    "pairs" a share of the word pairs: pair, text and count of each.
+
+def count_grams(docs: DataFrame, folder: str, counted_bytes: int = COUNTED_BYTES) -> DataFrame:
+    """The slices of ``docs`` with the training counts of their words and pairs, stored under ``folder``.
+
+    Rows: texts (id, null id, training, tokens of each text) and grams (count of each token's pair and word), packed;
+    trained, the training tokens of the slice. One further row has distinct, the number of different training words.
     """
-    buckets = np.uint64(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = np.uint64(size // counted_bytes + int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def packed(batches):
         for number, batch in enumerate(slices(batches)):
             name = (TaskContext.get().partitionId() << 32) + number
-            codes, counts, hashed = _tokens(batch)
-            ids, text = words.ids(hashed)[codes], np.repeat(np.arange(len(counts)), counts)
-            before = np.roll(ids, 1)
-            before[np.cumsum(counts) - counts] = words.ids(hashes([b""]))[0]
-            missing, training = ids == len(words.words), ~held_out(batch.column("doc_id").to_pylist())
-            base = np.bincount(text[~missing], words.base(words.counts[ids[~missing]]), len(counts))
-            rows = [(int(mixed(np.array([name], np.uint64))[0] >> np.uint64(1)), "texts", squeezed(
-                batch.column("doc_id").fill_null(0).to_numpy(), batch.column("doc_id").is_null().to_numpy(zero_copy_only=False), training, counts, np.bincount(text[~missing], minlength=len(counts)), base))]
-            rare, times = np.unique(np.rec.fromarrays([text[missing], hashed[codes[missing]]], names="text,word"), return_counts=True)
-            if len(rare):
-                rows.append((rows[0][0], "rare", squeezed(rare["text"].astype(np.int32), rare["word"], times.astype(np.int32))))
-            pairs = (before.astype(np.uint64) << _ID_BITS) | ids.astype(np.uint64)
-            bucket = (mixed(pairs) % buckets).astype(np.int64)
-            order = np.lexsort((pairs, bucket))
-            pairs, text, bucket = pairs[order], text[order].astype(np.int32), bucket[order]
+            codes, counts, words = coded_words([t.lower() for t in texts_of(batch)])
+            codes, counts, words = np.insert(codes + 1, np.cumsum(counts), 0), counts + 1, np.concatenate([hashes([b""]), hashes(words)])
+            training = ~held_out(batch.column("doc_id").to_pylist())
+            learnt = np.repeat(training, counts)
+            keys, word, pair = distinct_grams(codes, words)
+            times = np.bincount(pair, learnt, len(keys))
+            times[word] += np.bincount(codes, learnt, len(words))
+            single = np.zeros(len(keys), bool)
+            single[word] = True
+            home = int(mixed(np.array([name], np.uint64))[0] % buckets)
+            rows = [(home, "texts", squeezed(batch.column("doc_id").fill_null(0).to_numpy(), batch.column("doc_id").is_null().to_numpy(zero_copy_only=False), training, counts)),
+                    (home, "tokens", squeezed(codes.astype(np.int32))), (home, "words", squeezed(words))]
+            bucket = ((keys >> np.uint64(32)) * buckets >> np.uint64(32)).astype(np.int64)
             starts = np.flatnonzero(np.diff(bucket, prepend=-1))
-            for start, end in zip(starts, [*starts[1:], len(pairs)]):
-                rows.append((int(bucket[start]), "pairs", squeezed(np.diff(pairs[start:end], prepend=np.uint64(0)), text[start:end], training[text[start:end]])))
+            for start, end in zip(starts, [*starts[1:], len(keys)]):
+                rows.append((int(bucket[start]), "grams", squeezed(np.diff(keys[start:end], prepend=np.uint64(0)), times[start:end].astype(np.int32), single[start:end])))
             key, kind, cell = zip(*rows)
             yield pa.RecordBatch.from_arrays([pa.array(key, pa.int64()), pa.array([name] * len(rows), pa.int64()), pa.array(kind), pa.array(cell, pa.binary())], ["bucket", "slice", "kind", "cell"])
 
+    def added(bucket: int, rows: list) -> pa.RecordBatch:
+        """The cells of a bucket with total counts in place of hashes, and a row for its number of training words."""
+        cells = [unsqueezed(cell, "u8", "i4", "u1") for _, cell in rows]
+        known, at = np.unique(np.concatenate([np.cumsum(keys, dtype=np.uint64) for keys, _, _ in cells]), return_inverse=True)
+        total = np.bincount(at, np.concatenate([times for _, times, _ in cells])).astype(np.int64)
+        single = np.zeros(len(known), bool)
+        single[at[np.concatenate([single for _, _, single in cells]).view(bool)]] = True
+        out = [squeezed(part) for part in np.split(total[at], np.cumsum([len(keys) for keys, _, _ in cells])[:-1])]
+        out.append(squeezed(np.array([np.count_nonzero(total[single])])))
+        return pa.RecordBatch.from_arrays([pa.array([bucket] * len(out), pa.int64()), pa.array([*(name for name, _ in rows), -1], pa.int64()),
+                                           pa.array(["grams"] * len(rows) + ["distinct"]), pa.array(out, pa.binary())], ["bucket", "slice", "kind", "cell"])
+
     def counted(batches):
-        """Adds to each cell how often its pairs occur in all training texts."""
-        waiting: dict[int, list] = {}
+        current, waiting = -1, []
         for batch in batches:
             for bucket, name, kind, cell in zip(*(c.to_pylist() for c in batch.columns)):
-                if kind == "pairs":
-                    waiting.setdefault(bucket, []).append((name, cell))
-                else:
-                    yield pa.RecordBatch.from_arrays([pa.array([name], pa.int64()), pa.array([kind]), pa.array([cell], pa.binary())], ["slice", "kind", "cell"])
-        for rows in waiting.values():
-            cells = [(np.cumsum(pairs, dtype=np.uint64), text, training.view(bool)) for pairs, text, training in (unsqueezed(c, "u8", "i4", "u1") for _, c in rows)]
-            known, times = np.unique(np.concatenate([pairs[training] for pairs, _, training in cells]), return_counts=True)
-            for (name, _), (pairs, text, training) in zip(rows, cells):
-                at = np.minimum(np.searchsorted(known, pairs), max(0, len(known) - 1))
-                count = np.where(known[at] == pairs, times[at], 0) if len(known) else np.zeros(len(pairs), np.int64)
-                cell = squeezed(np.diff(pairs, prepend=np.uint64(0)), text, training, count)
-                yield pa.RecordBatch.from_arrays([pa.array([name], pa.int64()), pa.array(["pairs"]), pa.array([cell], pa.binary())], ["slice", "kind", "cell"])
-
-    sent = docs.mapInArrow(packed, "bucket long, slice long, kind string, cell binary")
-    sent.repartition("bucket").mapInArrow(counted, "slice long, kind string, cell binary").write.parquet(f"{folder}/pairs")
-    return docs.sparkSession.read.parquet(f"{folder}/pairs")
-
-
-def _estimates(cell: bytes, words: Words, deleted: bool) -> tuple[np.ndarray, ...]:
-    """Text, word, context bucket and the two estimates (pair, word) of the pairs in a cell.
-
-    With ``deleted``, only training pairs, each estimated from the counts without itself.
-    """
-    pairs, text, training, count = unsqueezed(cell, "u8", "i4", "u1", "i8")
-    pairs, less = np.cumsum(pairs, dtype=np.uint64), int(deleted)
-    if deleted:
-        pairs, text, count = (x[training.view(bool)] for x in (pairs, text, count))
-    before, word = (pairs >> _ID_BITS).astype(np.int64), (pairs & ((np.uint64(1) << _ID_BITS) - np.uint64(1))).astype(np.int64)
-    context = words.counts[before] - less
-    pair = (count - less) / np.maximum(context, 1)
-    return text, word, np.log2(context + 1).astype(np.int64), pair, (words.counts[word] - less) / max(words.total - less, 1)
-
+                if kind != "grams":
+                    yield pa.RecordBatch.from_arrays([pa.array([bucket], pa.int64()), pa.array([name], pa.int64()), pa.array([kind]), pa.array([cell], pa.binary())], ["bucket", "slice", "kind", "cell"])
+                    continue
+                if bucket != current and waiting:
+                    yield added(current, waiting)
+                    waiting = []
+                current = bucket
+                waiting.append((name, cell))
+        if waiting:
+            yield added(current, waiting)
 
-def learn_weights(pairs: DataFrame, words: Words, rounds: int = 60) -> np.ndarray:
+    def joined(table: pa.Table) -> pa.Table:
+        cells: dict[str, list] = {}
+        for _, kind, cell in sorted(zip(*(table.column(c).to_pylist() for c in ("bucket", "kind", "cell")))):
+            cells.setdefault(kind, []).append(cell)
+        if "distinct" in cells:
+            row = None, None, 0, sum(int(unsqueezed(c, "i8")[0][0]) for c in cells["distinct"])
+        else:
+            codes, words = unsqueezed(cells["tokens"][0], "i4")[0], unsqueezed(cells["words"][0], "u8")[0]
+            total = np.concatenate([unsqueezed(c, "i8")[0] for c in cells["grams"]])
+            _, word, pair = distinct_grams(codes, words)
+            _, _, training, counts = unsqueezed(cells["texts"][0], "i8", "u1", "u1", "i8")
+            row = cells["texts"][0], squeezed(total[pair], total[word][codes]), int(counts[training.view(bool)].sum()), 0
+        return pa.table([pa.array([x], t) for x, t in zip(row, (pa.binary(), pa.binary(), pa.int64(), pa.int64()))], ["texts", "grams", "trained", "distinct"])
+
+    sent = docs.mapInArrow(packed, "bucket long, slice long, kind string, cell binary").repartition("bucket").sortWithinPartitions("bucket")
+    totals = sent.mapInArrow(counted, "bucket long, slice long, kind string, cell binary")
+    totals.groupBy("slice").applyInArrow(joined, "texts binary, grams binary, trained long, distinct long").write.parquet(f"{folder}/slices")
+    return docs.sparkSession.read.parquet(f"{folder}/slices")
+
+
+def _estimates(pair: np.ndarray, word: np.ndarray, total: int, less: int) -> tuple[np.ndarray, ...]:
+    """Context bucket and the two estimates (pair, word) of each token of a slice, from the counts without ``less`` of it."""
+    context = np.roll(word, 1) - less  # a slice ends as its first text begins: with an end token
+    return np.log2(np.maximum(context, 0) + 1).astype(np.int64), np.maximum(pair - less, 0) / np.maximum(context, 1), np.maximum(word - less, 0) / max(total - less, 1)
+
+
+def learn_weights(stored: DataFrame, total: int, distinct: int, rounds: int = 60) -> np.ndarray:
     """Mixture weights (pair, word, even) for each bucket of context frequency.
 
     The estimates of all training pairs are first summed up in cells of nearly equal values, whose
     number doesn't grow with the texts; expectation-maximisation then runs over the cells.
     """
-    even = 1 / len(words.counts)
-    level = lambda p: np.where(p > 0, np.clip(1 + 1.5 * np.log2(np.maximum(p, 1e-300) / even) + 24, 1, _CELLS - 1), 0).astype(np.int64)
+    level = lambda p: np.where(p > 0, np.clip(_CELLS - 1 + 1.5 * np.log2(np.maximum(p, 1e-300)), 1, _CELLS - 1), 0).astype(np.int64)
 
     def summed(batches):
         sums = np.zeros((3, 64 * _CELLS**2))  # of one task; only cells in use are sent
         for batch in batches:
-            for cell in batch.column("cell").to_pylist():
-                _, _, bucket, pair, word = _estimates(cell, words, True)
+            for texts, grams in zip(*(c.to_pylist() for c in batch.columns)):
+                _, _, training, counts = unsqueezed(texts, "i8", "u1", "u1", "i8")
+                learnt = np.repeat(training.view(bool), counts)
+                bucket, pair, word = (x[learnt] for x in _estimates(*unsqueezed(grams, "i8", "i8"), total, 1))
                 known, at = np.unique((bucket * _CELLS + level(pair)) * _CELLS + level(word), return_inverse=True)
-                for total, values in zip(sums, (None, pair, word)):
-                    total[known] += np.bincount(at, values, len(known))
+                for sums_of, values in zip(sums, (None, pair, word)):
+                    sums_of[known] += np.bincount(at, values, len(known))
         used = np.flatnonzero(sums[0])
         yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(x[used]) for x in sums)], ["at", "n", "pair", "word"])
 
-    cells = pairs.where("kind = 'pairs'").select("cell").mapInArrow(summed, "at long, n double, pair double, word double").groupBy("at").agg(*(F.sum(c).alias(c) for c in ("n", "pair", "word"))).toArrow()
+    cells = stored.where("texts IS NOT NULL").select("texts", "grams").mapInArrow(summed, "at long, n double, pair double, word double").groupBy("at").agg(*(F.sum(c).alias(c) for c in ("n", "pair", "word"))).toArrow()
     at, n, pair, word = (cells[c].to_numpy() for c in ("at", "n", "pair", "word"))
     bucket, weights = at // _CELLS**2, np.full((64, 3), 1 / 3)
-    estimates = np.stack([pair / np.maximum(n, 1), word / np.maximum(n, 1), np.full(len(n), even)], axis=1)
+    estimates = np.stack([pair / np.maximum(n, 1), word / np.maximum(n, 1), np.full(len(n), 1 / (distinct + 1))], axis=1)
     for _ in range(rounds):
         share = weights[bucket] * estimates
         share *= (n / share.sum(axis=1))[:, None]
@@ -202,7 +177,7 @@ def learn_weights(pairs: DataFrame, words: Words, rounds: int = 60) -> np.ndarra
     return weights
 
 
-def score_texts(docs: DataFrame, vocabulary: int = VOCABULARY) -> DataFrame:
+def score_texts(docs: DataFrame, counted_bytes: int = COUNTED_BYTES) -> DataFrame:
     """doc_id, held_out, n_tokens, n_known, train_tokens, base_score and score of every row of ``docs``.
 
     Tokens are the words, A-Z lower-cased, and one end token. ``score`` is the model's log10
@@ -210,52 +185,26 @@ def score_texts(docs: DataFrame, vocabulary: int = VOCABULARY) -> DataFrame:
     counts tokens seen in training. Null texts are empty. With nothing to learn from, both scores treat all words alike.
     """
     spark = docs.sparkSession
-    folder = new_work_dir(spark, "language-model")
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    table = count_words(docs, folder)
-    words = Words(table, vocabulary)
-    stored = count_pairs(docs, words, folder)
-    weights = learn_weights(stored, words)
-
-    def partly(batches):
-        for batch in batches:
-            sums = []
-            for cell in batch.column("cell").to_pylist():
-                text, word, bucket, pair, alone = _estimates(cell, words, False)
-                chance = weights[bucket, 0] * pair + weights[bucket, 1] * alone + weights[bucket, 2] / len(words.counts)
-                chance = np.where(word == len(words.words), chance / words.others, chance)
-                total = np.bincount(text, np.log10(chance))
-                some = np.flatnonzero(total)
-                sums.append(squeezed(some.astype(np.int32), total[some]))
-            yield pa.RecordBatch.from_arrays([batch.column("slice"), pa.array(["sums"] * len(sums)), pa.array(sums, pa.binary())], ["slice", "kind", "cell"])
+    stored = count_grams(docs.select(F.col("doc_id").cast("long"), "text"), new_work_dir(spark, "language-model"), counted_bytes)
+    total, distinct = (n or 0 for n in stored.agg(F.sum("trained"), F.sum("distinct")).first())
+    weights = learn_weights(stored, total, distinct)
 
-    def joined(table: pa.Table) -> pa.Table:
-        cells = list(zip(table.column("kind").to_pylist(), table.column("cell").to_pylist()))
-        ids, null, training, counts, known, base = next(unsqueezed(c, "i8", "u1", "u1", "i8", "i8", "f8") for kind, c in cells if kind == "texts")
-        score = np.zeros(len(ids))
-        for kind, cell in cells:
-            if kind == "sums":
-                text, total = unsqueezed(cell, "i4", "f8")
-                score[text] += total
-        return pa.table({"slice": table.column("slice").take(pa.array(np.zeros(len(ids), np.int64))), "number": pa.array(np.arange(len(ids)), pa.int32()), "doc_id": pa.array(ids, mask=null.view(bool)),
-                         "held_out": ~training.view(bool), "n_tokens": counts, "known": known, "base": base, "score": score})
-
-    def spelled(batches):
+    def scored(batches):
         for batch in batches:
-            for name, cell in zip(batch.column("slice").to_pylist(), batch.column("cell").to_pylist()):
-                text, word, times = unsqueezed(cell, "i4", "i8", "i4")
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(text), name)), pa.array(text), pa.array(word), pa.array(times)], ["slice", "number", "word", "times"])
-
-    sums = stored.where("kind = 'pairs'").select("slice", "cell").mapInArrow(partly, "slice long, kind string, cell binary")
-    texts = sums.union(stored.where("kind = 'texts'")).groupBy("slice").applyInArrow(
-        joined, "slice long, number int, doc_id long, held_out boolean, n_tokens long, known long, base double, score double")
-    rare = (stored.where("kind = 'rare'").select("slice", "cell").mapInArrow(spelled, "slice long, number int, word long, times int").join(table, "word", "left")
-            .withColumn("n", F.coalesce("n", F.lit(0))).groupBy("slice", "number").agg(
-                F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("more"),
-                F.sum(F.col("times") * F.log10((F.col("n") + 0.5) / (words.total + 0.5 * (words.distinct + 1)))).alias("rest")))
-    return texts.join(rare, ["slice", "number"], "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"), F.lit(words.total).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("rest", F.lit(0.0))).alias("base_score"), "score")
+            for texts, grams in zip(*(c.to_pylist() for c in batch.columns)):
+                ids, null, training, counts = unsqueezed(texts, "i8", "u1", "u1", "i8")
+                pairs, words = unsqueezed(grams, "i8", "i8")
+                bucket, pair, word = _estimates(pairs, words, total, 0)
+                chance = weights[bucket, 0] * pair + weights[bucket, 1] * word + weights[bucket, 2] / (distinct + 1)
+                base = np.log10((words + 0.5) / (total + 0.5 * (distinct + 1)))
+                starts = np.cumsum(counts) - counts
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids, mask=null.view(bool)), pa.array(~training.view(bool)), pa.array(counts), pa.array(np.add.reduceat((words > 0).astype(np.int64), starts)),
+                     pa.array(np.full(len(ids), total, np.int64)), pa.array(np.add.reduceat(base, starts)), pa.array(np.add.reduceat(np.log10(chance), starts))],
+                    ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    return stored.where("texts IS NOT NULL").select("texts", "grams").mapInArrow(
+        scored, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def document_scores(spark: SparkSession, tables: str) -> DataFrame:
