@@ -5,9 +5,11 @@ import random
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from triset.llm.language_model import score_texts
+from triset.llm.batches import hashes
+from triset.llm.language_model import distinct_grams, score_texts
 
 
 @pytest.mark.parametrize("counted_bytes", [1 << 25, 500])
@@ -43,6 +45,13 @@ def test_rare_words_of_many_keep_their_pairs(spark):
     assert score > 0.7 * base
 
 
+def test_a_pair_that_fills_the_texts_is_sent_once():
+    codes = np.array([1] * 100_000 + [0])
+    keys, word, pair = distinct_grams(codes, hashes([b"", b"of"]))
+    assert len(keys) == 5  # two words; "of" at the start, after "of", and the end after "of"
+    assert np.bincount(pair).max() == 99_999
+
+
 def test_chances_sum_to_one(spark):
     # after texts of one word each, an end is all but certain to follow a word
     rows = [(i, f"w{i * i % 37}") for i in range(2000)]

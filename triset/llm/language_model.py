@@ -23,8 +23,12 @@ from pyspark.sql import functions as F
 from triset.llm.batches import coded_words, hashes, mixed, run_hashes, slices, texts_of
 from triset.session import new_work_dir
 
+#: bytes of text in a slice; in larger ones fewer words and pairs are sent again
+COUNTED_SLICE = 16 << 20
 #: bytes of text whose words and pairs a task adds up at a time
 COUNTED_BYTES = 32 << 20
+#: tokens, in whole texts, whose counts are stored and scored at a time
+PART_TOKENS = 1 << 18
 #: cells for each mixture weight's estimates, on a logarithmic scale
 _CELLS = 64
 
@@ -60,16 +64,16 @@ def distinct_grams(codes: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np
 
 
 def count_grams(docs: DataFrame, folder: str, counted_bytes: int = COUNTED_BYTES) -> DataFrame:
-    """The slices of ``docs`` with the training counts of their words and pairs, stored under ``folder``.
+    """Parts of ``docs`` with the training counts of their words and pairs, stored under ``folder``.
 
     Rows: texts (id, null id, training, tokens of each text) and grams (count of each token's pair and word), packed;
-    trained, the training tokens of the slice. One further row has distinct, the number of different training words.
+    trained, the training tokens of the part. One further row has distinct, the number of different training words.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = np.uint64(size // counted_bytes + int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def packed(batches):
-        for number, batch in enumerate(slices(batches)):
+        for number, batch in enumerate(slices(batches, limit=COUNTED_SLICE)):
             name = (TaskContext.get().partitionId() << 32) + number
             codes, counts, words = coded_words([t.lower() for t in texts_of(batch)])
             codes, counts, words = np.insert(codes + 1, np.cumsum(counts), 0), counts + 1, np.concatenate([hashes([b""]), hashes(words)])
@@ -119,27 +123,33 @@ def count_grams(docs: DataFrame, folder: str, counted_bytes: int = COUNTED_BYTES
 
     def joined(table: pa.Table) -> pa.Table:
         cells: dict[str, list] = {}
+        rows: list[tuple] = []
         for _, kind, cell in sorted(zip(*(table.column(c).to_pylist() for c in ("bucket", "kind", "cell")))):
             cells.setdefault(kind, []).append(cell)
         if "distinct" in cells:
-            row = None, None, 0, sum(int(unsqueezed(c, "i8")[0][0]) for c in cells["distinct"])
+            rows.append((None, None, 0, sum(int(unsqueezed(c, "i8")[0][0]) for c in cells["distinct"])))
         else:
             codes, words = unsqueezed(cells["tokens"][0], "i4")[0], unsqueezed(cells["words"][0], "u8")[0]
             total = np.concatenate([unsqueezed(c, "i8")[0] for c in cells["grams"]])
             _, word, pair = distinct_grams(codes, words)
-            _, _, training, counts = unsqueezed(cells["texts"][0], "i8", "u1", "u1", "i8")
-            row = cells["texts"][0], squeezed(total[pair], total[word][codes]), int(counts[training.view(bool)].sum()), 0
-        return pa.table([pa.array([x], t) for x, t in zip(row, (pa.binary(), pa.binary(), pa.int64(), pa.int64()))], ["texts", "grams", "trained", "distinct"])
-
-    sent = docs.mapInArrow(packed, "bucket long, slice long, kind string, cell binary").repartition("bucket").sortWithinPartitions("bucket")
+            texts, pairs, singles = unsqueezed(cells["texts"][0], "i8", "u1", "u1", "i8"), total[pair], total[word][codes]
+            _, _, training, counts = texts
+            begun = np.cumsum(counts) - counts
+            starts = np.flatnonzero(np.diff(begun // PART_TOKENS, prepend=-1))
+            for start, end in zip(starts, [*starts[1:], len(counts)]):
+                first, last = begun[start], begun[end - 1] + counts[end - 1]
+                rows.append((squeezed(*(x[start:end] for x in texts)), squeezed(pairs[first:last], singles[first:last]), int(counts[start:end][training[start:end].view(bool)].sum()), 0))
+        return pa.table([pa.array(x, t) for x, t in zip(zip(*rows), (pa.binary(), pa.binary(), pa.int64(), pa.int64()))], ["texts", "grams", "trained", "distinct"])
+
+    sent = docs.mapInArrow(packed, "bucket long, slice long, kind string, cell binary").repartition(int(buckets), "bucket").sortWithinPartitions("bucket")
     totals = sent.mapInArrow(counted, "bucket long, slice long, kind string, cell binary")
     totals.groupBy("slice").applyInArrow(joined, "texts binary, grams binary, trained long, distinct long").write.parquet(f"{folder}/slices")
     return docs.sparkSession.read.parquet(f"{folder}/slices")
 
 
 def _estimates(pair: np.ndarray, word: np.ndarray, total: int, less: int) -> tuple[np.ndarray, ...]:
-    """Context bucket and the two estimates (pair, word) of each token of a slice, from the counts without ``less`` of it."""
-    context = np.roll(word, 1) - less  # a slice ends as its first text begins: with an end token
+    """Context bucket and the two estimates (pair, word) of each token of a part, from the counts without ``less`` of it."""
+    context = np.roll(word, 1) - less  # a part ends as its first text begins: with an end token
     return np.log2(np.maximum(context, 0) + 1).astype(np.int64), np.maximum(pair - less, 0) / np.maximum(context, 1), np.maximum(word - less, 0) / max(total - less, 1)
 
 
