@@ -1,4 +1,6 @@
-from triset.llm.licences import KNOWN_LICENCES, canonical, scan_licences
+import textwrap
+
+from triset.llm.licences import KNOWN_LICENCES, LONG_LICENCES, canonical, scan_licences
 
 
 def test_canonical_form():
@@ -17,6 +19,16 @@ def test_whole_texts_and_lines(spark):
     assert len(got) == len(rows) and all(got[k].licence is None and got[k].line_licences == [] for k in ("empty", None, 5, 7, 8))
 
 
+def test_long_licences_and_wrapped_headers(spark):
+    known = dict(reversed(KNOWN_LICENCES[:20]))
+    header = "/*\n * Copyright 2001 A. Person\n *\n" + "".join(f" * {line}\n" for line in textwrap.wrap(known["MIT"], 70)) + " */\nint main() {}\n"
+    bsd = next(text for name, text in KNOWN_LICENCES if name == "BSD-3-Clause")
+    rows = [(1, header), (2, bsd), (3, "Read this.\n\n" + textwrap.fill(bsd, 60) + "\n\nThanks."), (4, header.replace("free of charge", "at a charge"))]
+    got = {r.doc_id: (r.licence, r.line_licences) for r in scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: (None, ["MIT"]), 2: ("BSD-3-Clause", ["BSD-3-Clause"]), 3: (None, ["BSD-3-Clause"]), 4: (None, [])}
+    assert {name for name, *_ in LONG_LICENCES} == {"Apache-2.0", "MPL-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-3.0-only", "CC0-1.0"}
+
+
 def test_no_documents_and_no_licences(spark, documents, no_documents, odd_texts):
     assert scan_licences(no_documents).count() == 0
     assert scan_licences(documents).count() == len(odd_texts)
