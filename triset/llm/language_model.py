@@ -24,7 +24,7 @@ from triset.llm.batches import coded_words, hashes, mixed, run_hashes, slices, t
 from triset.session import new_work_dir
 
 #: bytes of text in a slice; in larger ones fewer words and pairs are sent again
-COUNTED_SLICE = 16 << 20
+COUNTED_SLICE = 12 << 20
 #: bytes of text whose words and pairs a task adds up at a time
 COUNTED_BYTES = 32 << 20
 #: tokens, in whole texts, whose counts are stored and scored at a time
@@ -72,27 +72,29 @@ def count_grams(docs: DataFrame, folder: str, counted_bytes: int = COUNTED_BYTES
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = np.uint64(size // counted_bytes + int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
+    def cells(name: int, batch: pa.RecordBatch) -> pa.RecordBatch:
+        codes, counts, words = coded_words([t.lower() for t in texts_of(batch)])
+        codes, counts, words = np.insert(codes + 1, np.cumsum(counts), 0), counts + 1, np.concatenate([hashes([b""]), hashes(words)])
+        training = ~held_out(batch.column("doc_id").to_pylist())
+        learnt = np.repeat(training, counts)
+        keys, word, pair = distinct_grams(codes, words)
+        times = np.bincount(pair, learnt, len(keys))
+        times[word] += np.bincount(codes, learnt, len(words))
+        single = np.zeros(len(keys), bool)
+        single[word] = True
+        home = int(mixed(np.array([name], np.uint64))[0] % buckets)
+        rows = [(home, "texts", squeezed(batch.column("doc_id").fill_null(0).to_numpy(), batch.column("doc_id").is_null().to_numpy(zero_copy_only=False), training, counts)),
+                (home, "tokens", squeezed(codes.astype(np.int32))), (home, "words", squeezed(words))]
+        bucket = ((keys >> np.uint64(32)) * buckets >> np.uint64(32)).astype(np.int64)
+        starts = np.flatnonzero(np.diff(bucket, prepend=-1))
+        for start, end in zip(starts, [*starts[1:], len(keys)]):
+            rows.append((int(bucket[start]), "grams", squeezed(np.diff(keys[start:end], prepend=np.uint64(0)), times[start:end].astype(np.int32), single[start:end])))
+        key, kind, cell = zip(*rows)
+        return pa.RecordBatch.from_arrays([pa.array(key, pa.int64()), pa.array([name] * len(rows), pa.int64()), pa.array(kind), pa.array(cell, pa.binary())], ["bucket", "slice", "kind", "cell"])
+
     def packed(batches):
         for number, batch in enumerate(slices(batches, limit=COUNTED_SLICE)):
-            name = (TaskContext.get().partitionId() << 32) + number
-            codes, counts, words = coded_words([t.lower() for t in texts_of(batch)])
-            codes, counts, words = np.insert(codes + 1, np.cumsum(counts), 0), counts + 1, np.concatenate([hashes([b""]), hashes(words)])
-            training = ~held_out(batch.column("doc_id").to_pylist())
-            learnt = np.repeat(training, counts)
-            keys, word, pair = distinct_grams(codes, words)
-            times = np.bincount(pair, learnt, len(keys))
-            times[word] += np.bincount(codes, learnt, len(words))
-            single = np.zeros(len(keys), bool)
-            single[word] = True
-            home = int(mixed(np.array([name], np.uint64))[0] % buckets)
-            rows = [(home, "texts", squeezed(batch.column("doc_id").fill_null(0).to_numpy(), batch.column("doc_id").is_null().to_numpy(zero_copy_only=False), training, counts)),
-                    (home, "tokens", squeezed(codes.astype(np.int32))), (home, "words", squeezed(words))]
-            bucket = ((keys >> np.uint64(32)) * buckets >> np.uint64(32)).astype(np.int64)
-            starts = np.flatnonzero(np.diff(bucket, prepend=-1))
-            for start, end in zip(starts, [*starts[1:], len(keys)]):
-                rows.append((int(bucket[start]), "grams", squeezed(np.diff(keys[start:end], prepend=np.uint64(0)), times[start:end].astype(np.int32), single[start:end])))
-            key, kind, cell = zip(*rows)
-            yield pa.RecordBatch.from_arrays([pa.array(key, pa.int64()), pa.array([name] * len(rows), pa.int64()), pa.array(kind), pa.array(cell, pa.binary())], ["bucket", "slice", "kind", "cell"])
+            yield cells((TaskContext.get().partitionId() << 32) + number, batch)
 
     def added(bucket: int, rows: list) -> pa.RecordBatch:
         """The cells of a bucket with total counts in place of hashes, and a row for its number of training words."""
