@@ -1,11 +1,9 @@
-"""Finds and removes passages that occur more than once, by relative Lempel-Ziv parsing.
-
-Documents are parsed against an index of all texts. The index is cut into reference blocks by
-anchors: of the short word runs inside a window, the one with the smallest hash. Equal windows have
-equal anchors, so the block that holds an anchor holds every copy of its windows, and each document
-is only compared with the blocks that its own anchors name. Where a window is found in its block,
-a factor starts; it is extended as long as the window that reaches one word further is found too, so
-its end is checked word by word. The factors are the duplicate spans.
+"""Finds and removes passages that occur more than once, by counting windows of words.
+
+Every window of a fixed number of words that starts in more than one place is repeated. Windows are
+grouped by anchors: of the short word runs inside a window, the one with the smallest hash. Equal
+windows have equal anchors, so all copies of a window meet in one group, where they are counted by
+the 64-bit hashes of their words. Repeated windows that overlap or touch make up a passage.
 """
 
 from __future__ import annotations
