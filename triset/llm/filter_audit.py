@@ -108,7 +108,7 @@ def filter_masks(docs: DataFrame, part: str = "source") -> DataFrame:
             cell = touched_cells(texts, cells)
             again = (shared.value[cell >> np.uint64(3)] >> (7 - (cell & np.uint64(7))).astype(np.uint8) & 1).all(axis=1)
             mask = failures(texts, pc.utf8_length(batch.column("text")).to_numpy())
-            repeated = pc.if_else(pa.array(again), batch.column("text"), pa.scalar(None, pa.string()))
+            repeated = pa.array([t if a else None for t, a in zip(texts, again)], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(mask, pa.int32()), repeated], ["doc_id", "part", "mask", "repeated"])
 
     rows = docs.mapInArrow(masked, "doc_id long, part string, mask int, repeated string")
