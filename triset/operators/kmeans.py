@@ -1,24 +1,19 @@
-"""k-means steps on Spark ML: best-of-several labelling, outlier screen, main clusters, side clusters.
+"""k-means steps: best-of-several labelling, outlier screen, main clusters, side clusters.
 
-Guards around ``pyspark.ml.clustering.KMeans``: k is capped by the number of
-distinct points (one distinct point, or k = 1, labels everything 0), and among
-several seeded starts the lowest within-cluster sum of squares wins, preferring
-starts that use every cluster. Labels are renumbered 0..k-1 in order of each
-cluster's smallest point_id so that they do not depend on the start.
+k is capped by the number of distinct points, and among several seeded starts the lowest
+within-cluster sum of squares wins. Labels are numbered 0..k-1 in order of each cluster's smallest
+point_id, so that they do not depend on the start.
 """
 
 from __future__ import annotations
 
-import warnings
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from triset.operators.joint_kmeans import fit_sets, label_sets
 from triset.session import checkpoint_root
 
 
@@ -28,28 +23,17 @@ class KMeansOptions:
     # fits stop on the tolerance; reaching this many iterations is reported
     max_iter: int = 1000
     tol: float = 1e-6
-    init_steps: int = 2
     # partitions of the fitted input; by default as many as the session's shuffle partitions
     partitions: int | None = None
-    # starts that run at the same time, each with its own cached vectors
-    parallel_starts: int = 4
-
-
-def _renumber(labelled: DataFrame, raw: str, keep: list[str]) -> DataFrame:
-    """Replace raw cluster ids by 0..k-1 ordered by each cluster's smallest point_id."""
-    firsts = labelled.groupBy(raw).agg(F.min("point_id").alias("_first")).orderBy("_first").collect()
-    mapping = F.create_map(*[v for i, r in enumerate(firsts) for v in (F.lit(r[raw]), F.lit(i))])
-    return labelled.select("point_id", *keep, mapping[F.col(raw)].cast("int").alias("label"))
 
 
 def kmeans_label(points: DataFrame, k: int, seed: int, options: KMeansOptions = KMeansOptions(),
                  x: str = "x", keep: list[str] | None = None, n: int | None = None) -> DataFrame:
     """point_id (+ keep), label for every point: k-means with the best of several seeded starts.
 
-    The input is laid out by point_id and persisted first, so a fit depends only on
-    the points and the seed, not on how the input arrived. That copy is kept on disk:
-    each fit caches its own vectors for the iterations, so a memory copy of the
-    input would hold the batch twice. The labels are computed once, into the checkpoint folder.
+    All starts share each pass over the points. The input is laid out by point_id and
+    persisted first, so a fit depends only on the points and the seed, not on how the input
+    arrived. The labels are computed once, into the checkpoint folder.
     """
     keep = keep or []
     if k < 1:
@@ -58,62 +42,22 @@ def kmeans_label(points: DataFrame, k: int, seed: int, options: KMeansOptions =
     if n == 0:
         return points.select("point_id", *keep, F.lit(0).alias("label")).limit(0)
     data = (
-        points.select("point_id", *keep, array_to_vector(F.col(x)).alias("features"))
+        points.select(F.lit(0).alias("data_set"), "point_id", F.col(x).alias("x"), *[F.col(c).alias(f"_{c}") for c in keep if c != x])
         .repartition(options.partitions or int(points.sparkSession.conf.get("spark.sql.shuffle.partitions")), "point_id")
-        .sortWithinPartitions("point_id")
-        .persist(StorageLevel.DISK_ONLY)
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
-        k_eff = min(k, n)
-        if k_eff > 1:
-            best, full = _best_fit(data, k_eff, seed, options)
-            if not full:
-                distinct = data.select("features").distinct().limit(k_eff).count()
-                if distinct < k_eff:
-                    k_eff = distinct
-                    seed -= options.starts  # the same seeds serve the smaller k
-                for _ in range(3):
-                    if full or k_eff <= 1:
-                        break
-                    seed += options.starts
-                    best, full = _best_fit(data, k_eff, seed, options)
-        if k_eff <= 1:
-            labelled = data.select("point_id", *keep, F.lit(0).alias("label"))
-        else:
-            labelled = _renumber(best.transform(data).select("point_id", *keep, "prediction"), "prediction", keep)
+        fits = fit_sets(data, {0: k}, {0: n}, seed, max(1, options.starts), options.max_iter, options.tol)
         checkpoint_root(points.sparkSession)
-        return labelled.checkpoint()
+        kept = [F.col("x" if c == x else f"_{c}").alias(c) for c in keep]
+        return label_sets(data, fits).select("point_id", *kept, "label").checkpoint()
     finally:
         data.unpersist()
 
 
-def _fit_start(data: DataFrame, k: int, seed: int, options: KMeansOptions):
-    """One seeded start: (model, within-cluster sum of squares, every cluster non-empty)."""
-    km = KMeans(k=k, seed=seed, maxIter=options.max_iter, tol=options.tol,
-                initSteps=options.init_steps, featuresCol="features", predictionCol="prediction")
-    # a projection of the cached input: ML then keeps its own deserialised vectors for the iterations
-    model = km.fit(data.select("features"))
-    summary = model.summary
-    if summary.numIter >= options.max_iter:
-        warnings.warn(f"k-means with k={k} and seed {seed} stopped at {options.max_iter} iterations before it converged")
-    return model, summary.trainingCost, sum(1 for c in summary.clusterSizes if c > 0) == k
-
-
-def _best_fit(data: DataFrame, k: int, seed: int, options: KMeansOptions):
-    """The lowest-cost start among ``options.starts`` seeds (seed, seed + 1, ...), and whether it uses every cluster.
-
-    Starts that use every cluster come first. The winner is chosen in start order, so it
-    doesn't depend on which of the concurrent fits ends first.
-    """
-    with ThreadPoolExecutor(max_workers=options.parallel_starts) as pool:
-        fits = list(pool.map(lambda s: _fit_start(data, k, s, options), range(seed, seed + max(1, options.starts))))
-    model, _, full = min(fits, key=lambda fit: (not fit[2], fit[1]))
-    return model, full
-
-
-def screen_k(k: int, screen_factor: int, batch: int) -> int:
-    """Clusters for the outlier screen: least(screen_factor * k, floor(batch / 10)), at least 1."""
-    return max(1, min(screen_factor * k, batch // 10))
+def screen_k(k: int, screen_factor: int, batch: int, points_per_cluster: int = 10) -> int:
+    """Clusters for the outlier screen: least(screen_factor * k, floor(batch / points_per_cluster)), at least 1."""
+    return max(1, min(screen_factor * k, batch // points_per_cluster))
 
 
 def screen_outliers(batch: DataFrame, k: int, screen_factor: int, seed: int,

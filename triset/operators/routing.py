@@ -13,11 +13,15 @@ vectorised batch form is the default.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from triset import FEATURES
 from triset.functions.distance import (
+    ROUTE_TYPE,
     ClusterSet,
     all_distances,
     nearest_cluster,
@@ -84,6 +88,44 @@ def route(points: DataFrame, clusters: ClusterSet, d: int = FEATURES, keep: list
     )
 
 
+def route_sets(points: DataFrame, clusters: dict[int, ClusterSet], thr: float) -> DataFrame:
+    """``points`` (data_set, x and others) with set_kind, cluster_key and distance, each routed among the clusters of its own data set.
+
+    The rule is that of ``route``, for any number of cluster sets in one pass over the points. A data set
+    without clusters has all its points held back.
+    """
+    parts = {g: [(sub.centres.T.copy(), sub.sds.T.copy(), np.asarray(sub.keys), sub.flat()) for sub in (c.subset("DS"), c.subset("CS")) if sub.size]
+             for g, c in clusters.items()}
+    kinds = {g: [kind for kind in ("DS", "CS") if kind in c.kinds] for g, c in clusters.items()}
+    columns = points.columns
+
+    def routed(batches):
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            number, x = batch.column("data_set").to_numpy(), batch.column("x").flatten().to_numpy().reshape(batch.num_rows, -1)
+            kind, key, distance = np.full(len(x), "RS", object), np.zeros(len(x), np.int64), np.full(len(x), np.inf)
+            for g in np.unique(number).tolist():
+                for name, (centres, sds, keys, flat) in zip(kinds.get(g, ()), parts.get(g, ())):
+                    left = np.flatnonzero((number == g) & (kind == "RS"))
+                    step = max(1, 200_000 // len(keys))
+                    for rows in (left[at : at + step] for at in range(0, len(left), step)):
+                        squares = np.zeros((len(rows), len(keys)))
+                        with np.errstate(divide="ignore", invalid="ignore"):
+                            for values, c, sd in zip(x[rows].T, centres, sds):
+                                squares += ((values[:, None] - c) / sd) ** 2
+                        squares[:, flat] = np.inf
+                        best = squares.argmin(axis=1)
+                        least = np.sqrt(squares[np.arange(len(rows)), best])
+                        hit = least < thr
+                        kind[rows[hit]], key[rows[hit]], distance[rows[hit]] = name, keys[best[hit]], least[hit]
+            held = kind == "RS"
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(kind, pa.string()), pa.array(key.astype(np.int32), mask=held), pa.array(distance, mask=held)],
+                                             [*columns, "set_kind", "cluster_key", "distance"])
+
+    return points.mapInArrow(routed, T.StructType([*points.schema.fields, *ROUTE_TYPE.fields]))
+
+
 def point_cluster_distances(points: DataFrame, clusters: ClusterSet, d: int = FEATURES) -> DataFrame:
     """point_id, cluster_key, distance (+inf for flat clusters), eligible: one row per point and main cluster."""
     main = clusters.subset("DS")

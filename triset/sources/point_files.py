@@ -86,14 +86,16 @@ def quarantine_point_lines(lines: DataFrame, d: int = FEATURES) -> DataFrame:
     )
 
 
-def typed_points(lines: DataFrame, d: int = FEATURES) -> DataFrame:
+def typed_points(lines: DataFrame, d: int = FEATURES, keys: tuple[str, ...] = ("point_id",)) -> DataFrame:
     """One row per point_id with a valid line; the larger file_name, then line_no, wins.
 
+    With ``keys`` of file_name and point_id each file is a data set of its own, where the last line wins.
+
     Columns: point_id, true_cluster, x, file_name, line_no. Independent of input order
     and partitioning: the winner is fixed by (file_name, line_no).
     """
     parsed = parse_point_lines(lines, d)
-    w = Window.partitionBy("point_id").orderBy(F.col("file_name").desc(), F.col("line_no").desc())
+    w = Window.partitionBy(*keys).orderBy(F.col("file_name").desc(), F.col("line_no").desc())
     return (
         parsed.withColumn("_rn", F.row_number().over(w))
         .where(F.col("_rn") == 1)
@@ -102,7 +104,7 @@ def typed_points(lines: DataFrame, d: int = FEATURES) -> DataFrame:
 
 
 def read_point_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Read raw point text files as (file_name, line_no, line) with 1-based line numbers.
+    """Read raw point text files, also those in subfolders, as (file_name, line_no, line) with 1-based line numbers.
 
     Files are split across tasks by byte range. Each split's lines are numbered
     inside the split (``monotonically_increasing_id`` counts rows of a task in
@@ -112,7 +114,7 @@ def read_point_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """
     checkpoint_root(spark)
     raw = (
-        spark.read.text(paths)
+        spark.read.text(paths, recursiveFileLookup=True)
         .select(
             F.col("value").alias("line"),
             F.col("_metadata.file_path").alias("file_name"),
