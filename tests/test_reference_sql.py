@@ -9,7 +9,7 @@ from tests.compare import assert_same, duck
 
 MODULES = [
     "triset.plans.ingest", "triset.plans.models", "triset.plans.rounds", "triset.plans.routing",
-    "triset.plans.evaluation", "triset.plans.reports", "triset.streaming.jobs",
+    "triset.plans.evaluation", "triset.plans.reports", "triset.streaming.jobs", "triset.plans.catch_up", "triset.plans.calibration",
 ]
 
 

@@ -82,7 +82,11 @@ def test_waves_and_long_results(spark, scratch, monkeypatch):
     monkeypatch.setattr("triset.operators.joint_clustering.MAX_CENTRES", 1)
     monkeypatch.setattr(text_files, "LINES_PER_FILE", 500)
     truth = write_inputs(f"{scratch}/in")
-    rows = cluster_text_files(spark, f"{scratch}/in/drop 1+2", f"{scratch}/out", k=3).collect()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = cluster_text_files(spark, f"{scratch}/in/drop 1+2", f"{scratch}/out", k=3).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     written = results(spark, f"{scratch}/out")
     check({name.removeprefix("drop 1+2/"): points for name, points in truth.items() if name.startswith("drop")}, rows, written)
     assert written["large.txt"][1] > 1
