@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from triset.llm.mixing import measured, mix_sources, mixed_documents, permuted, source_targets
+from triset.llm.mixing import measured, mix_sources, mixed_documents, permuted, shard_counts, source_table
 
 
 def test_permutation():
@@ -14,10 +14,25 @@ def test_permutation():
     assert (out != permuted(index, np.full(size, size), np.full(size, 78, np.uint64))).any()
 
 
-def test_targets_share_what_a_source_cannot_take():
-    assert source_targets([100, 100, 100], (5, 2, 1), 3) == pytest.approx([187.5, 75, 37.5])
-    assert source_targets([10, 100, 100], (5, 2, 1), 3) == pytest.approx([30, 120, 60])
-    assert source_targets([0, 0], (5, 2), 3) == [0, 0]
+@pytest.mark.parametrize("sizes, weights, wanted", [([100, 100, 100], (5, 2, 1), [187.5, 75, 37.5]), ([10, 100, 100], (5, 2, 1), [30, 120, 60]),
+                                                    ([0, 0], (5, 2), [0, 0]), ([1, 4, 50, 3000], (9, 8, 7, 1), [3, 12, 150, 2890])])
+def test_targets_share_what_a_source_cannot_take(spark, sizes, weights, wanted):
+    rows = spark.createDataFrame([(f"s{i}", n) for i, n in enumerate(sizes)], "source string, size long")
+    assert [r.target for r in source_table(rows, weights, 3).orderBy("number").collect()] == pytest.approx(wanted)
+
+
+def test_many_blocks_are_drawn():
+    """More than a trillion words."""
+    counts = shard_counts(10**10, 1000, 3)
+    assert counts.sum() == 10**10 and abs(counts - 10**7).max() < 10**5
+
+
+def test_ids_that_are_missing_or_shared(spark):
+    """Every text is taken by itself, beside a column whose name clashes."""
+    texts = [" ".join(f"{name}{i}" for i in range(40)) for name in "abcd"]
+    rows = [(None, texts[0], "x", 1), (None, texts[1], "x", 2), (7, texts[2], "x", 3), (7, texts[3], "x", 4), (7, texts[3], "x", 4)]
+    got = mixed_documents(spark.createDataFrame(rows, "doc_id long, text string, source string, _parts int"), block=8).collect()
+    assert sorted(r.text for r in got) == texts and sorted(r._parts for r in got) == [1, 2, 3, 4]
 
 
 def test_words_taken(spark, documents, odd_texts):

@@ -66,7 +66,8 @@ def test_one_document_of_each_group_stays(documents, odd_texts):
 def test_repeated_rows_and_null_ids(spark):
     docs = spark.createDataFrame([(1, "a b c d e f"), (1, "a b c d e f"), (2, "a b c d e f"), (None, "a b c d e f"), (1, "quite another text")], "doc_id long, text string")
     assert {r.class_id for r in nd.near_duplicates(docs).where("doc_id = 2").collect()} == {1}
-    assert [r.doc_id for r in nd.distinct_documents(docs).collect()] == [1]
+    kept = [(1, "a b c d e f"), (1, "quite another text"), (None, "a b c d e f")]
+    assert sorted(map(tuple, nd.distinct_documents(docs).collect()), key=str) == kept
 
 
 def test_no_documents(no_documents):
@@ -77,3 +78,10 @@ def test_components_of_chains(spark):
     chain = [(i, i + 1) for i in range(0, 40)] + [(100, 101), (101, 101), (None, 3), (102, 100)]
     got = {r.node: r.component for r in components(spark.createDataFrame(chain, "a long, b long")).collect()}
     assert got == {**{i: 0 for i in range(41)}, 100: 100, 101: 100, 102: 100}
+
+
+def test_documents_with_missing_or_shared_ids_stay(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(30)) for name in "abc"]
+    rows = [(None, texts[0]), (None, texts[1]), (4, texts[0]), (4, texts[2]), (4, texts[2]), (5, texts[2])]
+    got = nd.distinct_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text[0]) for r in got) == [(0, "a"), (0, "b"), (4, "a"), (4, "c")]

@@ -38,6 +38,13 @@ def test_repeated_rows_are_further_occurrences(spark):
     assert sorted(r.n_removed for r in without_repeats(docs).collect()) == [0, 39, 40, 40]
 
 
+@pytest.mark.parametrize("kind", ["long", "string"])
+def test_columns_named_like_our_own_stay(spark, kind):
+    text = " ".join(map(str, range(40)))
+    docs = spark.createDataFrame([(1, text, 5), (2, text, 6)], "doc_id long, text string, key long").selectExpr("doc_id", "text", f"cast(key as {kind}) AS key", "7 AS spans")
+    assert sorted((r.doc_id, str(r.key), r.spans, r.n_removed) for r in without_repeats(docs).collect()) == [(1, "5", 7, 40), (2, "6", 7, 40)]
+
+
 def test_different_windows_around_a_common_phrase_stay(spark):
     docs = spark.range(400_000).selectExpr("id AS doc_id", "concat('of these texts start with a small phrase ', id) AS text")
     assert without_repeats(docs, 9).where("n_removed > 0").count() == 0

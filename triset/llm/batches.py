@@ -22,6 +22,14 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int =
         starts = np.flatnonzero(np.diff(piece, prepend=-1))
         for start, end in zip(starts, [*starts[1:], batch.num_rows]):
             yield batch.slice(start, end - start)
+    pa.default_memory_pool().release_unused()  # the worker waits for its next task without it
+
+
+def unused(name: str, columns: Iterable[str]) -> str:
+    """``name``, or a longer one if a column has it already."""
+    while name.lower() in {c.lower() for c in columns}:
+        name = f"_{name}"
+    return name
 
 
 def texts_of(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:

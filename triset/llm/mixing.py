@@ -11,14 +11,16 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from triset.llm.batches import mixed, slices, texts_of
+from triset.llm.batches import mixed, slices, texts_of, unused
 from triset.llm.positions import with_start
 from triset.session import checkpoint_root
 
 BLOCK_WORDS = 128
+#: sources up to which their table is broadcast
+BROADCAST_SOURCES = 100_000
 
 
 def permuted(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray:
@@ -40,23 +42,29 @@ def permuted(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray
     return out.astype(np.int64)
 
 
-def source_targets(sizes: list[int], weights: tuple[float, ...], most: float) -> list[float]:
-    """Shares of the total size by weight (repeating), none above ``most`` times its source's size.
+def source_table(sizes: DataFrame, weights: tuple[float, ...], most: float) -> DataFrame:
+    """number, source, source_size and target of each source in ``sizes`` (source, size), stored in the checkpoint folder.
 
-    What a source can't take is shared again by weight among those below their limit.
+    Targets are shares of the total size by weight, none above ``most`` times its source's size. What a
+    source can't take is shared again by weight among those below their limit: all of these get the same
+    amount for each unit of weight, and a pass over the sources corrects it until no further one is above.
     """
-    share = np.array([weights[i % len(weights)] for i in range(len(sizes))], float)
-    limit, target, open_ = most * np.array(sizes, float), np.zeros(len(sizes)), np.ones(len(sizes), bool)
-    left = float(sum(sizes))
-    while open_.any() and left > 0:
-        target[open_] = left * share[open_] / share[open_].sum()
-        above = open_ & (target > limit)
-        if not above.any():
-            break
-        target[above] = limit[above]
-        left -= limit[above].sum()
-        open_ &= ~above
-    return target.tolist()
+    checkpoint_root(sizes.sparkSession)
+    number = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1  # one row for each source
+    found = sizes.groupBy("source").agg(F.sum("size").alias("source_size")).withColumn("number", number)
+    weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (F.col("number") % len(weights) + 1).cast("int"))
+    table = found.select("number", "source", "source_size", weight.alias("weight"), (F.col("source_size") * float(most)).alias("limit")).checkpoint()
+    total, each, before = table.agg(F.sum("source_size")).first()[0] or 0, 0.0, None
+    while each != before:
+        full = F.col("limit") <= F.col("weight") * each
+        taken, open_ = table.agg(F.sum(F.when(full, F.col("limit"))), F.sum(F.when(~full, F.col("weight")))).first()
+        each, before = (total - (taken or 0.0)) / open_ if open_ else float("inf"), each
+    return table.select("number", "source", "source_size", F.least("limit", F.col("weight") * each).alias("target"))
+
+
+def shard_counts(quota: int, shards: int, seed: int) -> np.ndarray:
+    """How many of a source's blocks each output shard takes: a multinomial draw whose sum is the quota."""
+    return np.random.default_rng(seed).multinomial(quota, np.full(shards, 1 / shards))
 
 
 def measured(docs: DataFrame) -> DataFrame:
@@ -82,25 +90,26 @@ def mix_sources(sizes: DataFrame, *, weights: tuple[float, ...] = (5, 2, 1), mos
 
     ``sizes`` comes from ``measured``. The mix has a row for each part of a document in each place:
     shard, place (in the source's sequence), repeat (0 the first time the words are taken), doc_id,
-    first (word), words. Sources, ordered by code point with null last, get ``weights`` in turn. The
-    source table, one row each, passes through the driver. Counts for the shards are drawn as a
-    multinomial that is held to each source's total, so the totals meet the targets to within a block.
+    first (word), words. Sources, ordered by code point with null last, get ``weights`` in turn. Tasks draw
+    how many blocks each shard takes from a source, by a multinomial that is held to the source's total, so
+    the totals meet the targets to within a block.
     """
     spark = sizes.sparkSession
     shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    found = sizes.groupBy("source").agg(F.sum("size").alias("source_size")).collect()
-    found.sort(key=lambda r: (r.source is None, r.source or ""))
-    targets = source_targets([r.source_size for r in found], weights, most)
-    sources = spark.createDataFrame([(i, r.source, r.source_size, t) for i, (r, t) in enumerate(zip(found, targets))],
-                                    "number int, source string, source_size long, target double")
-    blocks = np.array([-(-r.source_size // block) for r in found], np.int64)
-    quota = np.array([min(round(t * b / r.source_size), int(most * b)) if r.source_size else 0 for r, t, b in zip(found, targets, blocks)], np.int64)
-
-    draw, left, draws = np.random.default_rng(seed), quota.copy(), []
-    for shard in range(shards):
-        taken = draw.multivariate_hypergeometric(left, left.sum() // (shards - shard), method="marginals") if left.any() else left * 0
-        draws += [(shard, i, int(f), int(f + n - 1), int(blocks[i])) for i, (f, n) in enumerate(zip(quota - left, taken)) if n]
-        left = left - taken
+    sources = source_table(sizes, weights, most)
+    known = F.broadcast(sources) if sources.count() <= BROADCAST_SOURCES else sources
+    blocks = F.ceil(F.col("source_size") / block)
+    quota = F.least(F.round(F.col("target") * blocks / F.col("source_size")), F.floor(blocks * float(most))).cast("long")
+
+    def drawn(batches):
+        for batch in batches:
+            for number, quota, size in zip(*(batch.column(c).to_pylist() for c in ("number", "quota", "size"))):
+                counts = shard_counts(quota, shards, seed * 1_000_003 + number)
+                ends = np.cumsum(counts)
+                taken = np.flatnonzero(counts)
+                same = lambda value, kind: pa.array(np.full(len(taken), value), kind)
+                yield pa.RecordBatch.from_arrays([pa.array(taken, pa.int32()), same(number, pa.int32()), pa.array((ends - counts)[taken]), pa.array(ends[taken] - 1),
+                                                  same(size, pa.int64())], ["shard", "number", "first", "last", "size"])
 
     @F.pandas_udf("long")
     def block_of(number: pd.Series, place: pd.Series, size: pd.Series) -> pd.Series:
@@ -108,10 +117,11 @@ def mix_sources(sizes: DataFrame, *, weights: tuple[float, ...] = (5, 2, 1), mos
         key = mixed(np.uint64(seed) + number.to_numpy().astype(np.uint64) * np.uint64(1 << 32) + turn.to_numpy().astype(np.uint64))
         return pd.Series(permuted((place % size).to_numpy(), size.to_numpy(), key))
 
-    places = (spark.createDataFrame(draws, "shard int, number int, first long, last long, size long").repartition(shards, "shard")
+    draws = sources.where("source_size > 0").select("number", quota.alias("quota"), blocks.alias("size"))
+    places = (draws.mapInArrow(drawn, "shard int, number int, first long, last long, size long").repartition(shards, "shard")
               .select("shard", "number", F.explode(F.sequence("first", "last")).alias("place"), "size")
               .select("shard", "number", "place", F.expr("place div size").alias("repeat"), block_of("number", "place", "size").alias("block")))
-    numbered = sizes.join(F.broadcast(sources), sizes.source.eqNullSafe(sources.source)).where("size > 0").select("doc_id", "number", "size")
+    numbered = sizes.join(known, sizes.source.eqNullSafe(sources.source)).where("size > 0").select("doc_id", "number", "size")
     spans = with_start(numbered, "number", ["doc_id"], "size")
     first, last = F.greatest("start", F.col("block") * block), F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block)
     parts = (spans.withColumn("block", F.explode(F.sequence(F.expr(f"start div {block}"), F.expr(f"(start + size - 1) div {block}"))))
@@ -124,17 +134,22 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix as documents with the columns of ``docs``: one row for each time a document is taken.
 
     A document that is taken in part keeps the words taken, joined by single spaces; one taken whole
-    keeps its text as it is. n_chars, if there, is set anew. Documents without words are left out.
+    keeps its text as it is. n_chars, if there, is set anew. Documents without words are left out. Rows
+    equal in id, source and text count once.
     """
-    mix, _ = mix_sources(measured(docs), **options)
-    taken = mix.groupBy("doc_id", "repeat").agg(F.sort_array(F.collect_list(F.struct("first", "words"))).alias("_parts")).drop("repeat")
-    joined = docs.join(taken, "doc_id").select(*docs.columns, "_parts")
+    key, own = unused("key", docs.columns), unused("parts", docs.columns)
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "source", "text"))
+    mix, _ = mix_sources(measured(keyed.select(F.col(key).alias("doc_id"), "source", "text")), **options)
+    taken = mix.groupBy(F.col("doc_id").alias(key), "repeat").agg(F.sort_array(F.collect_list(F.struct("first", "words"))).alias(own)).drop("repeat")
+    nth = unused("nth", keyed.columns)
+    once = keyed.withColumn(nth, F.row_number().over(Window.partitionBy(key).orderBy(key))).where(F.col(nth) == 1)
+    joined = once.join(taken, key).select(*[F.col(f"`{c}`") for c in docs.columns], own)
     names, at = docs.columns, docs.columns.index("text")
 
     def cut(batches):
         for batch in slices(batches):
             texts = []
-            for text, parts in zip(texts_of(batch), batch.column("_parts").to_pylist()):
+            for text, parts in zip(texts_of(batch), batch.column(own).to_pylist()):
                 words = text.split()
                 whole = sum(p["words"] for p in parts) >= len(words)
                 texts.append((text if whole else b" ".join(w for p in parts for w in words[p["first"] : p["first"] + p["words"]])).decode())
@@ -152,6 +167,6 @@ def document_shares(spark: SparkSession, tables: str) -> DataFrame:
     sizes = measured(spark.read.parquet(f"{tables}/documents.parquet"))
     mix, sources = mix_sources(sizes)
     taken = mix.groupBy("doc_id").agg(F.sum("words").alias("taken"))
-    known = sizes.join(F.broadcast(sources), sizes.source.eqNullSafe(sources.source)).select("doc_id", "size", "source_size", "target")
+    known = sizes.join(sources, sizes.source.eqNullSafe(sources.source)).select("doc_id", "size", "source_size", "target")
     return (known.join(taken, known.doc_id.eqNullSafe(taken.doc_id), "left")
             .select(known.doc_id, "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")))

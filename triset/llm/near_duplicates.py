@@ -188,9 +188,14 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
 
 
 def distinct_documents(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates: that with the smallest doc_id."""
+    """``docs`` with one document of each group of near duplicates: that with the smallest doc_id.
+
+    Rows equal in id and text count as one document. Different texts under one id stay if any of them does.
+    Documents without an id can't be told apart by one, and all stay.
+    """
     kept = near_duplicates(docs, similarity).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return named.select(*[F.col(f"`{c}`") for c in docs.columns]).union(docs.where("doc_id is null"))
 
 
 def document_classes(spark: SparkSession, tables: str) -> DataFrame:

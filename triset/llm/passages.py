@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triset.llm.batches import binary, coded_words, hashes, mixed, ragged, run_hashes, slices, texts_of
+from triset.llm.batches import binary, coded_words, hashes, mixed, ragged, run_hashes, slices, texts_of, unused
 
 #: words in a window, and in the runs among which its anchor is chosen
 WINDOW_WORDS, ANCHOR_WORDS = 35, 8
@@ -159,14 +159,16 @@ def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """
     docs = docs.drop("n_words", "n_removed")
     names = docs.columns
-    keyed = docs.withColumn("key", F.xxhash64("doc_id", "text"))
-    spans = repeated_windows(keyed, window).groupBy("key").agg(F.collect_list(F.struct("first", "bits")).alias("_spans"))
-    joined = keyed.join(spans, "key", "left").select(*names, "_spans")
+    key, found = unused("key", names), unused("spans", names)
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    windows = repeated_windows(keyed.select(F.col(key).alias("key"), "text"), window)
+    spans = windows.groupBy(F.col("key").alias(key)).agg(F.collect_list(F.struct("first", "bits")).alias(found))
+    joined = keyed.join(spans, key, "left").select(*[F.col(f"`{c}`") for c in names], found)
 
     def cut(batches):
         for batch in slices(batches):
             texts, n_words, n_removed = batch.column("text").to_pylist(), [], []
-            for i, (text, spans) in enumerate(zip(texts_of(batch), batch.column("_spans"))):
+            for i, (text, spans) in enumerate(zip(texts_of(batch), batch.column(found))):
                 words, gone = text.split(), 0
                 if spans.is_valid:
                     first, bits = (x.to_numpy().astype(np.int64) for x in spans.values.flatten())
