@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,11 +23,15 @@ from triset.functions.distance import (
     nearest_pair,
     nearest_pair_udf,
     pair_distance_array,
+    pair_distances_numpy,
     threshold,
 )
+from triset.functions.summary import centre, spread
+from triset.session import checkpoint_root
 
 DEFAULT_METHOD = "udf"
-from triset.functions.summary import centre, spread
+#: clusters in a block of the blocked search, on average
+BLOCK_CLUSTERS = 2000
 
 
 def _sets_by_model(clusters: DataFrame, d: int) -> dict[int, ClusterSet]:
@@ -77,6 +83,60 @@ def _nearest_by_model(rows: DataFrame, sets: dict[int, ClusterSet], thr: float,
     return _per_model(sets, lambda ts: nearest_pair(F.col("_c"), F.col("_sd"), F.col("cluster_key"), ts, thr, exclude_self))
 
 
+def few_clusters(clusters: DataFrame) -> bool:
+    """Whether the clusters are few enough to be collected and sent to every task."""
+    return clusters.limit(MAX_CLUSTERS + 1).count() <= MAX_CLUSTERS
+
+
+def nearest_by_blocks(left: DataFrame, right: DataFrame, thr: float, d: int) -> DataFrame:
+    """model_id, key1, key2, distance: for each cluster of ``left`` the nearest other one of ``right`` in its model, below ``thr``.
+
+    Both hold clusters of any number; a cluster isn't compared with itself. Clusters are cut into blocks by
+    their centres. A pair of clusters below the threshold differs in each dimension by less than thr times
+    the larger of both spreads, so blocks whose ranges lie farther apart never meet.
+    """
+    checkpoint_root(left.sparkSession)
+
+    def blocks(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        parts = max(1, rows.count() // BLOCK_CLUSTERS)
+        cut = (_with_stats(rows).select("model_id", "set_kind", "cluster_key", "_c", "_sd")
+               .repartitionByRange(parts, "model_id", *[F.get("_c", F.lit(i)) for i in range(d)]).withColumn("block", F.spark_partition_id()).checkpoint())
+        cut = cut.toDF(*cut.columns)  # both sides may come from one table, and Spark tells columns apart by their origin
+        side = lambda f, column: F.array(*[f(F.get(column, F.lit(i))) for i in range(d)])
+        return cut, cut.groupBy("model_id", "block").agg(side(F.min, "_c").alias("low"), side(F.max, "_c").alias("high"), side(F.max, "_sd").alias("sd"))
+
+    (a, a_boxes), (b, b_boxes) = blocks(left), blocks(right)
+    x, y = a_boxes.alias("x"), b_boxes.alias("y")
+    apart = lambda i: (F.greatest(F.get("x.low", i) - F.get("y.high", i), F.get("y.low", i) - F.get("x.high", i))
+                       > thr * F.greatest(F.get("x.sd", i), F.get("y.sd", i)) * (1 + 1e-9))
+    near = x.join(y, "model_id").where(~F.exists(F.sequence(F.lit(0), F.lit(d - 1)), apart)).select("model_id", F.col("x.block").alias("i"), F.col("y.block").alias("j"))
+    met = near.checkpoint()
+
+    def compared(left: pa.Table, right: pa.Table) -> pa.Table:
+        best_key, best = np.zeros(left.num_rows, np.int64), np.full(left.num_rows, np.inf)
+        if left.num_rows and right.num_rows:
+            stack = lambda table, name: np.array(table.column(name).to_pylist(), float).reshape(table.num_rows, -1)
+            order = np.argsort(right.column("cluster_key").to_numpy())
+            keys, kinds = right.column("cluster_key").to_numpy()[order], np.array(right.column("set_kind").to_pylist())[order]
+            centres, spreads, step = stack(right, "_c")[order], stack(right, "_sd")[order], max(1, 2_000_000 // (len(keys) * d))
+            own, own_kind, c, sd = left.column("cluster_key").to_numpy(), np.array(left.column("set_kind").to_pylist()), stack(left, "_c"), stack(left, "_sd")
+            for lo in range(0, len(own), step):
+                part = slice(lo, lo + step)
+                distance = pair_distances_numpy(c[part], sd[part], centres, spreads)
+                distance[(own[part, None] == keys) & (own_kind[part, None] == kinds)] = np.inf
+                at = distance.argmin(axis=1)
+                best_key[part], best[part] = keys[at], distance[np.arange(len(at)), at]
+        hit = best < thr
+        model = left.column("model_id").filter(pa.array(hit))
+        return pa.table({"model_id": model.cast(pa.int32()), "key1": left.column("cluster_key").filter(pa.array(hit)).cast(pa.int32()),
+                         "key2": pa.array(best_key[hit], pa.int32()), "distance": pa.array(best[hit])})
+
+    dealt = lambda rows, name: rows.withColumnRenamed("block", name).join(met, ["model_id", name]).groupBy("model_id", "i", "j")
+    found = dealt(a, "i").cogroup(dealt(b, "j")).applyInArrow(compared, "model_id int, key1 int, key2 int, distance double")
+    best = found.groupBy("model_id", "key1").agg(F.min(F.struct("distance", "key2")).alias("_b"))
+    return best.select("model_id", "key1", "_b.key2", "_b.distance")
+
+
 def close_side_pairs(clusters: DataFrame, d: int = FEATURES, method: str = DEFAULT_METHOD,
                      sets: dict[int, ClusterSet] | None = None) -> DataFrame:
     """model_id, key1, key2, distance: each side cluster's nearest other side cluster below the threshold.
@@ -87,6 +147,8 @@ def close_side_pairs(clusters: DataFrame, d: int = FEATURES, method: str = DEFAU
     collected cluster sets when the caller already holds them.
     """
     side = clusters.where(F.col("set_kind") == "CS")
+    if sets is None and not few_clusters(side):
+        return nearest_by_blocks(side, side, threshold(d), d)
     sets = sets if sets is not None else _sets_by_model(side, d)
     sets = {m: s.subset("CS") for m, s in sets.items()}
     best = _nearest_by_model(side, sets, threshold(d), True, method)
@@ -100,9 +162,11 @@ def close_side_pairs(clusters: DataFrame, d: int = FEATURES, method: str = DEFAU
 def side_to_main_nearest(clusters: DataFrame, d: int = FEATURES, method: str = DEFAULT_METHOD,
                          sets: dict[int, ClusterSet] | None = None) -> DataFrame:
     """model_id, side_key, main_key, distance: each side cluster's nearest main cluster below the threshold."""
-    sets = sets if sets is not None else _sets_by_model(clusters.where(F.col("set_kind") == "DS"), d)
+    side, main = clusters.where(F.col("set_kind") == "CS"), clusters.where(F.col("set_kind") == "DS")
+    if sets is None and not few_clusters(main):
+        return nearest_by_blocks(side, main, threshold(d), d).withColumnsRenamed({"key1": "side_key", "key2": "main_key"})
+    sets = sets if sets is not None else _sets_by_model(main, d)
     sets = {m: s.subset("DS") for m, s in sets.items()}
-    side = clusters.where(F.col("set_kind") == "CS")
     best = _nearest_by_model(side, sets, threshold(d), False, method)
     return (
         _with_stats(side).select("model_id", F.col("cluster_key").alias("side_key"), best.alias("_b"))
@@ -167,22 +231,38 @@ def resolve_merges(keys: list[int], pairs: list[tuple[int, int]]) -> dict[int, i
     return {k: root(k) for k in keys}
 
 
+def merge_groups(pairs: DataFrame) -> DataFrame:
+    """``pairs`` (model_id, key1, key2: each cluster's nearest other one) with root, equal for all pairs that are tied by a chain.
+
+    Following nearest neighbours ends in two clusters that are each other's. Every turn doubles the steps taken.
+    """
+    checkpoint_root(pairs.sparkSession)
+    at, before = pairs.select("model_id", "key1", "key2", F.col("key2").alias("end")).checkpoint(), None
+    nearest = at.select("model_id", F.col("key1").alias("end"), F.col("key2").alias("back"))
+    while True:
+        rooted = at.join(nearest, ["model_id", "end"]).select("model_id", "key1", "key2", "end", F.least("end", "back").alias("root"))
+        now = rooted.agg(F.sum(F.xxhash64("model_id", "key1", "root").cast("decimal(38,0)"))).first()[0]
+        if now == before:
+            return rooted.drop("end")
+        ahead = at.select("model_id", F.col("key1").alias("end"), F.col("end").alias("further"))
+        at, before = at.join(ahead, ["model_id", "end"]).select("model_id", "key1", "key2", F.col("further").alias("end")).checkpoint(), now
+
+
 def resolve_side_merges(clusters: DataFrame, d: int = FEATURES) -> DataFrame:
-    """model_id, cluster_key, survivor for every current side cluster."""
-    spark = clusters.sparkSession
-    pairs = close_side_pairs(clusters, d).select("model_id", "key1", "key2").collect()
-    keys = clusters.where(F.col("set_kind") == "CS").select("model_id", "cluster_key").collect()
-    by_model_keys: dict[int, list[int]] = defaultdict(list)
-    by_model_pairs: dict[int, list[tuple[int, int]]] = defaultdict(list)
-    for r in keys:
-        by_model_keys[int(r["model_id"])].append(int(r["cluster_key"]))
-    for r in pairs:
-        by_model_pairs[int(r["model_id"])].append((int(r["key1"]), int(r["key2"])))
-    rows = []
-    for m, ks in by_model_keys.items():
-        for k, s in resolve_merges(ks, by_model_pairs.get(m, [])).items():
-            rows.append((m, k, s))
-    return spark.createDataFrame(rows, "model_id int, cluster_key int, survivor int")
+    """model_id, cluster_key, survivor for every current side cluster.
+
+    Merges in one group of close clusters don't touch another, so each group is resolved in a task of its own.
+    """
+    def resolved(group: pa.Table) -> pa.Table:
+        close = list(zip(group.column("key1").to_pylist(), group.column("key2").to_pylist()))
+        ends = resolve_merges(sorted({key for pair in close for key in pair}), close)
+        return pa.table({"model_id": pa.array([group.column("model_id")[0].as_py()] * len(ends), pa.int32()),
+                         "cluster_key": pa.array(ends.keys(), pa.int32()), "survivor": pa.array(ends.values(), pa.int32())})
+
+    close = merge_groups(close_side_pairs(clusters, d).select("model_id", "key1", "key2"))
+    merged = close.groupBy("model_id", "root").applyInArrow(resolved, "model_id int, cluster_key int, survivor int")
+    side = clusters.where(F.col("set_kind") == "CS").select("model_id", "cluster_key")
+    return side.join(merged, ["model_id", "cluster_key"], "left").select("model_id", "cluster_key", F.coalesce("survivor", "cluster_key").alias("survivor"))
 
 
 def fold_targets(clusters: DataFrame, d: int = FEATURES) -> DataFrame:

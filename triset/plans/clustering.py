@@ -17,7 +17,7 @@ from triset.operators.rounds import plan_rounds
 from triset.operators.summaries import summarise
 from triset.session import checkpoint_root, new_work_dir
 from triset.sources import table
-from triset.sources.models import collect_summaries, current_model_rows, validate_model_state
+from triset.sources.models import collect_summaries, current_model_rows, next_version, validate_model_state
 from triset.sources.observations import usable_points
 from triset.sources.point_files import typed_points
 from triset.sources.runs import RunSettings, run_settings
@@ -119,10 +119,13 @@ def cluster_point_file(spark: SparkSession, tables: str, file_name: str | None =
     return result.labels
 
 
-def resume_clustering_from_model(spark: SparkSession, tables: str, run_id: int = 5, d: int = FEATURES) -> DataFrame:
+def resume_clustering_from_model(spark: SparkSession, tables: str, run_id: int = 5, d: int = FEATURES,
+                                 work_dir: str | None = None) -> DataFrame:
     """Continue from a saved model: rounds 2.. of the run's split, labels for their points.
 
-    The saved state is validated first; the new state is written as the next model version.
+    The saved state is validated first. The new state is written as the next version of the model, in
+    ``model_clusters`` of the work folder ``work_dir`` (a new one unless given): appended to the table it
+    replaces the old state whole, without the clusters that were merged.
     """
     settings = run_settings(table(spark, tables, "run_config"), run_id)
     settings.check()
@@ -134,16 +137,10 @@ def resume_clustering_from_model(spark: SparkSession, tables: str, run_id: int =
         raise ValueError(f"model {settings.model_id} has a main cluster breaking rule {flagged[0]['rule']}")
     cur = current_model_rows(models)
     start = collect_summaries(cur)
-    stats = models.agg(
-        F.max("version").alias("v"), F.max(F.when(F.col("set_kind") == "CS", F.col("cluster_key"))).alias("cs")
-    ).first()
+    issued = models.where(F.col("set_kind") == "CS").agg(F.max("cluster_key")).first()[0]
     pts = usable_points(table(spark, tables, "observations"), d).select("point_id", "x")
-    work = new_work_dir(spark, f"resume-run{run_id}")
-    result = cluster_points(pts, settings, work, d, start=start, issued_cs_key=stats["cs"])
+    work = work_dir or new_work_dir(spark, f"resume-run{run_id}")
+    result = cluster_points(pts, settings, work, d, start=start, issued_cs_key=issued)
     write_outputs(result)
-    version = (stats["v"] or 0) + 1
-    result.summaries.select(
-        F.lit(settings.model_id).alias("model_id"), F.lit(version).alias("version"), "set_kind", "cluster_key",
-        "n", "s", "q", F.current_timestamp().alias("written_at"),
-    ).write.parquet(f"{work}/output/model_clusters")
+    next_version(models, settings.model_id, result.summaries).write.parquet(f"{work}/model_clusters")
     return result.labels

@@ -13,16 +13,32 @@ MODEL_KEY = ["model_id", "set_kind", "cluster_key"]
 
 
 def current_model_rows(models: DataFrame) -> DataFrame:
-    """Highest version per (model_id, set_kind, cluster_key): model_id, set_kind, cluster_key, version, n, s, q."""
+    """Highest version per (model_id, set_kind, cluster_key): model_id, set_kind, cluster_key, version, n, s, q.
+
+    A cluster whose highest version has null sums was retired: it has been merged into another and is left out.
+    """
     w = Window.partitionBy(*MODEL_KEY).orderBy(F.col("version").desc())
     return (
         models.select(*MODEL_KEY, "version", "n", "s", "q")
         .withColumn("_rn", F.row_number().over(w))
-        .where(F.col("_rn") == 1)
+        .where((F.col("_rn") == 1) & F.col("s").isNotNull())
         .drop("_rn")
     )
 
 
+def next_version(models: DataFrame, model_id: int, summaries: DataFrame) -> DataFrame:
+    """``summaries`` (set_kind, cluster_key, n, s, q) as the next version of a saved model, to be appended to ``models``.
+
+    Current clusters that are not among them get a row with n = 0 and null sums, so that they don't come back.
+    """
+    mine = models.where(F.col("model_id") == model_id)
+    version = (mine.agg(F.max("version")).first()[0] or 0) + 1
+    keys = ["set_kind", "cluster_key"]
+    retired = current_model_rows(mine).join(summaries.select(*keys), keys, "left_anti").select(*keys, F.lit(0).cast("bigint").alias("n"))
+    rows = summaries.select(*keys, "n", "s", "q").unionByName(retired, allowMissingColumns=True)
+    return rows.select(F.lit(model_id).alias("model_id"), F.lit(version).alias("version"), *keys, "n", "s", "q", F.current_timestamp().alias("written_at"))
+
+
 def with_stats(clusters: DataFrame) -> DataFrame:
     """Add centre = s/n and sd = sqrt(max(q/n - centre^2, 0)) per dimension."""
     return clusters.withColumn("centre", centre("s", "n")).withColumn("sd", spread("s", "q", "n"))
