@@ -22,6 +22,8 @@ from triset.functions.summary import sum_arrays_agg
 
 #: centres that one call may hold on the driver and send to each task, over all data sets and starts
 MAX_CENTRES = 200_000
+#: distances that a task works out at least, as starting it costs as much
+DISTANCES_PER_TASK = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -62,9 +64,11 @@ def _kernels():
     return nearest, by_set
 
 
-def _sums(points: DataFrame, sets: dict[int, dict[int, np.ndarray]], d: int) -> dict[tuple[int, int], list]:
+def _sums(points: DataFrame, sets: dict[int, dict[int, np.ndarray]], sizes: dict[int, int]) -> dict[tuple[int, int], list]:
     """For each data set and start, its clusters that have points: rows with n, s, cost, first (point_id), and far (distance, x)."""
     nearest, by_set = _kernels()
+    d = next(iter(next(iter(sets.values())).values())).shape[1]
+    tasks = -(-sum(sizes[g] * sum(map(len, starts.values())) for g, starts in sets.items()) // DISTANCES_PER_TASK)
 
     def partial(batches):
         found = {}
@@ -89,11 +93,11 @@ def _sums(points: DataFrame, sets: dict[int, dict[int, np.ndarray]], d: int) ->
         if rows:
             yield pa.RecordBatch.from_pydict(dict(zip(("data_set", "start", "cluster", "n", "s", "cost", "first", "away", "far"), map(list, zip(*rows)))))
 
-    parts = points.select("data_set", "point_id", "x").mapInArrow(
+    parts = points.select("data_set", "point_id", "x").coalesce(tasks).mapInArrow(
         partial, "data_set long, start long, cluster long, n long, s array<double>, cost double, first long, away double, far array<double>")
-    whole = parts.groupBy("data_set", "start", "cluster").agg(
-        F.sum("n").alias("n"), sum_arrays_agg("s", d).alias("s"), F.sum("cost").alias("cost"), F.min("first").alias("first"),
-        F.max(F.struct("away", "far")).alias("far"))
+    parts = parts.withColumn("far", F.struct("away", "far")).drop("away")
+    whole = parts if tasks == 1 else parts.groupBy("data_set", "start", "cluster").agg(
+        F.sum("n").alias("n"), sum_arrays_agg("s", d).alias("s"), F.sum("cost").alias("cost"), F.min("first").alias("first"), F.max("far").alias("far"))
     out: dict[tuple[int, int], list] = {(g, s): [] for g in sets for s in sets[g]}
     for row in sorted(whole.collect()):
         out[row.data_set, row.start].append(row)
@@ -171,17 +175,17 @@ def fit_sets(points: DataFrame, wanted: dict[int, int], sizes: dict[int, int], s
         seeds |= {(r.data_set, s): np.array([r.x]) for r in first for s in range(starts)}
     d = seeds[keys[0]].shape[1]
 
-    costs = {key: sum(r.cost for r in rows) for key, rows in _sums(points, _by_data_set(seeds), d).items()}
+    costs = {key: sum(r.cost for r in rows) for key, rows in _sums(points, _by_data_set(seeds), sizes).items()}
     more = _drawn(points, _by_data_set(seeds), {(g, s): few[g] / costs[g, s] if costs[g, s] else 0.0 for g, s in keys}, seed + 1)
     seeds = {key: np.concatenate([x, more[key].reshape(-1, d)]) for key, x in seeds.items()}
     centres = {}
-    for (g, s), rows in _sums(points, _by_data_set(seeds), d).items():
+    for (g, s), rows in _sums(points, _by_data_set(seeds), sizes).items():
         x = seeds[g, s][[r.cluster for r in rows]]
         centres[g, s] = _thinned(x, np.array([r.n for r in rows], float), wanted[g], np.random.default_rng([abs(seed), g, s]))
 
     done: dict[tuple[int, int], tuple] = {}
     for step in range(max_iter):
-        for key, rows in _sums(points.where(F.col("data_set").isin([*{g for g, _ in centres}])), _by_data_set(centres), d).items():
+        for key, rows in _sums(points.where(F.col("data_set").isin([*{g for g, _ in centres}])), _by_data_set(centres), sizes).items():
             used = centres[key][[r.cluster for r in rows]]
             moved = np.array([r.s for r in rows]) / np.array([r.n for r in rows])[:, None]
             far = sorted((r.far for r in rows if r.far.away > 0), reverse=True)[: wanted[key[0]] - len(rows)]
