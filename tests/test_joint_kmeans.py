@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from triset.operators import joint_kmeans
 from triset.operators.joint_kmeans import fit_sets, label_sets
 
 
@@ -47,3 +48,18 @@ def test_the_layout_of_the_points_does_not_matter(spark):
 def test_too_many_centres(spark):
     with pytest.raises(ValueError, match="fewer data sets"):
         fit_sets(spark.range(1), {g: 1000 for g in range(100)}, {g: 5000 for g in range(100)}, seed=1)
+
+
+@pytest.mark.parametrize("values, most", [(2_000_000, 5), (1200, 30)])
+def test_few_passes_over_all_points(spark, monkeypatch, values, most):
+    """Many clusters in few groups settle slowly, but nearly all steps need only a part of the points."""
+    rng = np.random.default_rng(6)
+    x = np.concatenate([rng.standard_normal((1000, 2)) + c for c in ([0, 0], [30, 0], [0, 30])] + [rng.uniform(-99, 99, (20, 2))])
+    passes, sums = [], joint_kmeans._sums
+    monkeypatch.setattr(joint_kmeans, "_sums", lambda *args: passes.append(1) or sums(*args))
+    monkeypatch.setattr(joint_kmeans, "VALUES_PER_TASK", values)
+    points = table(spark, {0: x}).persist()
+    fits = fit_sets(points, {0: 30}, {0: len(x)}, seed=3)
+    check({0: x}, {r.point_id: r.label for r in label_sets(points, fits).collect()}, {0: 30})
+    points.unpersist()
+    assert len(passes) <= most

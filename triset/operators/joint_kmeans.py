@@ -2,7 +2,12 @@
 
 All fits that haven't converged share a pass: each task assigns its points to the centres of every start
 of their data set, and Spark adds up one small row for each data set, start and cluster. A start begins
-from points drawn at random and points drawn by their squared distance to those, thinned out to k.
+from points drawn at random and points drawn by their squared distance to those, thinned out to k, and in
+large data sets moved to where a part of the points settles.
+
+Late steps move the centres so little that only points near the edge of their cluster change it. Once
+those are few, one task takes steps with them alone until they settle, while the other points stay where they
+are. A pass over all points follows each time, and only such a pass ends a fit.
 A cluster that would be empty takes over the point farthest from its own centre, so a fit ends with
 exactly min(k, distinct points) clusters, and every point is nearest to the centre of its own.
 """
@@ -24,6 +29,10 @@ from triset.functions.summary import sum_arrays_agg
 MAX_CENTRES = 200_000
 #: distances that a task works out at least, as starting it costs as much
 DISTANCES_PER_TASK = 2_000_000
+#: values (points times features) and distances of a data set and start that one task may hold
+VALUES_PER_TASK, DISTANCES_HELD = 2_000_000, 10_000_000
+#: how far centres may go before undecided points are looked for again: times their last movement, and times their standard error
+STEPS_AHEAD, ERRORS_AHEAD = 8, 4
 
 
 @dataclass(frozen=True)
@@ -37,18 +46,24 @@ class Fit:
 def _kernels():
     """Helpers for tasks, built here so that they travel with the functions that use them."""
 
-    def nearest(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The nearest centre of each point and the squared distance to it; the first of equals."""
-        near, least = np.empty(len(x), np.int64), np.empty(len(x))
+    def nearest(x: np.ndarray, centres: np.ndarray, reach: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The nearest centre of each point, the squared distance to it, and whether that can change while each centre
+        stays within its ``reach`` (without one, always); the first of equals."""
+        near, least, undecided = np.empty(len(x), np.int64), np.empty(len(x)), np.ones(len(x), bool)
         step = max(1, 200_000 // len(centres))
         for lo in range(0, len(x), step):
             part = x[lo : lo + step]
             squares = np.zeros((len(part), len(centres)))
             for values, c in zip(part.T, centres.T):
                 squares += (values[:, None] - c) ** 2
+            rows = np.arange(len(part))
             near[lo : lo + step] = best = squares.argmin(axis=1)
-            least[lo : lo + step] = squares[np.arange(len(part)), best]
-        return near, least
+            least[lo : lo + step] = own = squares[rows, best]
+            if reach is not None:
+                others = np.sqrt(squares) - reach
+                others[rows, best] = np.inf
+                undecided[lo : lo + step] = ~(others.min(axis=1) > np.sqrt(own) + reach[best])
+        return near, least, undecided
 
     def by_set(batches, sets):
         """(data set, its rows in the batch, their ids, their features) for the data sets among ``sets``."""
@@ -61,12 +76,47 @@ def _kernels():
                         rows = np.flatnonzero(number == g)
                         yield g, rows, ids[rows], x[rows]
 
-    return nearest, by_set
-
-
-def _sums(points: DataFrame, sets: dict[int, dict[int, np.ndarray]], sizes: dict[int, int]) -> dict[tuple[int, int], list]:
-    """For each data set and start, its clusters that have points: rows with n, s, cost, first (point_id), and far (distance, x)."""
-    nearest, by_set = _kernels()
+    def settle(x: np.ndarray, centres: np.ndarray, n: np.ndarray | None, s: np.ndarray | None, tol: float, max_iter: int) -> np.ndarray:
+        """Centres after k-means steps that move only the points ``x`` between clusters; without ``n`` and ``s`` they are all points.
+
+        ``n`` and ``s`` are the sizes and sums of all clusters around ``centres``. The other points stay in
+        their cluster, so that no step raises the sum of squared distances.
+        """
+        squares, rest = np.empty((len(x), len(centres))), None
+        changed = range(len(centres))
+        for _ in range(max_iter):
+            for c in changed:
+                away = x - centres[c]
+                squares[:, c] = np.einsum("ij,ij->i", away, away)
+            near = squares.argmin(axis=1)
+            size = np.bincount(near, minlength=len(centres))
+            total = np.stack([np.bincount(near, column, len(centres)) for column in x.T], axis=1)
+            if rest is None:
+                rest = (0, 0) if n is None else (n - size, s - total)
+            size, total = size + rest[0], total + rest[1]
+            moved = total / np.maximum(size, 1)[:, None]
+            empty = np.flatnonzero(size == 0)
+            if len(empty):
+                least = squares[np.arange(len(x)), near]
+                order = np.argsort(least, kind="stable")[::-1]
+                far = order[np.sort(np.unique(near[order], return_index=True)[1])]  # the farthest point of each cluster
+                far = far[least[far] > 0][: len(empty)]
+                moved[empty] = centres[empty]
+                moved[empty[: len(far)]] = x[far]
+            shift = np.sqrt(((moved - centres) ** 2).sum(axis=1))
+            centres, changed = moved, np.flatnonzero(shift)
+            if shift.max() <= tol:
+                break
+        return centres
+
+    return nearest, by_set, settle
+
+
+def _sums(points: DataFrame, sets: dict[int, dict[int, np.ndarray]], sizes: dict[int, int], reach: dict[tuple[int, int], np.ndarray] | None = None) -> dict[tuple[int, int], list]:
+    """For each data set and start, its clusters that have points: rows with n, s, cost, first (point_id), far (distance, x) and
+    undecided, the number of points that may change their cluster while each centre stays within its ``reach``."""
+    nearest, by_set, _ = _kernels()
+    reach = reach or {}
     d = next(iter(next(iter(sets.values())).values())).shape[1]
     tasks = -(-sum(sizes[g] * sum(map(len, starts.values())) for g, starts in sets.items()) // DISTANCES_PER_TASK)
 
@@ -75,41 +125,42 @@ def _sums(points: DataFrame, sets: dict[int, dict[int, np.ndarray]], sizes: dict
         for g, _, ids, x in by_set(batches, sets):
             for start, centres in sets[g].items():
                 k = len(centres)
-                near, squares = nearest(x, centres)
+                near, squares, undecided = nearest(x, centres, reach.get((g, start)))
                 order = np.argsort(squares, kind="stable")
                 far, first = np.zeros(k, np.int64), np.full(k, np.iinfo(np.int64).max)
                 far[near[order]] = order  # the last one written is the farthest
                 np.minimum.at(first, near, ids)
                 n = np.bincount(near, minlength=k)
                 total = np.stack([np.bincount(near, column, k) for column in x.T], axis=1)
-                new = n, total, np.bincount(near, squares, k), first, np.where(n > 0, squares[far], -1.0), x[far]
+                new = n, total, np.bincount(near, squares, k), first, np.where(n > 0, squares[far], -1.0), x[far], np.bincount(near, undecided, k)
                 if old := found.get((g, start)):
                     farther = new[4] > old[4]
                     new = (old[0] + n, old[1] + total, old[2] + new[2], np.minimum(old[3], first), np.where(farther, new[4], old[4]),
-                           np.where(farther[:, None], new[5], old[5]))
+                           np.where(farther[:, None], new[5], old[5]), old[6] + new[6])
                 found[g, start] = new
-        rows = [(g, start, c, int(n[c]), s[c].tolist(), float(cost[c]), int(first[c]), float(away[c]), far[c].tolist())
-                for (g, start), (n, s, cost, first, away, far) in found.items() for c in np.flatnonzero(n).tolist()]
+        rows = [(g, start, c, int(n[c]), s[c].tolist(), float(cost[c]), int(first[c]), float(away[c]), far[c].tolist(), int(close[c]))
+                for (g, start), (n, s, cost, first, away, far, close) in found.items() for c in np.flatnonzero(n).tolist()]
         if rows:
-            yield pa.RecordBatch.from_pydict(dict(zip(("data_set", "start", "cluster", "n", "s", "cost", "first", "away", "far"), map(list, zip(*rows)))))
+            yield pa.RecordBatch.from_pydict(dict(zip(("data_set", "start", "cluster", "n", "s", "cost", "first", "away", "far", "undecided"), map(list, zip(*rows)))))
 
     parts = points.select("data_set", "point_id", "x").coalesce(tasks).mapInArrow(
-        partial, "data_set long, start long, cluster long, n long, s array<double>, cost double, first long, away double, far array<double>")
+        partial, "data_set long, start long, cluster long, n long, s array<double>, cost double, first long, away double, far array<double>, undecided long")
     parts = parts.withColumn("far", F.struct("away", "far")).drop("away")
     whole = parts if tasks == 1 else parts.groupBy("data_set", "start", "cluster").agg(
-        F.sum("n").alias("n"), sum_arrays_agg("s", d).alias("s"), F.sum("cost").alias("cost"), F.min("first").alias("first"), F.max("far").alias("far"))
+        F.sum("n").alias("n"), sum_arrays_agg("s", d).alias("s"), F.sum("cost").alias("cost"), F.min("first").alias("first"), F.max("far").alias("far"),
+        F.sum("undecided").alias("undecided"))
     out: dict[tuple[int, int], list] = {(g, s): [] for g in sets for s in sets[g]}
     for row in sorted(whole.collect()):
         out[row.data_set, row.start].append(row)
     return out
 
 
-def _drawn(points: DataFrame, sets: dict[int, dict[int, np.ndarray | None]], rates: dict[tuple[int, int], float], seed: int) -> dict[tuple[int, int], np.ndarray]:
-    """Points of each data set and start, each drawn with the chance rate * squared distance to the centres there are (1 if there are none).
+def _draw(points: DataFrame, sets: dict[int, dict[int, np.ndarray | None]], rates: dict[tuple[int, int], float], seed: int) -> DataFrame:
+    """data_set, start, point_id and x: points of each data set and start, each drawn with the chance rate * squared distance to the centres there are (1 if there are none).
 
     The draw depends on the point's id and the seed alone, so a task that runs again draws the same.
     """
-    nearest, by_set = _kernels()
+    nearest, by_set, _ = _kernels()
 
     def draw(batches):
         for g, _, ids, x in by_set(batches, sets):
@@ -122,13 +173,45 @@ def _drawn(points: DataFrame, sets: dict[int, dict[int, np.ndarray | None]], rat
                 if len(hit):
                     yield pa.RecordBatch.from_pydict({"data_set": [g] * len(hit), "start": [start] * len(hit), "point_id": ids[hit], "x": x[hit].tolist()})
 
+    return points.select("data_set", "point_id", "x").mapInArrow(draw, "data_set long, start long, point_id long, x array<double>")
+
+
+def _drawn(points: DataFrame, sets: dict[int, dict[int, np.ndarray | None]], rates: dict[tuple[int, int], float], seed: int) -> dict[tuple[int, int], np.ndarray]:
+    """The points of ``_draw`` by data set and start."""
     drawn: dict[tuple[int, int], list] = {key: [] for key in rates}
-    rows = points.select("data_set", "point_id", "x").mapInArrow(draw, "data_set long, start long, point_id long, x array<double>").collect()
-    for row in sorted(rows):
+    for row in sorted(_draw(points, sets, rates, seed).collect()):
         drawn[row.data_set, row.start].append(row.x)
     return {key: np.array(x) for key, x in drawn.items()}
 
 
+def _undecided(points: DataFrame, sets: dict[int, dict[int, np.ndarray]], reach: dict[tuple[int, int], np.ndarray | None]) -> DataFrame:
+    """data_set, start, point_id and x of the points that may change their cluster while each centre stays within its ``reach``."""
+    nearest, by_set, _ = _kernels()
+
+    def close(batches):
+        for g, _, ids, x in by_set(batches, sets):
+            for start, centres in sets[g].items():
+                hit = np.flatnonzero(nearest(x, centres, reach[g, start])[2])
+                if len(hit):
+                    yield pa.RecordBatch.from_pydict({"data_set": [g] * len(hit), "start": [start] * len(hit), "point_id": ids[hit], "x": x[hit].tolist()})
+
+    return points.select("data_set", "point_id", "x").mapInArrow(close, "data_set long, start long, point_id long, x array<double>")
+
+
+def _settled(points: DataFrame, fits: dict[tuple[int, int], tuple], tol: float, max_iter: int) -> dict[tuple[int, int], np.ndarray]:
+    """The centres that the points of each data set and start lead to, each worked out in one task. ``fits`` has centres, n and s."""
+    settle = _kernels()[2]
+
+    def one(key, table):
+        g, start = (k.as_py() for k in key)
+        table = table.sort_by("point_id")
+        x = table.column("x").combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
+        return pa.table({"data_set": [g], "start": [start], "centres": [settle(x, *fits[g, start], tol, max_iter).tolist()]})
+
+    rows = points.groupBy("data_set", "start").applyInArrow(one, "data_set long, start long, centres array<array<double>>").collect()
+    return {(r.data_set, r.start): np.array(r.centres) for r in rows}
+
+
 def _thinned(x: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
     """At most k of the weighted points, each chosen by its weight and squared distance to those before, then moved by a few k-means steps."""
     chosen = [int(rng.choice(len(x), p=weights / weights.sum()))]
@@ -183,24 +266,44 @@ def fit_sets(points: DataFrame, wanted: dict[int, int], sizes: dict[int, int], s
         x = seeds[g, s][[r.cluster for r in rows]]
         centres[g, s] = _thinned(x, np.array([r.n for r in rows], float), wanted[g], np.random.default_rng([abs(seed), g, s]))
 
+    held = {g: min(VALUES_PER_TASK // d, DISTANCES_HELD // wanted[g]) for g in sizes}
+    if large := {key: x for key, x in centres.items() if sizes[key[0]] > held[key[0]]}:
+        part = _draw(points, {g: dict.fromkeys(s) for g, s in _by_data_set(large).items()}, {(g, s): held[g] / 2 / sizes[g] for g, s in large}, seed + 2)
+        centres |= _settled(part, {key: (x, None, None) for key, x in large.items()}, tol, max_iter)
+
     done: dict[tuple[int, int], tuple] = {}
+    reach: dict[tuple[int, int], np.ndarray] = {}
+    ahead = dict.fromkeys(centres, 1.0)
     for step in range(max_iter):
-        for key, rows in _sums(points.where(F.col("data_set").isin([*{g for g, _ in centres}])), _by_data_set(centres), sizes).items():
-            used = centres[key][[r.cluster for r in rows]]
-            moved = np.array([r.s for r in rows]) / np.array([r.n for r in rows])[:, None]
+        unfinished = points.where(F.col("data_set").isin([*{g for g, _ in centres}]))
+        ready = {}
+        for key, rows in _sums(unfinished, _by_data_set(centres), sizes, reach).items():
+            live, n, s = [r.cluster for r in rows], np.array([r.n for r in rows]), np.array([r.s for r in rows])
+            used, moved = centres[key][live], s / n[:, None]
+            shift = np.sqrt(((moved - used) ** 2).sum(axis=1))
             far = sorted((r.far for r in rows if r.far.away > 0), reverse=True)[: wanted[key[0]] - len(rows)]
             if far:
                 centres[key] = np.concatenate([moved, [f.far for f in far]])
-            elif np.sqrt(((moved - used) ** 2).sum(axis=1)).max() > tol and step < max_iter - 1:
-                centres[key] = moved
+                reach.pop(key, None)
+            elif shift.max() > tol and step < max_iter - 1:
+                undecided = sum(r.undecided for r in rows)
+                if undecided <= held[key[0]]:
+                    ready[key] = (used, n, s), reach[key][live] if key in reach else None
+                ahead[key] *= 0.5 if undecided > held[key[0]] else 2 if undecided < held[key[0]] / 3 else 1
+                cost = np.array([r.cost for r in rows])
+                error = np.sqrt(cost + cost.sum() / n.sum()) / n  # a single point has a spread too
+                centres[key], reach[key] = moved, np.maximum(max(ahead[key], 0.25) * STEPS_AHEAD * shift, ahead[key] * ERRORS_AHEAD * error)
             else:
                 if step == max_iter - 1:
                     warnings.warn(f"k-means with k={wanted[key[0]]} stopped at {max_iter} steps before it converged")
                 del centres[key]
                 order = np.argsort([r.first for r in rows])
-                done[key] = sum(r.cost for r in rows), key[1], Fit(used[order], np.array([r.n for r in rows])[order])
+                done[key] = sum(r.cost for r in rows), key[1], Fit(used[order], n[order])
         if not centres:
             break
+        if ready:
+            close = _undecided(unfinished, _by_data_set({key: fit[0] for key, (fit, _) in ready.items()}), {key: near for key, (_, near) in ready.items()})
+            centres |= _settled(close, {key: fit for key, (fit, _) in ready.items()}, tol, max_iter)
     return {g: min((done[g, s] for s in range(starts)), key=lambda found: found[:2])[2] for g in sizes}
 
 
@@ -209,7 +312,7 @@ def label_sets(points: DataFrame, fits: dict[int, Fit], names: dict[int, np.ndar
 
     ``names`` gives other labels than 0, 1, ... for the clusters of each data set. Without a fit the label is -1.
     """
-    nearest, _ = _kernels()
+    nearest, _, _ = _kernels()
     centres = {g: (fit.centres, names[g] if names else np.arange(len(fit.centres))) for g, fit in fits.items()}
     columns = points.columns
 
