@@ -15,7 +15,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from triset import FEATURES
@@ -158,19 +157,7 @@ def stream_route_observations(spark: SparkSession, tables: str, model_id: int =
 
 STREAM_ROUTE_OBSERVATIONS_SQL = f"WITH {MODEL1_DISTANCES_SQL}\nSELECT * FROM routed"
 
-DELTA_TYPE = T.StructType([
-    T.StructField("set_kind", T.StringType()),
-    T.StructField("cluster_key", T.IntegerType()),
-    T.StructField("sign", T.IntegerType()),
-    T.StructField("x", T.ArrayType(T.DoubleType())),
-])
-STATE_TYPE = T.StructType([
-    T.StructField("ingested_us", T.LongType()),
-    T.StructField("obs_id", T.LongType()),
-    T.StructField("set_kind", T.StringType()),
-    T.StructField("cluster_key", T.IntegerType()),
-    T.StructField("x", T.ArrayType(T.DoubleType())),
-])
+PLACED_SCHEMA = "point_id bigint, obs_id bigint, ingested_at timestamp, x array<double>, set_kind string, cluster_key int"
 SUMMARY_LOG_SCHEMA = "model_id int, version int, set_kind string, cluster_key int, n bigint, s array<double>, q array<double>"
 
 
@@ -235,13 +222,30 @@ def contribution_changes():
     return changes
 
 
+def net_changes(placed: BatchLog, batch_id: int) -> DataFrame:
+    """set_kind, cluster_key, x and sign: what a micro-batch adds to the clusters (1) and takes back (-1).
+
+    ``placed`` has the latest delivery of each point in every micro-batch. A delivery that is newer than all
+    logged before replaces them; an older one changes nothing.
+    """
+    columns = ["set_kind", "cluster_key", "x"]
+    new = placed.read(before=batch_id + 1).where(F.col("batch") == batch_id).drop("batch")
+    if not placed.attempts(before=batch_id):
+        return new.where(F.col("cluster_key").isNotNull()).select(*columns, F.lit(1.0).alias("sign"))
+    known = placed.read(before=batch_id).join(new.select("point_id"), "point_id", "left_semi")
+    old = current_rows(known).select("point_id", F.struct("ingested_at", "obs_id").alias("_order"), F.struct(*columns, F.lit(-1.0).alias("sign")).alias("_old"))
+    newer = F.col("_order").isNull() | (F.struct("ingested_at", "obs_id") > F.col("_order"))
+    changes = new.join(old, "point_id", "left").where(newer).select(F.inline(F.array(F.struct(*columns, F.lit(1.0).alias("sign")), "_old")))
+    return changes.where(F.col("cluster_key").isNotNull())
+
+
 def stream_absorb_summaries(spark: SparkSession, tables: str, model_id: int = 1, out_dir: str | None = None,
                             source: str | None = None, max_files: int | None = None,
                             d: int = FEATURES) -> DataFrame:
     """Running (n, s, q) per cluster of a saved model plus the routed points' current rows.
 
-    Routing is always against the saved model. A per-point state holds the current
-    row's contribution, so a correction retracts the old values; each micro-batch adds
+    Routing is always against the saved model. A log holds every point's current
+    contribution, so a correction retracts the old values; each micro-batch adds
     the net change of every cluster to the previous state and writes it as a new version.
     """
     out = out_dir or new_work_dir(spark, "absorb-stream")
@@ -250,25 +254,21 @@ def stream_absorb_summaries(spark: SparkSession, tables: str, model_id: int = 1,
     saved_rows = collect_summaries(saved, tuple(saved.columns))
     log = BatchLog(spark, f"{out}/model_log", SUMMARY_LOG_SCHEMA)
     stream = observation_stream(spark, tables, source, max_files)
-    usable = stream.where(usable_x("x", d)).select("point_id", "obs_id", "ingested_at", "x")
-    routed = route(usable, clusters, d, keep=["obs_id", "ingested_at", "x"])
-    unusable = stream.where(~usable_x("x", d)).select(
-        "point_id", "obs_id", "ingested_at", F.lit(None).cast("array<double>").alias("x"),
-        F.lit("RS").alias("set_kind"), F.lit(None).cast("int").alias("cluster_key"),
-    )
-    rows = routed.select("point_id", "obs_id", "ingested_at", "x", "set_kind", "cluster_key").unionByName(unusable)
-    rows = rows.select("point_id", F.unix_micros("ingested_at").alias("ingested_us"), "obs_id", "set_kind",
-                       "cluster_key", "x")
-    deltas = rows.groupBy("point_id").applyInPandasWithState(
-        contribution_changes(), DELTA_TYPE, STATE_TYPE, "append", GroupStateTimeout.NoTimeout
-    )
+    placed = BatchLog(spark, f"{out}/placed_log", PLACED_SCHEMA)
+    deliveries = stream.select("point_id", "obs_id", "ingested_at", "x", usable_x("x", d).alias("usable"))
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        sign = F.col("sign").cast("double")
-        agg = batch.groupBy("set_kind", "cluster_key").agg(
+        latest = current_rows(batch)
+        routed = route(latest.where("usable"), clusters, d, keep=["obs_id", "ingested_at", "x"])
+        unusable = latest.where(~F.col("usable")).select(
+            "point_id", "obs_id", "ingested_at", F.lit(None).cast("array<double>").alias("x"),
+            F.lit("RS").alias("set_kind"), F.lit(None).cast("int").alias("cluster_key"),
+        )
+        placed.append(routed.drop("distance").unionByName(unusable), batch_id)
+        agg = net_changes(placed, batch_id).groupBy("set_kind", "cluster_key").agg(
             F.sum("sign").cast("bigint").alias("n"),
-            F.array(*[F.sum(sign * F.col("x")[i]) for i in range(d)]).alias("s"),
-            F.array(*[F.sum(sign * F.col("x")[i] * F.col("x")[i]) for i in range(d)]).alias("q"),
+            F.array(*[F.sum(F.col("sign") * F.col("x")[i]) for i in range(d)]).alias("s"),
+            F.array(*[F.sum(F.col("sign") * F.col("x")[i] * F.col("x")[i]) for i in range(d)]).alias("q"),
         ).collect()
         chosen = log.attempts(before=batch_id)
         if chosen:
@@ -288,7 +288,7 @@ def stream_absorb_summaries(spark: SparkSession, tables: str, model_id: int = 1,
         log.append(spark.createDataFrame(out_rows, SUMMARY_LOG_SCHEMA).coalesce(1), batch_id)
 
     q = (
-        deltas.writeStream.outputMode("append").foreachBatch(fold)
+        deliveries.writeStream.foreachBatch(fold)
         .option("checkpointLocation", f"{out}/checkpoints/absorb").trigger(availableNow=True).start()
     )
     _run(q)
