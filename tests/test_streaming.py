@@ -103,3 +103,11 @@ def test_round_batches_report(spark, split_source, scratch):
         "AND len(x) = 10 AND len(list_filter(x, lambda v: v IS NULL OR NOT isfinite(v))) = 0").fetchall()[0][0]
     last = rows[-1]
     assert last["ds_points"] + last["cs_points"] + last["rs_points"] == saved + usable
+
+
+def test_streams_keep_no_state_for_each_point(spark, split_source, scratch):
+    tables, first, later = split_source
+    for job, name in ((jobs.stream_absorb_summaries, "absorb"), (jobs.stream_round_batches, "rounds")):
+        job(spark, tables, out_dir=f"{scratch}/{name}", source=first)
+        assert os.path.isdir(f"{scratch}/{name}/checkpoints/{name}/commits")
+        assert not os.path.exists(f"{scratch}/{name}/checkpoints/{name}/state")

@@ -15,7 +15,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from triset import FEATURES
 from triset.functions.distance import ClusterSet
@@ -161,10 +160,6 @@ PLACED_SCHEMA = "point_id bigint, obs_id bigint, ingested_at timestamp, x array<
 SUMMARY_LOG_SCHEMA = "model_id int, version int, set_kind string, cluster_key int, n bigint, s array<double>, q array<double>"
 
 
-FIRST_SCHEMA = "point_id bigint, x array<double>"
-SEEN_SCHEMA = "seen boolean"
-
-
 def first_placements():
     """The per-point state function for streaming rounds: a point passes once, with its first
     usable delivery (the latest of those in that micro-batch); later deliveries are dropped,
@@ -419,7 +414,7 @@ def stream_round_batches(spark: SparkSession, tables: str, model_id: int = 1, k:
     Starting from a saved model, each batch's newly arrived points are routed against the
     frozen state, absorbed in one aggregate, held-back points are re-clustered into new
     side clusters and close side clusters merged. A point is placed once, with its first
-    usable delivery (a per-point state keeps which points were seen), so corrections
+    usable delivery (the tables of earlier rounds have the points seen), so corrections
     arriving later never count a point twice. Returns one report row per batch
     (round = batch number + 1): ds_points, cs_clusters, cs_points, rs_points.
     """
@@ -431,11 +426,7 @@ def stream_round_batches(spark: SparkSession, tables: str, model_id: int = 1, k:
     ).agg(F.max("cluster_key")).first()[0]
     settings = RunSettings(0, k, 1, 1.0, seed, "", 10, rs_factor, model_id, "stream")
     stream = observation_stream(spark, tables, source, max_files)
-    usable = stream.where(usable_x("x", d)).select(
-        "point_id", "obs_id", F.unix_micros("ingested_at").alias("ingested_us"), "x")
-    firsts = usable.groupBy("point_id").applyInPandasWithState(
-        first_placements(), FIRST_SCHEMA, SEEN_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    usable = stream.where(usable_x("x", d)).select("point_id", "obs_id", "ingested_at", "x")
 
     def one_round(batch: DataFrame, batch_id: int) -> None:
         rnd = batch_id + 1
@@ -448,9 +439,13 @@ def stream_round_batches(spark: SparkSession, tables: str, model_id: int = 1, k:
         else:
             state, history, _ = loaded
             rs = spark.read.parquet(f"{history[-1]}/rs")
+        firsts = current_rows(batch)
+        if history:
+            seen = spark.read.parquet(*[f"{h}/routed" for h in history]).select("point_id")
+            firsts = firsts.join(seen, "point_id", "left_anti")
         folder = f"{out}/rounds/r{rnd:06d}-{os.urandom(4).hex()}"
         frozen = state.cluster_set(d)
-        route(batch.select("point_id", "x"), frozen, d, keep=["x"]).write.parquet(f"{folder}/routed")
+        route(firsts.select("point_id", "x"), frozen, d, keep=["x"]).write.parquet(f"{folder}/routed")
         routed = spark.read.parquet(f"{folder}/routed")
         bc._add_summaries(state, summarise(routed.where(F.col("set_kind") != "RS"), ["set_kind", "cluster_key"], d), d)
         routed.where(F.col("set_kind") != "RS").select("point_id", "set_kind", "cluster_key").write.parquet(
@@ -462,7 +457,7 @@ def stream_round_batches(spark: SparkSession, tables: str, model_id: int = 1, k:
         bc._save_state(spark, folder, state, history, rnd)
 
     q = (
-        firsts.writeStream.outputMode("append").foreachBatch(one_round)
+        usable.writeStream.foreachBatch(one_round)
         .option("checkpointLocation", f"{out}/checkpoints/rounds").trigger(availableNow=True).start()
     )
     _run(q)
