@@ -111,3 +111,20 @@ def test_pair_distance_kernel_directions():
     # a flat target makes the forward direction +inf; the backward one still counts
     assert math.isclose(got[0, 1], 5.0)
     assert pair_distances_numpy(c, np.array([[0.0, 1.0]]), centres[:1], np.array([[0.0, 1.0]]))[0, 0] == np.inf
+
+
+def test_routing_among_many_clusters_takes_little_memory():
+    import tracemalloc
+
+    import pandas as pd
+
+    from triset.functions.distance import ClusterSet, route_udf
+
+    rng = np.random.default_rng(1)
+    clusters = ClusterSet(("DS",) * 1500, tuple(range(1500)), np.ones(1500), rng.normal(size=(1500, 10)) * 50, np.ones((1500, 10)))
+    x = pd.Series(list(clusters.centres[:1000]))
+    tracemalloc.start()
+    got = route_udf(clusters, 6.0).func(x)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert got.cluster_key.tolist() == list(range(1000)) and peak < 50e6

@@ -259,15 +259,16 @@ def nearest_udf(clusters: ClusterSet, thr: float, chunk: int = 4096):
         best_k = np.zeros(n, dtype=np.int64)
         if n and len(keys):
             x = np.stack(xs.to_numpy()) if n else np.zeros((0, width))
-            for lo in range(0, n, chunk):
+            step = max(1, min(chunk, 400_000 // centres.size))
+            for lo in range(0, n, step):
                 with np.errstate(divide="ignore", invalid="ignore"):
-                    z = (x[lo:lo + chunk, None, :] - centres[None, :, :]) / sds[None, :, :]
+                    z = (x[lo:lo + step, None, :] - centres[None, :, :]) / sds[None, :, :]
                     dist = np.sqrt(np.sum(z * z, axis=2))
                 dist[:, flat] = np.inf
                 dist[np.isnan(dist)] = np.inf
                 idx = np.argmin(dist, axis=1)
-                best_d[lo:lo + chunk] = dist[np.arange(len(idx)), idx]
-                best_k[lo:lo + chunk] = keys[idx]
+                best_d[lo:lo + step] = dist[np.arange(len(idx)), idx]
+                best_k[lo:lo + step] = keys[idx]
         has = best_d < thr
         return pd.DataFrame({
             "distance": np.where(has, best_d, np.nan),
@@ -305,15 +306,16 @@ def route_udf(clusters: ClusterSet, thr: float, chunk: int = 4096):
         best_k = np.zeros(n, dtype=np.int64)
         if n == 0 or len(keys) == 0:
             return best_d, best_k
-        for lo in range(0, n, chunk):
+        step = max(1, min(chunk, 400_000 // centres.size))
+        for lo in range(0, n, step):
             with np.errstate(divide="ignore", invalid="ignore"):
-                z = (x[lo:lo + chunk, None, :] - centres[None, :, :]) / sds[None, :, :]
+                z = (x[lo:lo + step, None, :] - centres[None, :, :]) / sds[None, :, :]
                 dist = np.sqrt(np.sum(z * z, axis=2))
             dist[:, flat] = np.inf
             dist[np.isnan(dist)] = np.inf
             idx = np.argmin(dist, axis=1)
-            best_d[lo:lo + chunk] = dist[np.arange(len(idx)), idx]
-            best_k[lo:lo + chunk] = keys[idx]
+            best_d[lo:lo + step] = dist[np.arange(len(idx)), idx]
+            best_k[lo:lo + step] = keys[idx]
         return best_d, best_k
 
     @F.pandas_udf(ROUTE_TYPE)
