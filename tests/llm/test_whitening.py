@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from triset.llm import whitening
 from triset.llm.whitening import fit_whitening, leading_components, stepped_vectors, whiten
 
 
@@ -59,3 +60,16 @@ def test_components_of_hard_spectra():
         wanted = [v for v in np.sort(spectrum)[::-1][:4] if v > 1e-12 * spectrum.max()]
         np.testing.assert_allclose(values, wanted, rtol=1e-10)
         assert np.abs(matrix @ axes - axes * values).max() <= 1e-11 * spectrum.max()
+
+
+def test_few_vectors_take_one_task_a_pass(spark, monkeypatch):
+    """Also where the session deals out rows to many partitions."""
+    rows = spark.createDataFrame([(i, np.random.default_rng(i).standard_normal(6).tolist()) for i in range(90)], "vec_id long, embedding array<double>")
+    partitions, total = [], whitening.total
+    monkeypatch.setattr(whitening, "total", lambda vectors, *args: partitions.append(vectors.rdd.getNumPartitions()) or total(vectors, *args))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert fit_whitening(stepped_vectors(rows)).n == 90
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert set(partitions) == {1}

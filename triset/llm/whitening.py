@@ -21,6 +21,8 @@ from triset.session import checkpoint_root
 
 #: vectors are kept as whole multiples of 1 / STEPS, so that counts and sums are exact
 STEPS = 256
+#: components of vectors that a task takes at least in one pass, as starting it costs as much
+VALUES_PER_TASK = 1_000_000
 #: passes of one filter, and the greatest factor by which it may raise one direction over another
 DEGREE, MOST_GAIN = 8, 1e10
 #: residuals, as shares of the largest variance: certified at once below the first; accepted below the second once they stop falling
@@ -54,10 +56,11 @@ def _stack(batch: pa.RecordBatch) -> np.ndarray:
     return batch.column("x").flatten().to_numpy().reshape(batch.num_rows, -1)
 
 
-def total(vectors: DataFrame, dimension: int, part: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+def total(vectors: DataFrame, dimension: int, part: Callable[[np.ndarray], np.ndarray], tasks: int | None = None) -> np.ndarray:
     """The sum of ``part(x)``, a matrix of fixed shape, over all vectors.
 
     Each task adds up its own vectors, and Spark adds up the tasks row by row, so the driver gets one matrix.
+    ``tasks`` is the number of partitions, if known: a single one has the whole sum.
     """
     height, width = part(np.zeros((1, dimension))).shape
 
@@ -70,7 +73,9 @@ def total(vectors: DataFrame, dimension: int, part: Callable[[np.ndarray], np.nd
 
     names = [f"c{i}" for i in range(width)]
     rows = vectors.select("x").mapInArrow(partial, "row long, " + ", ".join(f"{c} double" for c in names))
-    table = rows.groupBy("row").agg(*[F.sum(c).alias(c) for c in names]).toPandas().sort_values("row")
+    if tasks != 1:
+        rows = rows.groupBy("row").agg(*[F.sum(c).alias(c) for c in names])
+    table = rows.toPandas().sort_values("row")
     return table[names].to_numpy()
 
 
@@ -108,25 +113,27 @@ def leading_components(apply: Callable[[np.ndarray], np.ndarray], dimension: int
 def fit_whitening(vectors: DataFrame, components: int = 4) -> Whitening | None:
     """Fit on each distinct vector of ``x`` once; None if there is no vector. Directions without variance have no component."""
     checkpoint_root(vectors.sparkSession)
-    distinct = vectors.select("x").distinct().checkpoint().persist(StorageLevel.MEMORY_AND_DISK)
+    stored = vectors.select("x").distinct().checkpoint()
+    size = stored.agg(F.count("*").alias("n"), F.max(F.size("x")).alias("d")).first()
+    n, d = size.n, size.d
+    if not n:
+        return None
+    tasks = -(-n * d // VALUES_PER_TASK)
+    distinct = stored.coalesce(tasks).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        size = distinct.agg(F.count("*").alias("n"), F.max(F.size("x")).alias("d")).first()
-        n, d = size.n, size.d
-        if not n:
-            return None
-        sums = total(distinct, d, lambda x: x.sum(axis=0, keepdims=True))[0]
+        sums = total(distinct, d, lambda x: x.sum(axis=0, keepdims=True), tasks)[0]
         mean = sums / n
-        variance = total(distinct, d, lambda x: ((x - mean) ** 2).sum(axis=0, keepdims=True)).sum() / n
+        variance = total(distinct, d, lambda x: ((x - mean) ** 2).sum(axis=0, keepdims=True), tasks).sum() / n
 
         def apply(q: np.ndarray) -> np.ndarray:
-            return total(distinct, d, lambda x: (x - mean).T @ ((x - mean) @ q)) / n
+            return total(distinct, d, lambda x: (x - mean).T @ ((x - mean) @ q), tasks) / n
 
         variances, axes = leading_components(apply, d, components)
         error = 0.0
         if len(variances):
             scaled = axes / np.sqrt(variances)
             square = lambda w: w.T @ w
-            error = float(np.abs(total(distinct, d, lambda x: square((x - mean) @ scaled)) / n - np.eye(len(variances))).max())
+            error = float(np.abs(total(distinct, d, lambda x: square((x - mean) @ scaled), tasks) / n - np.eye(len(variances))).max())
         return Whitening(n, sums, axes, variances, variances / variance if len(variances) else variances, error)
     finally:
         distinct.unpersist()
