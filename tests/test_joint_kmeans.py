@@ -1,10 +1,12 @@
 """k-means of several data sets at once, against its laws."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
 from triset.operators import joint_kmeans
-from triset.operators.joint_kmeans import fit_sets, label_sets
+from triset.operators.joint_kmeans import _kernels, fit_sets, label_sets
 
 
 def table(spark, sets):
@@ -63,3 +65,20 @@ def test_few_passes_over_all_points(spark, monkeypatch, values, most):
     check({0: x}, {r.point_id: r.label for r in label_sets(points, fits).collect()}, {0: 30})
     points.unpersist()
     assert len(passes) <= most
+
+
+def test_settling_many_points_holds_no_distance_table():
+    """Steps with a part of the points end where plain k-means does, in memory that doesn't grow with points times clusters."""
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(10, 4))[rng.integers(10, size=20_000)] * 30 + rng.normal(size=(20_000, 4))
+    start = x[rng.choice(len(x), 200, replace=False)]
+    expected = start
+    for _ in range(30):
+        near = np.concatenate([((part[:, None] - expected) ** 2).sum(axis=2).argmin(axis=1) for part in np.split(x, 20)])
+        expected = np.stack([x[near == c].mean(axis=0) for c in range(200)])
+    tracemalloc.start()
+    centres = _kernels()[-1](x, start, None, None, 0.0, 30)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.allclose(centres, expected, rtol=0, atol=1e-9)
+    assert peak < len(x) * len(start) * 8 / 2

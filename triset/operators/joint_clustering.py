@@ -11,7 +11,6 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -50,14 +49,6 @@ def rounds_by_set(points: DataFrame, rounds: int, batch_frac: float, salt: str)
     return keyed.join(before, ["data_set", "_range"]).withColumn("round", F.least(placed, F.lit(rounds)).cast("int")).drop("_h", "_range", "_before", "_all")
 
 
-def _fitted(points: DataFrame, wanted: dict[int, int], sizes: dict[int, int], seed: int, starts: int):
-    kept = points.select("data_set", "point_id", "x").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return fit_sets(kept, wanted, sizes, seed, starts)
-    finally:
-        kept.unpersist()
-
-
 def _stored(table: DataFrame, path: str) -> DataFrame:
     table.write.parquet(path)
     return table.sparkSession.read.parquet(path)
@@ -103,11 +94,11 @@ def _cluster_wave(points: DataFrame, counts: dict[tuple[int, int], int], setting
         path, batch = f"{folder}/round-{rnd}", points.where(F.col("round") == rnd).select("data_set", "point_id", "x")
         sizes = {g: counts.get((g, rnd), 0) for g in states}
         if rnd == 1:
-            screen = _fitted(batch, {g: screen_k(k, settings.screen_factor, n, points_per_screen_cluster) for g, n in sizes.items()}, sizes, seed, 1)
+            screen = fit_sets(batch, {g: screen_k(k, settings.screen_factor, n, points_per_screen_cluster) for g, n in sizes.items()}, sizes, seed, 1)
             alone = {g: np.where(fit.sizes == 1, -1, 0) for g, fit in screen.items()}
             screened = _stored(label_sets(batch, screen, alone), f"{path}/screened")
             kept = screened.where("label = 0").drop("label")
-            main = _fitted(kept, dict.fromkeys(states, k), {g: int(fit.sizes[fit.sizes > 1].sum()) for g, fit in screen.items()}, seed, MAIN_STARTS)
+            main = fit_sets(kept, dict.fromkeys(states, k), {g: int(fit.sizes[fit.sizes > 1].sum()) for g, fit in screen.items()}, seed, MAIN_STARTS)
             routed = _stored(label_sets(kept, main).select("data_set", "point_id", "x", F.lit("DS").alias("set_kind"), F.col("label").alias("cluster_key")), f"{path}/placed")
             fresh = screened.where("label = -1").drop("label")
         else:
@@ -120,7 +111,7 @@ def _cluster_wave(points: DataFrame, counts: dict[tuple[int, int], int], setting
         held = fresh if held is None else held.unionByName(fresh)
         waiting = {g: state.rs_points + sizes[g] - added[g] for g, state in states.items()}
 
-        groups = _fitted(held, {g: retained_k(k, settings.rs_factor, n) if n > 1 else 0 for g, n in waiting.items()}, waiting, seed + rnd, RETAINED_STARTS)
+        groups = fit_sets(held, {g: retained_k(k, settings.rs_factor, n) if n > 1 else 0 for g, n in waiting.items()}, waiting, seed + rnd, RETAINED_STARTS)
         keys = {}
         for g, fit in groups.items():  # new side clusters get keys never used before, in order of their smallest point
             new = fit.sizes > 1

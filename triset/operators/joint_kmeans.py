@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
@@ -28,9 +29,9 @@ from triset.functions.summary import sum_arrays_agg
 #: centres that one call may hold on the driver and send to each task, over all data sets and starts
 MAX_CENTRES = 200_000
 #: distances that a task works out at least, as starting it costs as much
-DISTANCES_PER_TASK = 2_000_000
-#: values (points times features) and distances of a data set and start that one task may hold
-VALUES_PER_TASK, DISTANCES_HELD = 2_000_000, 10_000_000
+DISTANCES_PER_TASK = 8_000_000
+#: values (points times features) of a data set and start that one task may hold
+VALUES_PER_TASK = 4_000_000
 #: how far centres may go before undecided points are looked for again: times their last movement, and times their standard error
 STEPS_AHEAD, ERRORS_AHEAD = 8, 4
 
@@ -46,35 +47,57 @@ class Fit:
 def _kernels():
     """Helpers for tasks, built here so that they travel with the functions that use them."""
 
-    def nearest(x: np.ndarray, centres: np.ndarray, reach: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The nearest centre of each point, the squared distance to it, and whether that can change while each centre
-        stays within its ``reach`` (without one, always); the first of equals."""
-        near, least, undecided = np.empty(len(x), np.int64), np.empty(len(x)), np.ones(len(x), bool)
+    def nearest(x: np.ndarray, centres: np.ndarray, reach: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The nearest centre of each point (the first of equals), the squared distance to it, whether it can change while each
+        centre stays within its ``reach`` (without one, always), and a distance that no other centre is within."""
+        near, least, undecided, others = np.empty(len(x), np.int64), np.empty(len(x)), np.ones(len(x), bool), np.empty(len(x))
+        middle = centres.mean(axis=0)
+        c = centres - middle
+        half, rounding = (c * c).sum(axis=1) / 2, 8 * (x.shape[1] + 4) * np.finfo(float).eps
         step = max(1, 200_000 // len(centres))
         for lo in range(0, len(x), step):
             part = x[lo : lo + step]
-            squares = np.zeros((len(part), len(centres)))
-            for values, c in zip(part.T, centres.T):
-                squares += (values[:, None] - c) ** 2
-            rows = np.arange(len(part))
-            near[lo : lo + step] = best = squares.argmin(axis=1)
-            least[lo : lo + step] = own = squares[rows, best]
+            p, rows = part - middle, np.arange(len(part))
+            size = (p * p).sum(axis=1)
+            scores = half - p @ c.T  # half the squared distance, less a constant of the point
+            best = scores.argmin(axis=1)
+            first = scores[rows, best]
+            scores[rows, best] = np.inf
+            error = rounding * (size + 2 * half.max())
+            second = scores.min(axis=1)
+            close = np.flatnonzero(~(second > first + error))
+            others[lo : lo + step] = np.sqrt(np.maximum(2 * (second - 2 * error) + size, 0))
+            if len(centres) > 1 and len(close):  # too close to tell by the product
+                scores[close, best[close]] = first[close]
+                squares = np.zeros((len(close), len(centres)))
+                for values, column in zip(part[close].T, centres.T):
+                    squares += (values[:, None] - column) ** 2
+                best[close] = squares.argmin(axis=1)
+                scores[close, best[close]] = np.inf
+            own = np.zeros(len(part))
+            for values, column in zip(part.T, centres[best].T):
+                own += (values - column) ** 2
+            near[lo : lo + step], least[lo : lo + step] = best, own
             if reach is not None:
-                others = np.sqrt(squares) - reach
-                others[rows, best] = np.inf
-                undecided[lo : lo + step] = ~(others.min(axis=1) > np.sqrt(own) + reach[best])
-        return near, least, undecided
+                far = np.sqrt(own) + reach[best]
+                scores -= far[:, None] * reach
+                scores -= reach**2 / 2
+                undecided[lo : lo + step] = ~(scores.min(axis=1) > (far**2 - size) / 2 + error + rounding * (far + reach.max()) ** 2)
+        return near, least, undecided, others
 
     def by_set(batches, sets):
-        """(data set, its rows in the batch, their ids, their features) for the data sets among ``sets``."""
+        """(data set, ids, features) of each block that belongs to one of ``sets``."""
         for batch in batches:
-            if batch.num_rows:
-                number, ids = batch.column("data_set").to_numpy(), batch.column("point_id").to_numpy()
-                x = batch.column("x").flatten().to_numpy().reshape(batch.num_rows, -1)
-                for g in np.unique(number).tolist():
-                    if g in sets:
-                        rows = np.flatnonzero(number == g)
-                        yield g, rows, ids[rows], x[rows]
+            for g, ids, x in zip(*(batch.column(name) for name in ("data_set", "ids", "x"))):
+                if g.as_py() in sets:
+                    ids = np.frombuffer(ids.as_buffer(), np.int64)
+                    yield g.as_py(), ids, np.frombuffer(x.as_buffer()).reshape(len(ids), -1)
+
+    def in_order(ids: list, x: list) -> np.ndarray:
+        """The features of all points in these blocks, by point_id."""
+        ids = np.frombuffer(b"".join(ids), np.int64)
+        x = np.frombuffer(b"".join(x)).reshape(len(ids), -1)
+        return x[np.lexsort((*x.T[::-1], ids))]
 
     def settle(x: np.ndarray, centres: np.ndarray, n: np.ndarray | None, s: np.ndarray | None, tol: float, max_iter: int) -> np.ndarray:
         """Centres after k-means steps that move only the points ``x`` between clusters; without ``n`` and ``s`` they are all points.
@@ -82,50 +105,70 @@ def _kernels():
         ``n`` and ``s`` are the sizes and sums of all clusters around ``centres``. The other points stay in
         their cluster, so that no step raises the sum of squared distances.
         """
-        squares, rest = np.empty((len(x), len(centres))), None
-        changed = range(len(centres))
+        near, least, _, others = nearest(x, centres)
+        own = np.sqrt(least)
+        if n is None:
+            n, s = np.bincount(near, minlength=len(centres)), np.stack([np.bincount(near, column, len(centres)) for column in x.T], axis=1)
+        size, total = n.copy(), s.copy()
         for _ in range(max_iter):
-            for c in changed:
-                away = x - centres[c]
-                squares[:, c] = np.einsum("ij,ij->i", away, away)
-            near = squares.argmin(axis=1)
-            size = np.bincount(near, minlength=len(centres))
-            total = np.stack([np.bincount(near, column, len(centres)) for column in x.T], axis=1)
-            if rest is None:
-                rest = (0, 0) if n is None else (n - size, s - total)
-            size, total = size + rest[0], total + rest[1]
             moved = total / np.maximum(size, 1)[:, None]
             empty = np.flatnonzero(size == 0)
             if len(empty):
-                least = squares[np.arange(len(x)), near]
+                least = ((x - centres[near]) ** 2).sum(axis=1)
                 order = np.argsort(least, kind="stable")[::-1]
                 far = order[np.sort(np.unique(near[order], return_index=True)[1])]  # the farthest point of each cluster
                 far = far[least[far] > 0][: len(empty)]
                 moved[empty] = centres[empty]
                 moved[empty[: len(far)]] = x[far]
             shift = np.sqrt(((moved - centres) ** 2).sum(axis=1))
-            centres, changed = moved, np.flatnonzero(shift)
+            centres = moved
             if shift.max() <= tol:
                 break
+            # a point needs a new look only once its own centre may be farther than another
+            own += shift[near]
+            others -= shift.max()
+            unsure = np.flatnonzero(~(own < others))
+            own[unsure] = np.sqrt(((x[unsure] - centres[near[unsure]]) ** 2).sum(axis=1))
+            unsure = unsure[~(own[unsure] < others[unsure])]
+            before = near[unsure]
+            near[unsure], least, _, others[unsure] = nearest(x[unsure], centres)
+            own[unsure] = np.sqrt(least)
+            changed = near[unsure] != before
+            for clusters, sign in ((before[changed], -1), (near[unsure[changed]], 1)):
+                size += sign * np.bincount(clusters, minlength=len(centres))
+                np.add.at(total, clusters, sign * x[unsure[changed]])
         return centres
 
-    return nearest, by_set, settle
+    return nearest, by_set, in_order, settle
+
+
+def _blocks(points: DataFrame) -> DataFrame:
+    """data_set, ids and x: the points in blocks of raw numbers, which reach a task much faster than one row for each point."""
+    def packed(batches):
+        for batch in batches:
+            if batch.num_rows:
+                number, ids = batch.column("data_set").to_numpy(), batch.column("point_id").to_numpy()
+                x = batch.column("x").flatten().to_numpy().reshape(batch.num_rows, -1)
+                for g in np.unique(number):
+                    yield pa.RecordBatch.from_pydict({"data_set": [int(g)], "ids": [ids[number == g].tobytes()], "x": [x[number == g].tobytes()]})
+
+    return points.select("data_set", F.col("point_id").cast("long"), F.col("x").cast("array<double>")).mapInArrow(packed, "data_set long, ids binary, x binary")
 
 
 def _sums(points: DataFrame, sets: dict[int, dict[int, np.ndarray]], sizes: dict[int, int], reach: dict[tuple[int, int], np.ndarray] | None = None) -> dict[tuple[int, int], list]:
     """For each data set and start, its clusters that have points: rows with n, s, cost, first (point_id), far (distance, x) and
     undecided, the number of points that may change their cluster while each centre stays within its ``reach``."""
-    nearest, by_set, _ = _kernels()
+    nearest, by_set, _, _ = _kernels()
     reach = reach or {}
     d = next(iter(next(iter(sets.values())).values())).shape[1]
     tasks = -(-sum(sizes[g] * sum(map(len, starts.values())) for g, starts in sets.items()) // DISTANCES_PER_TASK)
 
     def partial(batches):
         found = {}
-        for g, _, ids, x in by_set(batches, sets):
+        for g, ids, x in by_set(batches, sets):
             for start, centres in sets[g].items():
                 k = len(centres)
-                near, squares, undecided = nearest(x, centres, reach.get((g, start)))
+                near, squares, undecided, _ = nearest(x, centres, reach.get((g, start)))
                 order = np.argsort(squares, kind="stable")
                 far, first = np.zeros(k, np.int64), np.full(k, np.iinfo(np.int64).max)
                 far[near[order]] = order  # the last one written is the farthest
@@ -143,7 +186,7 @@ def _sums(points: DataFrame, sets: dict[int, dict[int, np.ndarray]], sizes: dict
         if rows:
             yield pa.RecordBatch.from_pydict(dict(zip(("data_set", "start", "cluster", "n", "s", "cost", "first", "away", "far", "undecided"), map(list, zip(*rows)))))
 
-    parts = points.select("data_set", "point_id", "x").coalesce(tasks).mapInArrow(
+    parts = points.coalesce(tasks).mapInArrow(
         partial, "data_set long, start long, cluster long, n long, s array<double>, cost double, first long, away double, far array<double>, undecided long")
     parts = parts.withColumn("far", F.struct("away", "far")).drop("away")
     whole = parts if tasks == 1 else parts.groupBy("data_set", "start", "cluster").agg(
@@ -156,14 +199,14 @@ def _sums(points: DataFrame, sets: dict[int, dict[int, np.ndarray]], sizes: dict
 
 
 def _draw(points: DataFrame, sets: dict[int, dict[int, np.ndarray | None]], rates: dict[tuple[int, int], float], seed: int) -> DataFrame:
-    """data_set, start, point_id and x: points of each data set and start, each drawn with the chance rate * squared distance to the centres there are (1 if there are none).
+    """data_set, start, ids and x: blocks of the points of each data set and start, each drawn with the chance rate * squared distance to the centres there are (1 if there are none).
 
     The draw depends on the point's id and the seed alone, so a task that runs again draws the same.
     """
-    nearest, by_set, _ = _kernels()
+    nearest, by_set, _, _ = _kernels()
 
     def draw(batches):
-        for g, _, ids, x in by_set(batches, sets):
+        for g, ids, x in by_set(batches, sets):
             for start, centres in sets[g].items():
                 squares = np.ones(len(x)) if centres is None else nearest(x, centres)[1]
                 h = ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64((seed * 1000003 + start) % 2**64)
@@ -171,41 +214,40 @@ def _draw(points: DataFrame, sets: dict[int, dict[int, np.ndarray | None]], rate
                     h = (h ^ (h >> np.uint64(shift))) * np.uint64(factor)
                 hit = np.flatnonzero(h / 2.0**64 < rates[g, start] * squares)
                 if len(hit):
-                    yield pa.RecordBatch.from_pydict({"data_set": [g] * len(hit), "start": [start] * len(hit), "point_id": ids[hit], "x": x[hit].tolist()})
+                    yield pa.RecordBatch.from_pydict({"data_set": [g], "start": [start], "ids": [ids[hit].tobytes()], "x": [x[hit].tobytes()]})
 
-    return points.select("data_set", "point_id", "x").mapInArrow(draw, "data_set long, start long, point_id long, x array<double>")
+    return points.mapInArrow(draw, "data_set long, start long, ids binary, x binary")
 
 
 def _drawn(points: DataFrame, sets: dict[int, dict[int, np.ndarray | None]], rates: dict[tuple[int, int], float], seed: int) -> dict[tuple[int, int], np.ndarray]:
     """The points of ``_draw`` by data set and start."""
     drawn: dict[tuple[int, int], list] = {key: [] for key in rates}
-    for row in sorted(_draw(points, sets, rates, seed).collect()):
-        drawn[row.data_set, row.start].append(row.x)
-    return {key: np.array(x) for key, x in drawn.items()}
+    for row in _draw(points, sets, rates, seed).collect():
+        drawn[row.data_set, row.start].append((row.ids, row.x))
+    return {key: _kernels()[2](*zip(*blocks)) if blocks else np.empty(0) for key, blocks in drawn.items()}
 
 
 def _undecided(points: DataFrame, sets: dict[int, dict[int, np.ndarray]], reach: dict[tuple[int, int], np.ndarray | None]) -> DataFrame:
-    """data_set, start, point_id and x of the points that may change their cluster while each centre stays within its ``reach``."""
-    nearest, by_set, _ = _kernels()
+    """data_set, start, ids and x: blocks of the points that may change their cluster while each centre stays within its ``reach``."""
+    nearest, by_set, _, _ = _kernels()
 
     def close(batches):
-        for g, _, ids, x in by_set(batches, sets):
+        for g, ids, x in by_set(batches, sets):
             for start, centres in sets[g].items():
                 hit = np.flatnonzero(nearest(x, centres, reach[g, start])[2])
                 if len(hit):
-                    yield pa.RecordBatch.from_pydict({"data_set": [g] * len(hit), "start": [start] * len(hit), "point_id": ids[hit], "x": x[hit].tolist()})
+                    yield pa.RecordBatch.from_pydict({"data_set": [g], "start": [start], "ids": [ids[hit].tobytes()], "x": [x[hit].tobytes()]})
 
-    return points.select("data_set", "point_id", "x").mapInArrow(close, "data_set long, start long, point_id long, x array<double>")
+    return points.mapInArrow(close, "data_set long, start long, ids binary, x binary")
 
 
 def _settled(points: DataFrame, fits: dict[tuple[int, int], tuple], tol: float, max_iter: int) -> dict[tuple[int, int], np.ndarray]:
     """The centres that the points of each data set and start lead to, each worked out in one task. ``fits`` has centres, n and s."""
-    settle = _kernels()[2]
+    _, _, in_order, settle = _kernels()
 
     def one(key, table):
         g, start = (k.as_py() for k in key)
-        table = table.sort_by("point_id")
-        x = table.column("x").combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
+        x = in_order(table.column("ids").to_pylist(), table.column("x").to_pylist())
         return pa.table({"data_set": [g], "start": [start], "centres": [settle(x, *fits[g, start], tol, max_iter).tolist()]})
 
     rows = points.groupBy("data_set", "start").applyInArrow(one, "data_set long, start long, centres array<array<double>>").collect()
@@ -239,17 +281,24 @@ def fit_sets(points: DataFrame, wanted: dict[int, int], sizes: dict[int, int], s
              tol: float = 1e-6) -> dict[int, Fit]:
     """The best of ``starts`` k-means fits of each data set: the one with the least sum of squared distances.
 
-    ``points`` has data_set, point_id and x, all of one width, and is read once for each step: pass a stored
-    table. ``wanted`` gives the k of each data set, ``sizes`` its number of points. Data sets without points have no fit.
+    ``points`` has data_set, point_id and x, all of one width. ``wanted`` gives the k of each data set, ``sizes`` its number of points. Data sets without points have no fit.
     """
     sizes = {g: n for g, n in sizes.items() if n and wanted.get(g, 0) > 0}
     if sum(2 * wanted[g] + 20 for g in sizes) * starts * 2 > MAX_CENTRES:
         raise ValueError(f"more than {MAX_CENTRES} centres; fit fewer data sets at a time")
     if not sizes:
         return {}
+    blocks = _blocks(points).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _fit_blocks(blocks, points, wanted, sizes, seed, starts, max_iter, tol)
+    finally:
+        blocks.unpersist()
+
+
+def _fit_blocks(blocks: DataFrame, points: DataFrame, wanted: dict[int, int], sizes: dict[int, int], seed: int, starts: int, max_iter: int, tol: float) -> dict[int, Fit]:
     keys = [(g, start) for g in sizes for start in range(starts)]
     few = {g: 2 * wanted[g] + 20 for g in sizes}
-    seeds = _drawn(points, {g: dict.fromkeys(range(starts)) for g in sizes}, {(g, s): few[g] / sizes[g] for g, s in keys}, seed)
+    seeds = _drawn(blocks, {g: dict.fromkeys(range(starts)) for g in sizes}, {(g, s): few[g] / sizes[g] for g, s in keys}, seed)
     for key in keys:  # hardly ever: a draw that hit nothing starts where another did
         if not len(seeds[key]):
             seeds[key] = next((x for (g, _), x in seeds.items() if g == key[0] and len(x)), seeds[key])
@@ -258,24 +307,24 @@ def fit_sets(points: DataFrame, wanted: dict[int, int], sizes: dict[int, int], s
         seeds |= {(r.data_set, s): np.array([r.x]) for r in first for s in range(starts)}
     d = seeds[keys[0]].shape[1]
 
-    costs = {key: sum(r.cost for r in rows) for key, rows in _sums(points, _by_data_set(seeds), sizes).items()}
-    more = _drawn(points, _by_data_set(seeds), {(g, s): few[g] / costs[g, s] if costs[g, s] else 0.0 for g, s in keys}, seed + 1)
+    costs = {key: sum(r.cost for r in rows) for key, rows in _sums(blocks, _by_data_set(seeds), sizes).items()}
+    more = _drawn(blocks, _by_data_set(seeds), {(g, s): few[g] / costs[g, s] if costs[g, s] else 0.0 for g, s in keys}, seed + 1)
     seeds = {key: np.concatenate([x, more[key].reshape(-1, d)]) for key, x in seeds.items()}
     centres = {}
-    for (g, s), rows in _sums(points, _by_data_set(seeds), sizes).items():
+    for (g, s), rows in _sums(blocks, _by_data_set(seeds), sizes).items():
         x = seeds[g, s][[r.cluster for r in rows]]
         centres[g, s] = _thinned(x, np.array([r.n for r in rows], float), wanted[g], np.random.default_rng([abs(seed), g, s]))
 
-    held = {g: min(VALUES_PER_TASK // d, DISTANCES_HELD // wanted[g]) for g in sizes}
+    held = dict.fromkeys(sizes, max(1, VALUES_PER_TASK // d))
     if large := {key: x for key, x in centres.items() if sizes[key[0]] > held[key[0]]}:
-        part = _draw(points, {g: dict.fromkeys(s) for g, s in _by_data_set(large).items()}, {(g, s): held[g] / 2 / sizes[g] for g, s in large}, seed + 2)
+        part = _draw(blocks, {g: dict.fromkeys(s) for g, s in _by_data_set(large).items()}, {(g, s): held[g] / 2 / sizes[g] for g, s in large}, seed + 2)
         centres |= _settled(part, {key: (x, None, None) for key, x in large.items()}, tol, max_iter)
 
     done: dict[tuple[int, int], tuple] = {}
     reach: dict[tuple[int, int], np.ndarray] = {}
     ahead = dict.fromkeys(centres, 1.0)
     for step in range(max_iter):
-        unfinished = points.where(F.col("data_set").isin([*{g for g, _ in centres}]))
+        unfinished = blocks.where(F.col("data_set").isin([*{g for g, _ in centres}]))
         ready = {}
         for key, rows in _sums(unfinished, _by_data_set(centres), sizes, reach).items():
             live, n, s = [r.cluster for r in rows], np.array([r.n for r in rows]), np.array([r.s for r in rows])
@@ -303,7 +352,10 @@ def fit_sets(points: DataFrame, wanted: dict[int, int], sizes: dict[int, int], s
             break
         if ready:
             close = _undecided(unfinished, _by_data_set({key: fit[0] for key, (fit, _) in ready.items()}), {key: near for key, (_, near) in ready.items()})
-            centres |= _settled(close, {key: fit for key, (fit, _) in ready.items()}, tol, max_iter)
+            for key, x in _settled(close, {key: fit for key, (fit, _) in ready.items()}, tol, max_iter).items():
+                # clusters that went far go on moving, those that stayed need few points
+                reach[key] = np.maximum(reach[key] / STEPS_AHEAD, ahead[key] * np.sqrt(((x - ready[key][0][0]) ** 2).sum(axis=1)))
+                centres[key] = x
     return {g: min((done[g, s] for s in range(starts)), key=lambda found: found[:2])[2] for g in sizes}
 
 
@@ -312,7 +364,7 @@ def label_sets(points: DataFrame, fits: dict[int, Fit], names: dict[int, np.ndar
 
     ``names`` gives other labels than 0, 1, ... for the clusters of each data set. Without a fit the label is -1.
     """
-    nearest, _, _ = _kernels()
+    nearest = _kernels()[0]
     centres = {g: (fit.centres, names[g] if names else np.arange(len(fit.centres))) for g, fit in fits.items()}
     columns = points.columns
 
