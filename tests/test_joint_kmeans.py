@@ -82,3 +82,33 @@ def test_settling_many_points_holds_no_distance_table():
     tracemalloc.stop()
     assert np.allclose(centres, expected, rtol=0, atol=1e-9)
     assert peak < len(x) * len(start) * 8 / 2
+
+
+def test_drawn_points_stand_for_all():
+    """Steps with a tenth of the points lead close to where all points lead, also past a cluster that is small and one far away."""
+    rng = np.random.default_rng(8)
+    x = np.concatenate([rng.uniform(0, 1, (40_000, 2)) * [4, 1], rng.normal(size=(30, 2)) + [0, 50], rng.normal(size=(5, 2)) + [900, 0]])
+    nearest, *_, settle = _kernels()
+    start = np.array([[0.3, 0.5], [1.0, 0.5], [2.5, 0.5], [0, 50.0], [900, 0.0]])
+    near = nearest(x, start)[0]
+    n, s = np.bincount(near, minlength=5), np.stack([np.bincount(near, column, 5) for column in x.T], axis=1)
+    everything = settle(x, start, n, s, 1e-9, 1000)
+    drawn = x[(rng.uniform(size=len(x)) < 0.1) | (near > 2)]
+    found = settle(drawn, start, n, s, 1e-9, 1000, n)
+    assert np.abs(everything - start).max() > 0.3
+    np.testing.assert_allclose(found, everything, atol=0.1)
+    np.testing.assert_allclose(settle(x, start, n, s, 1e-9, 1000, n), everything, atol=1e-9)
+
+
+def test_passes_when_edge_points_are_too_many_for_a_task(spark, monkeypatch):
+    """Drawn points settle the centres nearly as well as all, so few passes follow."""
+    rng = np.random.default_rng(6)
+    x = np.concatenate([rng.standard_normal((10_000, 2)) + c for c in ([0, 0], [30, 0], [0, 30])])
+    passes, sums = [], joint_kmeans._sums
+    monkeypatch.setattr(joint_kmeans, "_sums", lambda *args: passes.append(1) or sums(*args))
+    monkeypatch.setattr(joint_kmeans, "VALUES_PER_TASK", 1200)
+    points = table(spark, {0: x}).persist()
+    fits = fit_sets(points, {0: 12}, {0: len(x)}, seed=3)
+    check({0: x}, {r.point_id: r.label for r in label_sets(points, fits).collect()}, {0: 12})
+    points.unpersist()
+    assert len(passes) <= 25

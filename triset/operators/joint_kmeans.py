@@ -5,9 +5,10 @@ of their data set, and Spark adds up one small row for each data set, start and
 from points drawn at random and points drawn by their squared distance to those, thinned out to k, and in
 large data sets moved to where a part of the points settles.
 
-Late steps move the centres so little that only points near the edge of their cluster change it. Once
-those are few, one task takes steps with them alone until they settle, while the other points stay where they
-are. A pass over all points follows each time, and only such a pass ends a fit.
+Late steps move the centres so little that only points near the edge of their cluster change it. One task
+takes steps with them alone until they settle, while the other points stay where they are. As long as they are
+too many for a task, some are drawn from each cluster and count for all of its. A pass over all points follows each
+time, and only such a pass ends a fit.
 A cluster that would be empty takes over the point farthest from its own centre, so a fit ends with
 exactly min(k, distinct points) clusters, and every point is nearest to the centre of its own.
 """
@@ -32,8 +33,8 @@ MAX_CENTRES = 200_000
 DISTANCES_PER_TASK = 8_000_000
 #: values (points times features) of a data set and start that one task may hold
 VALUES_PER_TASK = 4_000_000
-#: how far centres may go before undecided points are looked for again: times their last movement, and times their standard error
-STEPS_AHEAD, ERRORS_AHEAD = 8, 4
+#: how far centres may go before undecided points are looked for again, times their last movement: the first that one task has room for
+STEPS_AHEAD = 64, 32, 16, 8, 4, 2, 1, 0.5, 0.25
 
 
 @dataclass(frozen=True)
@@ -99,20 +100,30 @@ def _kernels():
         x = np.frombuffer(b"".join(x)).reshape(len(ids), -1)
         return x[np.lexsort((*x.T[::-1], ids))]
 
-    def settle(x: np.ndarray, centres: np.ndarray, n: np.ndarray | None, s: np.ndarray | None, tol: float, max_iter: int) -> np.ndarray:
+    def uniform(ids: np.ndarray, seed: int) -> np.ndarray:
+        """A number from 0 to 1 for each point, which depends on its id and the seed alone, so a task that runs again draws the same."""
+        h = ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(seed % 2**64)
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+            h = (h ^ (h >> np.uint64(shift))) * np.uint64(factor)
+        return h / 2.0**64
+
+    def settle(x: np.ndarray, centres: np.ndarray, n: np.ndarray | None, s: np.ndarray | None, tol: float, max_iter: int,
+               stand_for: np.ndarray | None = None) -> np.ndarray:
         """Centres after k-means steps that move only the points ``x`` between clusters; without ``n`` and ``s`` they are all points.
 
         ``n`` and ``s`` are the sizes and sums of all clusters around ``centres``. The other points stay in
-        their cluster, so that no step raises the sum of squared distances.
+        their cluster, so that no step raises the sum of squared distances. Points drawn from more have the weight
+        of all: those of each cluster stand for as many as ``stand_for`` says.
         """
         near, least, _, others = nearest(x, centres)
         own = np.sqrt(least)
         if n is None:
             n, s = np.bincount(near, minlength=len(centres)), np.stack([np.bincount(near, column, len(centres)) for column in x.T], axis=1)
-        size, total = n.copy(), s.copy()
+        weight = np.ones(len(x)) if stand_for is None else (stand_for / np.maximum(np.bincount(near, minlength=len(centres)), 1))[near]
+        size, total = n.astype(float), s.copy()
         for _ in range(max_iter):
             moved = total / np.maximum(size, 1)[:, None]
-            empty = np.flatnonzero(size == 0)
+            empty = np.flatnonzero(size < 0.5)
             if len(empty):
                 least = ((x - centres[near]) ** 2).sum(axis=1)
                 order = np.argsort(least, kind="stable")[::-1]
@@ -124,9 +135,17 @@ def _kernels():
             centres = moved
             if shift.max() <= tol:
                 break
-            # a point needs a new look only once its own centre may be farther than another
+            # a point needs a new look only once its own centre may be farther than another; how far a centre went counts for clusters
+            # near it, while the others keep away by the distance between the centres
             own += shift[near]
-            others -= shift.max()
+            usual = np.bincount(near, own, len(centres)) / np.maximum(np.bincount(near, minlength=len(centres)), 1)
+            went, gap = np.zeros(len(centres)), np.full(len(centres), np.inf)
+            for c, centre in enumerate(centres):
+                apart = np.sqrt(((centres - centre) ** 2).sum(axis=1))
+                apart[c] = np.inf
+                remote = apart > 4 * usual[c]
+                went[c], gap[c] = np.where(remote, 0, shift).max(), np.where(remote, apart, np.inf).min()
+            others = np.minimum(others - went[near], gap[near] - own)
             unsure = np.flatnonzero(~(own < others))
             own[unsure] = np.sqrt(((x[unsure] - centres[near[unsure]]) ** 2).sum(axis=1))
             unsure = unsure[~(own[unsure] < others[unsure])]
@@ -134,12 +153,13 @@ def _kernels():
             near[unsure], least, _, others[unsure] = nearest(x[unsure], centres)
             own[unsure] = np.sqrt(least)
             changed = near[unsure] != before
-            for clusters, sign in ((before[changed], -1), (near[unsure[changed]], 1)):
-                size += sign * np.bincount(clusters, minlength=len(centres))
-                np.add.at(total, clusters, sign * x[unsure[changed]])
+            gone = unsure[changed]
+            for clusters, sign in ((before[changed], -1), (near[gone], 1)):
+                size += sign * np.bincount(clusters, weight[gone], len(centres))
+                np.add.at(total, clusters, sign * weight[gone, None] * x[gone])
         return centres
 
-    return nearest, by_set, in_order, settle
+    return nearest, by_set, in_order, uniform, settle
 
 
 def _blocks(points: DataFrame) -> DataFrame:
@@ -158,7 +178,7 @@ def _blocks(points: DataFrame) -> DataFrame:
 def _sums(points: DataFrame, sets: dict[int, dict[int, np.ndarray]], sizes: dict[int, int], reach: dict[tuple[int, int], np.ndarray] | None = None) -> dict[tuple[int, int], list]:
     """For each data set and start, its clusters that have points: rows with n, s, cost, first (point_id), far (distance, x) and
     undecided, the number of points that may change their cluster while each centre stays within its ``reach``."""
-    nearest, by_set, _, _ = _kernels()
+    nearest, by_set, *_ = _kernels()
     reach = reach or {}
     d = next(iter(next(iter(sets.values())).values())).shape[1]
     tasks = -(-sum(sizes[g] * sum(map(len, starts.values())) for g, starts in sets.items()) // DISTANCES_PER_TASK)
@@ -199,20 +219,14 @@ def _sums(points: DataFrame, sets: dict[int, dict[int, np.ndarray]], sizes: dict
 
 
 def _draw(points: DataFrame, sets: dict[int, dict[int, np.ndarray | None]], rates: dict[tuple[int, int], float], seed: int) -> DataFrame:
-    """data_set, start, ids and x: blocks of the points of each data set and start, each drawn with the chance rate * squared distance to the centres there are (1 if there are none).
-
-    The draw depends on the point's id and the seed alone, so a task that runs again draws the same.
-    """
-    nearest, by_set, _, _ = _kernels()
+    """data_set, start, ids and x: blocks of the points of each data set and start, each drawn with the chance rate * squared distance to the centres there are (1 if there are none)."""
+    nearest, by_set, _, uniform, _ = _kernels()
 
     def draw(batches):
         for g, ids, x in by_set(batches, sets):
             for start, centres in sets[g].items():
                 squares = np.ones(len(x)) if centres is None else nearest(x, centres)[1]
-                h = ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64((seed * 1000003 + start) % 2**64)
-                for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
-                    h = (h ^ (h >> np.uint64(shift))) * np.uint64(factor)
-                hit = np.flatnonzero(h / 2.0**64 < rates[g, start] * squares)
+                hit = np.flatnonzero(uniform(ids, seed * 1000003 + start) < rates[g, start] * squares)
                 if len(hit):
                     yield pa.RecordBatch.from_pydict({"data_set": [g], "start": [start], "ids": [ids[hit].tobytes()], "x": [x[hit].tobytes()]})
 
@@ -227,14 +241,25 @@ def _drawn(points: DataFrame, sets: dict[int, dict[int, np.ndarray | None]], rat
     return {key: _kernels()[2](*zip(*blocks)) if blocks else np.empty(0) for key, blocks in drawn.items()}
 
 
-def _undecided(points: DataFrame, sets: dict[int, dict[int, np.ndarray]], reach: dict[tuple[int, int], np.ndarray | None]) -> DataFrame:
-    """data_set, start, ids and x: blocks of the points that may change their cluster while each centre stays within its ``reach``."""
-    nearest, by_set, _, _ = _kernels()
+def _chances(undecided: np.ndarray, most: int) -> np.ndarray:
+    """The chance to draw an undecided point of each cluster, for ``most`` points in all: as many from each cluster, or all that it has."""
+    ordered = np.sort(undecided)
+    even = (most - np.cumsum(ordered) + ordered) / np.arange(len(ordered), 0, -1)
+    cut = even[ordered > even]
+    return np.minimum(1.0, cut[0] / np.maximum(undecided, 1)) if len(cut) else np.ones(len(undecided))
+
+
+def _undecided(points: DataFrame, sets: dict[int, dict[int, np.ndarray]], reach: dict[tuple[int, int], np.ndarray | None],
+               chances: dict[tuple[int, int], np.ndarray], seed: int) -> DataFrame:
+    """data_set, start, ids and x: blocks of the points that may change their cluster while each centre stays within its ``reach``,
+    drawn with the chance of their cluster."""
+    nearest, by_set, _, uniform, _ = _kernels()
 
     def close(batches):
         for g, ids, x in by_set(batches, sets):
             for start, centres in sets[g].items():
-                hit = np.flatnonzero(nearest(x, centres, reach[g, start])[2])
+                near, _, undecided, _ = nearest(x, centres, reach[g, start])
+                hit = np.flatnonzero(undecided & (uniform(ids, seed * 1000003 + start) < chances[g, start][near]))
                 if len(hit):
                     yield pa.RecordBatch.from_pydict({"data_set": [g], "start": [start], "ids": [ids[hit].tobytes()], "x": [x[hit].tobytes()]})
 
@@ -242,13 +267,15 @@ def _undecided(points: DataFrame, sets: dict[int, dict[int, np.ndarray]], reach:
 
 
 def _settled(points: DataFrame, fits: dict[tuple[int, int], tuple], tol: float, max_iter: int) -> dict[tuple[int, int], np.ndarray]:
-    """The centres that the points of each data set and start lead to, each worked out in one task. ``fits`` has centres, n and s."""
-    _, _, in_order, settle = _kernels()
+    """The centres that the points of each data set and start lead to, each worked out in one task. ``fits`` has centres, n, s and
+    how many points of each cluster they stand for."""
+    _, _, in_order, _, settle = _kernels()
 
     def one(key, table):
         g, start = (k.as_py() for k in key)
         x = in_order(table.column("ids").to_pylist(), table.column("x").to_pylist())
-        return pa.table({"data_set": [g], "start": [start], "centres": [settle(x, *fits[g, start], tol, max_iter).tolist()]})
+        centres, n, s, stand_for = fits[g, start]
+        return pa.table({"data_set": [g], "start": [start], "centres": [settle(x, centres, n, s, tol, max_iter, stand_for).tolist()]})
 
     rows = points.groupBy("data_set", "start").applyInArrow(one, "data_set long, start long, centres array<array<double>>").collect()
     return {(r.data_set, r.start): np.array(r.centres) for r in rows}
@@ -318,7 +345,7 @@ def _fit_blocks(blocks: DataFrame, points: DataFrame, wanted: dict[int, int], si
     held = dict.fromkeys(sizes, max(1, VALUES_PER_TASK // d))
     if large := {key: x for key, x in centres.items() if sizes[key[0]] > held[key[0]]}:
         part = _draw(blocks, {g: dict.fromkeys(s) for g, s in _by_data_set(large).items()}, {(g, s): held[g] / 2 / sizes[g] for g, s in large}, seed + 2)
-        centres |= _settled(part, {key: (x, None, None) for key, x in large.items()}, tol, max_iter)
+        centres |= _settled(part, {key: (x, None, None, None) for key, x in large.items()}, tol, max_iter)
 
     done: dict[tuple[int, int], tuple] = {}
     reach: dict[tuple[int, int], np.ndarray] = {}
@@ -335,13 +362,10 @@ def _fit_blocks(blocks: DataFrame, points: DataFrame, wanted: dict[int, int], si
                 centres[key] = np.concatenate([moved, [f.far for f in far]])
                 reach.pop(key, None)
             elif shift.max() > tol and step < max_iter - 1:
-                undecided = sum(r.undecided for r in rows)
-                if undecided <= held[key[0]]:
-                    ready[key] = (used, n, s), reach[key][live] if key in reach else None
-                ahead[key] *= 0.5 if undecided > held[key[0]] else 2 if undecided < held[key[0]] / 3 else 1
-                cost = np.array([r.cost for r in rows])
-                error = np.sqrt(cost + cost.sum() / n.sum()) / n  # a single point has a spread too
-                centres[key], reach[key] = moved, np.maximum(max(ahead[key], 0.25) * STEPS_AHEAD * shift, ahead[key] * ERRORS_AHEAD * error)
+                undecided = np.array([r.undecided for r in rows])
+                ready[key] = (used, n, s, undecided), reach[key][live] if key in reach else None
+                if key in reach:
+                    ahead[key] *= 0.5 if undecided.sum() > held[key[0]] else 0
             else:
                 if step == max_iter - 1:
                     warnings.warn(f"k-means with k={wanted[key[0]]} stopped at {max_iter} steps before it converged")
@@ -351,10 +375,17 @@ def _fit_blocks(blocks: DataFrame, points: DataFrame, wanted: dict[int, int], si
         if not centres:
             break
         if ready:
-            close = _undecided(unfinished, _by_data_set({key: fit[0] for key, (fit, _) in ready.items()}), {key: near for key, (_, near) in ready.items()})
+            close = _undecided(unfinished, _by_data_set({key: fit[0] for key, (fit, _) in ready.items()}), {key: near for key, (_, near) in ready.items()},
+                               {key: _chances(fit[3], held[key[0]]) for key, (fit, _) in ready.items()}, seed + 3 + step)
             for key, x in _settled(close, {key: fit for key, (fit, _) in ready.items()}, tol, max_iter).items():
-                # clusters that went far go on moving, those that stayed need few points
-                reach[key] = np.maximum(reach[key] / STEPS_AHEAD, ahead[key] * np.sqrt(((x - ready[key][0][0]) ** 2).sum(axis=1)))
+                (used, n, _, undecided), before = ready[key]
+                went = np.maximum(np.sqrt(((x - used) ** 2).sum(axis=1)), max(tol, 1e-12))
+                if before is None:
+                    reach[key] = went
+                else:  # the number of undecided points grows with the reach; as long as centres go far, drawn ones will do
+                    near = np.maximum(went, before / 8)
+                    fitting = (a * near for a in STEPS_AHEAD if np.minimum(n, undecided * a * near / before).sum() < 0.8 * held[key[0]])
+                    reach[key] = np.maximum(next(fitting, before / 2), ahead[key] * went)
                 centres[key] = x
     return {g: min((done[g, s] for s in range(starts)), key=lambda found: found[:2])[2] for g in sizes}
 
