@@ -121,7 +121,8 @@ def _kernels():
             n, s = np.bincount(near, minlength=len(centres)), np.stack([np.bincount(near, column, len(centres)) for column in x.T], axis=1)
         weight = np.ones(len(x)) if stand_for is None else (stand_for / np.maximum(np.bincount(near, minlength=len(centres)), 1))[near]
         size, total = n.astype(float), s.copy()
-        for _ in range(max_iter):
+        of_own, sure = np.empty(len(x)), np.empty(len(x), bool)  # used again in each step, as fresh memory costs more than the sums
+        for step in range(max_iter):
             moved = total / np.maximum(size, 1)[:, None]
             empty = np.flatnonzero(size < 0.5)
             if len(empty):
@@ -137,16 +138,20 @@ def _kernels():
                 break
             # a point needs a new look only once its own centre may be farther than another; how far a centre went counts for clusters
             # near it, while the others keep away by the distance between the centres
-            own += shift[near]
-            usual = np.bincount(near, own, len(centres)) / np.maximum(np.bincount(near, minlength=len(centres)), 1)
+            own += np.take(shift, near, out=of_own, mode="clip")
+            if step % 16 == 0:  # only tells which centres count as near
+                usual = np.bincount(near, own, len(centres)) / np.maximum(np.bincount(near, minlength=len(centres)), 1)
             went, gap = np.zeros(len(centres)), np.full(len(centres), np.inf)
             for c, centre in enumerate(centres):
                 apart = np.sqrt(((centres - centre) ** 2).sum(axis=1))
                 apart[c] = np.inf
                 remote = apart > 4 * usual[c]
                 went[c], gap[c] = np.where(remote, 0, shift).max(), np.where(remote, apart, np.inf).min()
-            others = np.minimum(others - went[near], gap[near] - own)
-            unsure = np.flatnonzero(~(own < others))
+            others -= np.take(went, near, out=of_own, mode="clip")
+            np.take(gap, near, out=of_own, mode="clip")
+            of_own -= own
+            np.minimum(others, of_own, out=others)
+            unsure = np.flatnonzero(np.logical_not(np.less(own, others, out=sure), out=sure))
             own[unsure] = np.sqrt(((x[unsure] - centres[near[unsure]]) ** 2).sum(axis=1))
             unsure = unsure[~(own[unsure] < others[unsure])]
             before = near[unsure]
@@ -273,7 +278,7 @@ def _settled(points: DataFrame, fits: dict[tuple[int, int], tuple], tol: float,
 
     def one(key, table):
         g, start = (k.as_py() for k in key)
-        x = in_order(table.column("ids").to_pylist(), table.column("x").to_pylist())
+        x = in_order(*([block.as_buffer() for block in table.column(name)] for name in ("ids", "x")))
         centres, n, s, stand_for = fits[g, start]
         return pa.table({"data_set": [g], "start": [start], "centres": [settle(x, centres, n, s, tol, max_iter, stand_for).tolist()]})
 
