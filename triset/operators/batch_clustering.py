@@ -29,6 +29,7 @@ import uuid
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -191,9 +192,17 @@ def _add_summaries(state: ClusterState, df: DataFrame, d: int) -> int:
     return added
 
 
-def _state_frame(spark: SparkSession, state: ClusterState) -> DataFrame:
-    rows = [(0, r["set_kind"], r["cluster_key"], r["n"], r["s"], r["q"]) for r in state.rows()]
-    return spark.createDataFrame(rows, "model_id int, " + SUMMARY_SCHEMA)
+def cluster_table(spark: SparkSession, states: dict[int, ClusterState]) -> DataFrame:
+    """model_id and summaries of all live clusters of these states.
+
+    Made from Arrow data: a table of Python rows keeps a Python worker in every task, beside
+    the one that scores the clusters, and idle workers hold on to their memory.
+    """
+    rows = [{"model_id": model, **r} for model, state in states.items() for r in state.rows()]
+    sums = pa.list_(pa.float64())
+    schema = pa.schema([("model_id", pa.int32()), ("set_kind", pa.string()), ("cluster_key", pa.int32()),
+                        ("n", pa.int64()), ("s", sums), ("q", sums)])
+    return spark.createDataFrame(pa.Table.from_pylist(rows, schema), "model_id int, " + SUMMARY_SCHEMA)
 
 
 def merge_side(spark: SparkSession, state: ClusterState, d: int) -> int:
@@ -201,7 +210,7 @@ def merge_side(spark: SparkSession, state: ClusterState, d: int) -> int:
     cs_keys = [key for (k, key) in state.clusters if k == "CS"]
     if len(cs_keys) < 2:
         return 0
-    close = pairs.close_side_pairs(_state_frame(spark, state), d, sets={0: state.cluster_set(d)}).select(
+    close = pairs.close_side_pairs(cluster_table(spark, {0: state}), d, sets={0: state.cluster_set(d)}).select(
         "key1", "key2").collect()
     survivors = pairs.resolve_merges(cs_keys, [(r["key1"], r["key2"]) for r in close])
     merged = 0
@@ -216,7 +225,7 @@ def fold_side(spark: SparkSession, state: ClusterState, d: int) -> int:
     """Last round: add every side cluster near a main cluster into it; returns the number folded."""
     if not any(k == "CS" for k, _ in state.clusters) or not any(k == "DS" for k, _ in state.clusters):
         return 0
-    near = pairs.side_to_main_nearest(_state_frame(spark, state), d, sets={0: state.cluster_set(d)}).select(
+    near = pairs.side_to_main_nearest(cluster_table(spark, {0: state}), d, sets={0: state.cluster_set(d)}).select(
         "side_key", "main_key").collect()
     for r in near:
         state.retire("CS", r["side_key"], "DS", r["main_key"])

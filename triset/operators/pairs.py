@@ -79,7 +79,9 @@ def _nearest_by_model(rows: DataFrame, sets: dict[int, ClusterSet], thr: float,
                       method: str) -> Column:
     """struct(distance, cluster_key) of each row cluster's nearest target of its own model, below thr."""
     if method == "udf":
-        return nearest_pair_udf(sets, thr, exclude_self)(F.col("model_id"), F.col("cluster_key"), F.col("_c"), F.col("_sd"))
+        # a filter on the result would otherwise run it a second time, in a Python worker of its own
+        nearest = nearest_pair_udf(sets, thr, exclude_self).asNondeterministic()
+        return nearest(F.col("model_id"), F.col("cluster_key"), F.col("_c"), F.col("_sd"))
     return _per_model(sets, lambda ts: nearest_pair(F.col("_c"), F.col("_sd"), F.col("cluster_key"), ts, thr, exclude_self))
 
 
