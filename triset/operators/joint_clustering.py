@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from triset import FEATURES
 from triset.functions.distance import threshold
 from triset.operators import pairs
-from triset.operators.batch_clustering import REPORT_SCHEMA, ClusterState
+from triset.operators.batch_clustering import REPORT_SCHEMA, ClusterState, cluster_table
 from triset.operators.joint_kmeans import MAX_CENTRES, fit_sets, label_sets
 from triset.operators.kmeans import retained_k, screen_k
 from triset.operators.rounds import round_key
@@ -66,10 +66,9 @@ def _add_members(states: dict[int, ClusterState], placed: DataFrame, d: int) ->
 def _retire_close(spark: SparkSession, states: dict[int, ClusterState], d: int, last: bool) -> None:
     """Merge close side clusters of each data set; in the last round, side clusters near a main cluster join it."""
     def near(search):
-        rows = [(g, r["set_kind"], r["cluster_key"], r["n"], r["s"], r["q"]) for g, state in states.items() for r in state.rows()]
-        if not any(kind == "CS" for _, kind, *_ in rows):
+        if not any(kind == "CS" for state in states.values() for kind, _ in state.clusters):
             return {}
-        table = spark.createDataFrame(rows, "model_id int, set_kind string, cluster_key int, n bigint, s array<double>, q array<double>")
+        table = cluster_table(spark, states)
         found: dict[int, list[tuple[int, int]]] = {}
         for r in search(table, d, sets={g: state.cluster_set(d) for g, state in states.items()}).drop("distance").collect():
             found.setdefault(r[0], []).append((r[1], r[2]))
